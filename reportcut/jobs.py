@@ -8,12 +8,19 @@ tables as ``<table>.parquet`` (``credit_reports``, ``partners``,
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reportcut import layouts as L
 from reportcut.plans import analytics as A
 from reportcut.plans import batch as B
+from reportcut.plans import consumers as CN
+from reportcut.plans import loads as LD
 from reportcut.plans import tables as TB
+from reportcut.session import checkpoint_dir
 from reportcut.sources import reports as SR
+from reportcut.streaming import reports as ST
 
 # The month month-level jobs run on when none is given, and the default
 # inclusive range of the range scan.
@@ -426,3 +433,126 @@ def ledger_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_late_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months whose typed load is stale or missing."""
     return A.reload_late_months(reports(spark, data_dir), load_ledger(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Loads.  Without a destination, output goes to a new folder under the
+# session's shared checkpoint folder.
+# ---------------------------------------------------------------------------
+
+
+def default_destination(spark: SparkSession, job: str) -> str:
+    return f"{checkpoint_dir(spark).rstrip('/')}/reportcut-{job}-{uuid.uuid4().hex[:12]}"
+
+
+def monthly_load_typed(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = DEFAULT_YEAR,
+    month: int = DEFAULT_MONTH,
+    destination: str | None = None,
+    tables: list[str] | None = None,
+    header: bool = True,
+) -> DataFrame:
+    """Parse a month into the typed header and segment tables and write them."""
+    dest = destination or default_destination(spark, "monthly-typed")
+    return LD.load_typed(reports(spark, data_dir), dest, (year, month), None, tables, header)
+
+
+def monthly_load_raw(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = DEFAULT_YEAR,
+    month: int = DEFAULT_MONTH,
+    destination: str | None = None,
+    tables: list[str] | None = None,
+    header: bool = True,
+) -> DataFrame:
+    """Parse a month into the raw header and segment tables and write them."""
+    dest = destination or default_destination(spark, "monthly-raw")
+    return LD.load_raw(reports(spark, data_dir), dest, year, month, tables, header)
+
+
+def backfill_typed(
+    spark: SparkSession,
+    data_dir: str,
+    begin: tuple[int, int] = (2021, 1),
+    end: tuple[int, int] = (2024, 9),
+    destination: str | None = None,
+) -> DataFrame:
+    """Load the typed tables for every month of an inclusive range in one pass."""
+    dest = destination or default_destination(spark, "backfill-typed")
+    return LD.load_typed(reports(spark, data_dir), dest, begin, end)
+
+
+# The month and profile the resume job picks up by default: a load that
+# stopped midway and was never finished.
+RESUME_DEFAULT = (L.TYPED, 2024, 8)
+
+
+def resume_load(
+    spark: SparkSession,
+    data_dir: str,
+    profile: str = RESUME_DEFAULT[0],
+    year: int = RESUME_DEFAULT[1],
+    month: int = RESUME_DEFAULT[2],
+    destination: str | None = None,
+) -> DataFrame:
+    """Load only the targets of a month that the load ledger does not record as finished."""
+    dest = destination or default_destination(spark, "resume")
+    return LD.resume_load(reports(spark, data_dir), [load_ledger(spark, data_dir)], dest, profile, year, month)
+
+
+def dry_run_sample(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = DEFAULT_YEAR,
+    month: int = DEFAULT_MONTH,
+    n: int = 20,
+    profile: str = L.TYPED,
+) -> DataFrame:
+    """Parse the first n rows of a month into every table; count rows, write nothing."""
+    return LD.dry_run_sample(reports(spark, data_dir), year, month, n, profile)
+
+
+def upsert_latest_reports(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Merge all report versions into a header store where the latest landed version wins."""
+    target = store or default_destination(spark, "latest-headers")
+    return LD.upsert_latest_reports(reports(spark, data_dir), target)
+
+
+def consumer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report ids grouped into people by identity number or name and birth date."""
+    return CN.consumer_identity_clusters(screened_all(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Streams.  The report table's files are read as a file stream; sinks and
+# checkpoints go to a new folder under the session's checkpoint folder unless
+# given.
+# ---------------------------------------------------------------------------
+
+
+def report_stream_path(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/credit_reports*.parquet"
+
+
+def stream_monthly_report_counts(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
+    """Streaming monthly counts with a seven-day lateness allowance."""
+    work = workdir or default_destination(spark, "stream-counts")
+    stream = ST.read_report_stream(spark, report_stream_path(data_dir))
+    return ST.run_monthly_report_counts(stream, f"{work}/counts", f"{work}/_checkpoint")
+
+
+def stream_dedupe_reports(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
+    """Streaming de-duplication of landed report rows."""
+    work = workdir or default_destination(spark, "stream-dedupe")
+    stream = ST.read_report_stream(spark, report_stream_path(data_dir))
+    return ST.run_dedupe_reports(stream, f"{work}/reports", f"{work}/_checkpoint")
+
+
+def stream_load_reports(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
+    """Streaming load of landed reports into the typed tables."""
+    work = workdir or default_destination(spark, "stream-load")
+    stream = ST.read_report_stream(spark, report_stream_path(data_dir))
+    return ST.run_load_reports(stream, f"{work}/tables", f"{work}/_checkpoint")

@@ -72,9 +72,11 @@ def match_flag(code: Column, report_id: Column, file_date: Column, counter: Colu
     return F.concat(code, report_id, F.date_format(file_date, "yyyyMMdd"), F.format_string("%010d", counter))
 
 
-def attach_counters(hits: DataFrame) -> DataFrame:
-    """Add ``match_counter`` (the batch-wide counter) to every hit."""
-    offsets = hit_offsets(hits)
+def attach_counters(hits: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
+    """Add ``match_counter`` (the batch-wide counter) to every hit.
+    ``offsets`` may be given when already computed by :func:`hit_offsets`."""
+    if offsets is None:
+        offsets = hit_offsets(hits)
     joined = hits.join(offsets, [TARGET, *KEY])
     # Copies of a report row produce identical hits; number them apart.  The
     # join output is already clustered by (table, key), so this window adds

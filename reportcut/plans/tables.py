@@ -61,12 +61,19 @@ def header_typed(screened: DataFrame) -> DataFrame:
     )
 
 
-def raw_hits(screened: DataFrame, tables: Sequence[L.SegmentTable]) -> DataFrame:
-    """Raw-profile hits with their batch-wide counters.  ``screened`` must
-    keep ``loaded_at`` (``full_reports(..., keep_loaded_at=True)``)."""
+def raw_candidates(screened: DataFrame, tables: Sequence[L.SegmentTable]) -> DataFrame:
+    """Raw-profile hits keyed by batch order columns."""
     keep = list(BATCH_ORDER)
-    hits = S.find_segments(screened.select(*keep, "mfile"), tables, L.RAW, keep=keep)
-    return MK.attach_counters(hits).select(
+    return S.find_segments(screened.select(*keep, "mfile"), tables, L.RAW, keep=keep)
+
+
+def raw_hits(
+    screened: DataFrame, tables: Sequence[L.SegmentTable], offsets: DataFrame | None = None
+) -> DataFrame:
+    """Raw-profile hits with their batch-wide match keys.  ``screened`` must
+    keep ``loaded_at`` (``full_reports(..., keep_loaded_at=True)``)."""
+    hits = raw_candidates(screened, tables)
+    return MK.attach_counters(hits, offsets).select(
         S.TARGET,
         MK.match_flag(F.col("segment_code"), F.col("id"), F.col("file_date"), F.col("match_counter")).alias(
             "match_flag"
@@ -93,7 +100,24 @@ def raw_tables_from_hits(hits: DataFrame, names: Sequence[str] | None = None) ->
     }
 
 
-def header_raw(screened: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+def raw_offsets(screened: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """Per (table, report key) match-key offsets for a batch; compute once and
+    share between the raw tables and the raw header."""
+    return MK.hit_offsets(raw_candidates(screened, _resolve(names, L.RAW)))
+
+
+def raw_tables(
+    screened: DataFrame, names: Sequence[str] | None = None, offsets: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Several raw tables of one batch sharing one offsets computation."""
+    tables = _resolve(names, L.RAW)
+    hits = raw_hits(screened, tables, offsets)
+    return raw_tables_from_hits(hits, [t.name for t in tables])
+
+
+def header_raw(
+    screened: DataFrame, names: Sequence[str] | None = None, offsets: DataFrame | None = None
+) -> DataFrame:
     """Raw header: five source columns, 27 string fields, then for each table
     ``<table>_nrecords`` (hits before filtering) and ``<table>_flag`` (the
     report's match keys in order, joined by ``', '``; ``''`` if none).
@@ -101,8 +125,8 @@ def header_raw(screened: DataFrame, names: Sequence[str] | None = None) -> DataF
     ``screened`` must keep ``file_raw_content`` and ``loaded_at``."""
     tables = _resolve(names, L.RAW)
     key = list(BATCH_ORDER)
-    hits = S.find_segments(screened.select(*key, "mfile"), tables, L.RAW, keep=key)
-    offsets = MK.hit_offsets(hits)
+    if offsets is None:
+        offsets = MK.hit_offsets(raw_candidates(screened, tables))
     wide = offsets.groupBy(*key).pivot(S.TARGET, [t.name for t in tables]).agg(F.first("base"))
 
     # Per-code hit counts, evaluated once per report row.
