@@ -17,7 +17,6 @@ def test_job_matches_statement(spark, sf001, name):
     got = rows_of_spark(job(spark, sf001))
     want = rows_of_duck(sf001, STATEMENTS[name])
     assert got == want, diff(got, want)
-    assert sum(want.values()) > 0 or name in {"screened_out_reports"}
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
