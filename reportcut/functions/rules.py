@@ -44,7 +44,7 @@ def lstrip(c: Column) -> Column:
 
 def is_blank(c: Column) -> Column:
     """True when the value is empty or only white space."""
-    return F.length(strip(c)) == 0
+    return c.rlike(_whole(""))
 
 
 def stripped_length(c: Column) -> Column:
@@ -52,20 +52,29 @@ def stripped_length(c: Column) -> Column:
     return F.length(strip(c))
 
 
+def _whole(core: str) -> str:
+    """A pattern matching ``core`` (or nothing, when ``core`` is empty) with
+    optional surrounding white space: a rule on the stripped value written as
+    one regex, without materialising the stripped string."""
+    return rf"(?U)^{_WS}*{core}{_WS}*\z"
+
+
+def _blank_or(core: str) -> str:
+    return _whole(f"(?:{core})?")
+
+
 def _full(c: Column, pattern: str) -> Column:
     return c.rlike(pattern)
 
 
 def member_number_ok(c: Column) -> Column:
     """Blank, or three digits, two letters and one or more digits."""
-    t = strip(c)
-    return (F.length(t) == 0) | _full(t, r"^[0-9]{3}\p{L}{2}[0-9]+\z")
+    return c.rlike(_blank_or(r"[0-9]{3}\p{L}{2}[0-9]+"))
 
 
 def six_digit_month_ok(c: Column) -> Column:
     """Blank, or exactly six digits (a ``YYYYMM`` month; month 13 passes)."""
-    t = strip(c)
-    return (F.length(t) == 0) | _full(t, r"^[0-9]{6}\z")
+    return c.rlike(_blank_or(r"[0-9]{6}"))
 
 
 def name_ok(c: Column) -> Column:
@@ -80,8 +89,7 @@ def flush_left_ok(c: Column) -> Column:
 
 def two_letter_code_ok(c: Column) -> Column:
     """Blank, or exactly two letters once stripped."""
-    t = strip(c)
-    return (F.length(t) == 0) | _full(t, r"^\p{L}{2}\z")
+    return c.rlike(_blank_or(r"\p{L}{2}"))
 
 
 def month_year_ok(c: Column) -> Column:
@@ -101,14 +109,18 @@ def month_day_year_ok(c: Column) -> Column:
 
 def letters_or_blank_ok(c: Column) -> Column:
     """Blank, or only letters once stripped (so ``ST JOHN`` fails)."""
-    t = strip(c)
-    return (F.length(t) == 0) | _full(t, r"^\p{L}+\z")
+    return c.rlike(_blank_or(r"\p{L}+"))
+
+
+def digits_or_blank_ok(c: Column) -> Column:
+    """Blank, or only digits once stripped."""
+    return c.rlike(_blank_or(r"[0-9]+"))
 
 
 def score_ok(c: Column) -> Column:
     """Digits once stripped, or a sign in column one directly followed by
     digits and optional trailing padding.  An empty value fails."""
-    return _full(strip(c), r"^[0-9]+\z") | _full(c, rf"(?U)^[+-][0-9]+{_WS}*\z")
+    return c.rlike(_whole(r"[0-9]+")) | c.rlike(rf"(?U)^[+-][0-9]+{_WS}*\z")
 
 
 def one_of(c: Column, values: Iterable[str]) -> Column:
@@ -139,21 +151,19 @@ def blank_or_digit_led(c: Column) -> Column:
 # Conversions
 # --------------------------------------------------------------------------
 
-_AMOUNT_PATTERN = r"^\$?" + _WS + r"*([+-]?[0-9]+)" + _WS + r"*([KM]?)\z"
-_INT_PATTERN = r"^[+-]?[0-9]+\z"
-_FLOAT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_AMOUNT_PATTERN = _whole(r"\$?" + _WS + r"*([+-]?[0-9]+)" + _WS + r"*([KM]?)")
+_INT_PATTERN = _whole(r"([+-]?[0-9]+)")
+_FLOAT_PATTERN = _whole(r"([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)")
 
 
 def amount(c: Column) -> Column:
     """Money text to a whole number: strip, drop one leading ``$``, read an
     integer, times 1,000 for a ``K`` suffix or 1,000,000 for ``M``; anything
     else (``1,000``, ``12k``, ``1.5K``, ``-$5``, blank) is null."""
-    t = strip(c)
-    ok = t.rlike("(?U)" + _AMOUNT_PATTERN)
-    digits = F.regexp_extract(t, "(?U)" + _AMOUNT_PATTERN, 1)
-    suffix = F.regexp_extract(t, "(?U)" + _AMOUNT_PATTERN, 2)
+    digits = F.regexp_extract(c, _AMOUNT_PATTERN, 1)
+    suffix = F.regexp_extract(c, _AMOUNT_PATTERN, 2)
     scale = F.when(suffix == "K", F.lit(1000)).when(suffix == "M", F.lit(1000000)).otherwise(F.lit(1))
-    return F.when(ok, F.try_multiply(digits.try_cast("long"), scale.cast("long")))
+    return F.when(F.length(digits) > 0, F.try_multiply(digits.try_cast("long"), scale.cast("long")))
 
 
 def salary_indicator(c: Column) -> Column:
@@ -169,19 +179,19 @@ def salary_amount(c: Column) -> Column:
 
 def integer(c: Column) -> Column:
     """Stripped integer, else null."""
-    t = strip(c)
-    return F.when(t.rlike(_INT_PATTERN), t.try_cast("long"))
+    digits = F.regexp_extract(c, _INT_PATTERN, 1)
+    return F.when(F.length(digits) > 0, digits.try_cast("long"))
 
 
 def decimal_number(c: Column) -> Column:
     """Stripped number as a double, else null."""
-    t = strip(c)
-    return F.when(t.rlike(_FLOAT_PATTERN), t.try_cast("double"))
+    number = F.regexp_extract(c, _FLOAT_PATTERN, 1)
+    return F.when(F.length(number) > 0, number.try_cast("double"))
 
 
 def _int_part(c: Column) -> Column:
-    t = strip(c)
-    return F.when(t.rlike(_INT_PATTERN), t.try_cast("int"))
+    digits = F.regexp_extract(c, _INT_PATTERN, 1)
+    return F.when(F.length(digits) > 0, digits.try_cast("int"))
 
 
 def month_day_year_date(c: Column) -> Column:

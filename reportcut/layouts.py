@@ -636,7 +636,7 @@ CHEQUING_SAVING = SegmentTable(
         _f("account_number", 119, 134),
     ),
     raw_rule=lambda f: _all(
-        R.is_blank(f.telephone_area_code) | R.strip(f.telephone_area_code).rlike(r"^[0-9]+\z"),
+        R.digits_or_blank_ok(f.telephone_area_code),
         R.member_number_ok(f.member_number),
         R.within(f.type_account, ACCOUNT_TYPES),
         R.within(f.status_code, ACCOUNT_STATUSES),

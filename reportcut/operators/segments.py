@@ -41,17 +41,17 @@ def marker_pattern(code: L.Code) -> str:
     return f"(?s){lead}(?=({code.code} .{{0,{code.window - 3}}})){code.code} "
 
 
-def _tag(arr: Column, code: L.Code, table_name: str, offset: Column) -> Column:
-    return F.transform(
-        arr,
-        lambda s, i: F.struct(
-            F.lit(table_name).alias(TARGET),
-            F.lit(code.code).alias("segment_code"),
-            F.lit(code.description).alias("segment_description"),
-            (i + 1).cast("long").alias("order_in_segment"),
-            (i + offset).cast("long").alias(HIT_INDEX),
-            s.alias(SEGMENT_TEXT),
-        ),
+def _tag(array_col: str, code: L.Code, table_name: str, earlier: list[str]) -> Column:
+    """Tag each captured window with its table, code, 1-based ordinal and its
+    index among the report's hits of the table (hits of earlier codes first).
+    Written as one SQL expression: a single call to build, however many codes."""
+    offset = " + ".join(f"size(`{c}`)" for c in earlier) or "0"
+    return F.expr(
+        f"transform(`{array_col}`, (s, i) -> named_struct("
+        f"'{TARGET}', '{table_name}', 'segment_code', '{code.code}', "
+        f"'segment_description', '{code.description}', "
+        f"'order_in_segment', CAST(i + 1 AS BIGINT), '{HIT_INDEX}', CAST(i + {offset} AS BIGINT), "
+        f"'{SEGMENT_TEXT}', s))"
     )
 
 
@@ -80,12 +80,12 @@ def find_segments(
     with_hits = reports.select(*[F.col(k) for k in keep], *staged)
     tagged = []
     for t in tables:
-        offset = F.lit(0)
+        earlier: list[str] = []
         for tt, c, col_name in arrays:
             if tt is not t:
                 continue
-            tagged.append(_tag(F.col(col_name), c, t.output_name(profile), offset))
-            offset = offset + F.size(F.col(col_name))
+            tagged.append(_tag(col_name, c, t.output_name(profile), earlier))
+            earlier = earlier + [col_name]
     flat = F.concat(*tagged) if len(tagged) > 1 else tagged[0]
     return with_hits.select(*[F.col(k) for k in keep], F.inline(flat))
 
@@ -153,14 +153,22 @@ def keep_condition(table: L.SegmentTable, profile: str, text: Column, code: Colu
     return F.coalesce(cond, F.lit(False))
 
 
-def keep_condition_any(tables: Iterable[L.SegmentTable], profile: str, text: Column, code: Column) -> Column:
-    """Keep rule of whichever table a hit belongs to (by ``target_table``)."""
-    expr = None
-    for t in tables:
-        cond = keep_condition(t, profile, text, code)
-        test = F.col(TARGET) == t.output_name(profile)
-        expr = F.when(test, cond) if expr is None else expr.when(test, cond)
-    return F.coalesce(expr, F.lit(False))
+def with_keep_flag(
+    hits: DataFrame, tables: Iterable[L.SegmentTable], profile: str, name: str = "kept"
+) -> DataFrame:
+    """Add the keep verdict of whichever table each hit belongs to.
+
+    Each table's rule is its own column (null for other tables' hits), so
+    whole-stage codegen can compile every rule into a separate method instead
+    of one oversized expression; the verdict is their first non-null value."""
+    text, code = F.col(SEGMENT_TEXT), F.col("segment_code")
+    flags = [
+        F.when(F.col(TARGET) == t.output_name(profile), keep_condition(t, profile, text, code)).alias(f"_keep_{i}")
+        for i, t in enumerate(tables)
+    ]
+    flagged = hits.select("*", *flags)
+    verdict = F.coalesce(*[F.col(f"_keep_{i}") for i in range(len(flags))], F.lit(False))
+    return flagged.select(*[F.col(c) for c in hits.columns], verdict.alias(name))
 
 
 def output_fields(table: L.SegmentTable, profile: str, text: Column, code: Column) -> list[Column]:

@@ -34,10 +34,7 @@ def segment_candidates(screened: DataFrame) -> DataFrame:
 def typed_hits_with_verdict(screened: DataFrame, tables: Sequence[L.SegmentTable] = L.TYPED_TABLES) -> DataFrame:
     """Typed hits of the given tables with a ``kept`` flag from each table's
     keep rule."""
-    hits = TB.typed_hits(screened, tables)
-    return hits.withColumn(
-        "kept", S.keep_condition_any(tables, L.TYPED, F.col(S.SEGMENT_TEXT), F.col("segment_code"))
-    )
+    return S.with_keep_flag(TB.typed_hits(screened, tables), tables, L.TYPED)
 
 
 def rejected_segments(screened: DataFrame) -> DataFrame:

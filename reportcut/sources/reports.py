@@ -112,6 +112,18 @@ def report_body(content: Column) -> Column:
     return content.substr(F.instr(content, "FULL"), F.length(content))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Make sure parsing can use the whole cluster.
+
+    Report parsing is CPU-bound regex work.  A large source already splits
+    into many scan tasks and is left alone; a source read in fewer tasks than
+    the cluster has cores (few files or row groups) is spread round-robin."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def full_reports(reports: DataFrame, keep_content: bool = False, keep_loaded_at: bool = False) -> DataFrame:
     """Screen report rows: drop null content and content without ``FULL`` and
     cut the body ``mfile`` from the first ``FULL``.  Repeated rows stay."""
@@ -122,7 +134,7 @@ def full_reports(reports: DataFrame, keep_content: bool = False, keep_loaded_at:
     if keep_loaded_at:
         cols.append(F.col("loaded_at"))
     cols.append(report_body(content).alias("mfile"))
-    return reports.where(has_full(content)).select(*cols)
+    return spread(reports.where(has_full(content)).select(*cols))
 
 
 def screened_out_reports(reports: DataFrame) -> DataFrame:
