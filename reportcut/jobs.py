@@ -38,7 +38,7 @@ def reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screened_month(spark: SparkSession, data_dir: str, year: int, month: int, **keep: bool) -> DataFrame:
-    return SR.full_reports(SR.scan_month(reports(spark, data_dir), year, month), **keep)
+    return SR.full_reports(SR.scan_month(reports(spark, data_dir), year, month), spread_out=True, **keep)
 
 
 def typed_month_table(spark: SparkSession, data_dir: str, name: str, year: int, month: int) -> DataFrame:
@@ -357,7 +357,7 @@ def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screened_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every screened report row, all months."""
-    return SR.full_reports(reports(spark, data_dir))
+    return SR.full_reports(reports(spark, data_dir), spread_out=True)
 
 
 def partner_month_volume(spark: SparkSession, data_dir: str) -> DataFrame:

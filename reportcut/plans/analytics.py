@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reportcut import layouts as L
 from reportcut.functions import rules as R
+from reportcut.operators.ordered import with_previous
 from reportcut.plans import batch as B
 from reportcut.plans import tables as TB
 from reportcut.sources import reports as SR
@@ -213,19 +214,15 @@ def report_scores(screened: DataFrame) -> DataFrame:
 
 def score_change_between_pulls(screened: DataFrame) -> DataFrame:
     """For each consumer's scored reports in (file date, id) order, the
-    previous report's score and the change since."""
+    previous report's score and the change since.
+
+    The predecessor is found by range partitioning on (consumer, date, id)
+    rather than a window per consumer, so one consumer key with a large share
+    of the rows still spreads over many tasks."""
     pulls = _consumer_headers(screened).where(F.col("subjects_sin").isNotNull())
     pulls = pulls.select("subjects_sin", "id", "file_date").distinct()
     scored = pulls.join(report_scores(screened), "id")
-    order = Window.partitionBy("subjects_sin").orderBy("file_date", "id")
-    prev = scored.select(
-        "subjects_sin",
-        "id",
-        "file_date",
-        "score",
-        F.lag("id").over(order).alias("previous_id"),
-        F.lag("score").over(order).alias("previous_score"),
-    )
+    prev = with_previous(scored, ["subjects_sin"], ["file_date", "id"], ["id", "score"])
     return prev.where(F.col("previous_id").isNotNull()).select(
         "subjects_sin",
         "id",

@@ -166,7 +166,8 @@ def load_typed(
     first, last = SR.month_range_bounds(begin, end)
     months = _months(first, last)
     names = list(tables) if tables is not None else [t.output_name(L.TYPED) for t in L.TYPED_TABLES]
-    screened = SR.full_reports(SR.scan_month_range(reports, begin, end)).persist(StorageLevel.MEMORY_AND_DISK)
+    screened = SR.full_reports(SR.scan_month_range(reports, begin, end), spread_out=True)
+    screened = screened.persist(StorageLevel.MEMORY_AND_DISK)
     written: list[Written] = []
     try:
         for name in names:
@@ -200,7 +201,9 @@ def load_raw(
     run_id = run_id if run_id is not None else time.time_ns() // 1000
     months = [f"{year:04d}{month:02d}"]
     names = list(tables) if tables is not None else [t.name for t in L.RAW_TABLES]
-    screened = SR.full_reports(SR.scan_month(reports, year, month), keep_content=True, keep_loaded_at=True)
+    screened = SR.full_reports(
+        SR.scan_month(reports, year, month), keep_content=True, keep_loaded_at=True, spread_out=True
+    )
     screened = screened.persist(StorageLevel.MEMORY_AND_DISK)
     written: list[Written] = []
     try:

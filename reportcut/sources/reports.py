@@ -117,16 +117,20 @@ def spread(df: DataFrame) -> DataFrame:
 
     Report parsing is CPU-bound regex work.  A large source already splits
     into many scan tasks and is left alone; a source read in fewer tasks than
-    the cluster has cores (few files or row groups) is spread round-robin."""
+    the cluster has cores (few files or row groups) is spread round-robin.
+    Meant for plain scans: counting partitions plans the input."""
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
 
 
-def full_reports(reports: DataFrame, keep_content: bool = False, keep_loaded_at: bool = False) -> DataFrame:
+def full_reports(
+    reports: DataFrame, keep_content: bool = False, keep_loaded_at: bool = False, spread_out: bool = False
+) -> DataFrame:
     """Screen report rows: drop null content and content without ``FULL`` and
-    cut the body ``mfile`` from the first ``FULL``.  Repeated rows stay."""
+    cut the body ``mfile`` from the first ``FULL``.  Repeated rows stay.
+    ``spread_out`` applies :func:`spread` (for inputs that are plain scans)."""
     content = F.col("file_raw_content")
     cols = [F.col("id"), F.col("file_name"), F.col("file_date"), F.col("business_partner_id")]
     if keep_content:
@@ -134,7 +138,8 @@ def full_reports(reports: DataFrame, keep_content: bool = False, keep_loaded_at:
     if keep_loaded_at:
         cols.append(F.col("loaded_at"))
     cols.append(report_body(content).alias("mfile"))
-    return spread(reports.where(has_full(content)).select(*cols))
+    screened = reports.where(has_full(content)).select(*cols)
+    return spread(screened) if spread_out else screened
 
 
 def screened_out_reports(reports: DataFrame) -> DataFrame:
