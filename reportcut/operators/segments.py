@@ -90,14 +90,6 @@ def find_segments(
     return with_hits.select(*[F.col(k) for k in keep], F.inline(flat))
 
 
-def count_hits(body: Column, table: L.SegmentTable, profile: str) -> Column:
-    """Number of hits of a table's codes in a report body (0 if none)."""
-    total = F.lit(0)
-    for c in table.codes_for(profile):
-        total = total + F.size(F.regexp_extract_all(body, F.lit(marker_pattern(c)), 1))
-    return total
-
-
 def _slice(text: Column, f: L.Field) -> Column:
     if f.width == 0:
         return F.lit("")

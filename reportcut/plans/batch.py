@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 from reportcut import layouts as L
 from reportcut.operators import segments as S
 from reportcut.plans import tables as TB
-from reportcut.sources import reports as SR
-
-
-def month_reports(reports: DataFrame, year: int, month: int) -> DataFrame:
-    return SR.scan_month(reports, year, month)
 
 
 def segment_candidates(screened: DataFrame) -> DataFrame:

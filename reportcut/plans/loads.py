@@ -4,15 +4,14 @@ and idempotent reruns, backfills, dry runs and a latest-version store.
 Layout of a destination folder::
 
     <destination>/<table>/file_month=YYYYMM/part-*.parquet   one table per target
-    <destination>/_load_ledger/part-*.parquet                 one row per logged event
+    <destination>/_load_ledger/events-*.json                  logged events, JSON lines
 
 Writes replace exactly the months they cover (dynamic partition overwrite),
 so a rerun of a month replaces it rather than appending.  A month whose new
 result is empty is cleared by overwriting its partition with no rows.  Row
-counts are read back from the written Parquet footers, so they equal the
-stored rows without scanning data again.  The ledger event of a table is
-appended after its write commits: a crash between the two only repeats an
-overwrite on the next run.
+counts per month are observed during the write itself.  The ledger event of a
+table is appended after its write commits: a crash between the two only
+repeats an overwrite on the next run.
 
 The source month is persisted once (memory, spilling to disk) and every
 table's job reads it; each table only searches for its own codes, so the
@@ -22,6 +21,7 @@ per-table jobs do disjoint work on the shared input.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import uuid
 from collections.abc import Sequence
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reportcut import layouts as L
+from reportcut.operators import match_keys as MK
 from reportcut.operators import segments as S
 from reportcut.plans import tables as TB
 from reportcut.sources import reports as SR
@@ -71,6 +72,18 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _stored_months(spark: SparkSession, path: str) -> set[str]:
+    """Months that have a partition folder under a table (one listing call)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return set()
+    prefix = f"{MONTH}="
+    names = (status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory())
+    return {n[len(prefix) :] for n in names if n.startswith(prefix)}
+
+
 def table_dir(destination: str, target: str) -> str:
     return f"{destination.rstrip('/')}/{target}"
 
@@ -78,37 +91,31 @@ def table_dir(destination: str, target: str) -> str:
 def write_months(df: DataFrame, destination: str, target: str, months: Sequence[str]) -> dict[str, int]:
     """Write ``df`` (with a ``file_month`` column) as ``target`` under
     ``destination``, replacing exactly the given months, and return the
-    stored row count of each of them (0 for months left empty)."""
+    stored row count of each of them (0 for months left empty).
+
+    Counts are observed while writing: one exact conditional count per month
+    of the range (a bounded number of aggregates), collected from the write's
+    result stage, so each task is counted once and no second pass is needed."""
     spark = df.sparkSession
     path = table_dir(destination, target)
-    present = F.collect_set(MONTH).alias("months")
-    seen = Observation(f"months_{target}_{uuid.uuid4().hex[:8]}")
+    seen = Observation(f"rows_{target}_{uuid.uuid4().hex[:8]}")
+    metrics = [F.count(F.when(F.col(MONTH) == m, 1)).alias(f"m{m}") for m in months]
     (
-        df.observe(seen, present)
+        df.observe(seen, *metrics)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH)
         .parquet(path)
     )
-    written = set(seen.get.get("months") or [])
-    data_cols = [c for c in df.columns if c != MONTH]
-    empty = spark.createDataFrame([], df.select(*data_cols).schema)
-    for m in months:
-        part = f"{path}/{MONTH}={m}"
-        if m not in written and _path_exists(spark, part):
-            # The month's new result is empty: replace the stale partition with no rows.
-            empty.write.mode("overwrite").parquet(part)
-    counts = {m: 0 for m in months}
-    if written:
-        stored = (
-            spark.read.parquet(path)
-            .where(F.col(MONTH).cast("string").isin(sorted(written)))
-            .groupBy(F.col(MONTH).cast("string").alias(MONTH))
-            .count()
-            .collect()
-        )
-        for row in stored:
-            counts[row[MONTH]] = int(row["count"])
+    observed = seen.get
+    counts = {m: int(observed.get(f"m{m}", 0) or 0) for m in months}
+    stale = {m for m, n in counts.items() if n == 0} & _stored_months(spark, path)
+    if stale:
+        data_cols = [c for c in df.columns if c != MONTH]
+        empty = spark.createDataFrame([], df.select(*data_cols).schema)
+        for m in sorted(stale):
+            # The month's new result is empty: replace its old partition with no rows.
+            empty.write.mode("overwrite").parquet(f"{path}/{MONTH}={m}")
     return counts
 
 
@@ -123,18 +130,39 @@ def _ledger_rows(
     return rows
 
 
+def _ledger_dir(destination: str) -> str:
+    return f"{destination.rstrip('/')}/{LEDGER_DIR}"
+
+
 def append_ledger(spark: SparkSession, destination: str, rows: list[tuple]) -> None:
-    if rows:
-        spark.createDataFrame(rows, SR.LEDGER_SCHEMA).write.mode("append").parquet(
-            f"{destination.rstrip('/')}/{LEDGER_DIR}"
-        )
+    """Append ledger events as one small JSON-lines file, written directly
+    through the Hadoop file system (no Spark job) and durable once closed."""
+    if not rows:
+        return
+    names = [f.name for f in SR.LEDGER_SCHEMA.fields]
+    lines = []
+    for row in rows:
+        record = dict(zip(names, row))
+        for key in ("started_at", "finished_at"):
+            if record[key] is not None:
+                record[key] = record[key].strftime("%Y-%m-%d %H:%M:%S.%f")
+        lines.append(json.dumps(record))
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{_ledger_dir(destination)}/events-{uuid.uuid4().hex}.json")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(path, False)
+    try:
+        stream.write(bytearray(("\n".join(lines) + "\n").encode("utf-8")))
+    finally:
+        stream.close()
 
 
 def read_written_ledger(spark: SparkSession, destination: str) -> DataFrame | None:
-    path = f"{destination.rstrip('/')}/{LEDGER_DIR}"
+    """The ledger events a destination has recorded, or None if none yet."""
+    path = _ledger_dir(destination)
     if not _path_exists(spark, path):
         return None
-    return spark.read.schema(SR.LEDGER_SCHEMA).parquet(path)
+    return spark.read.schema(SR.LEDGER_SCHEMA).option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").json(path)
 
 
 def _with_month(df: DataFrame) -> DataFrame:
@@ -206,9 +234,13 @@ def load_raw(
     )
     screened = screened.persist(StorageLevel.MEMORY_AND_DISK)
     written: list[Written] = []
+    candidates = None
     try:
-        offsets = TB.raw_offsets(screened, names)
-        parsed = TB.raw_tables(screened, names, offsets)
+        # One hit-finding pass feeds both the offsets and the tables.
+        candidates = TB.raw_candidates(screened, [L.table(n, L.RAW) for n in names])
+        candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
+        offsets = MK.hit_offsets(candidates)
+        parsed = TB.raw_tables_from_hits(TB.keyed_hits(candidates, offsets), names)
         for name in names:
             started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             counts = write_months(_with_month(parsed[name]), destination, name, months)
@@ -221,6 +253,8 @@ def load_raw(
             append_ledger(spark, destination, _ledger_rows(run_id, L.RAW, L.HEADER, counts, started, False))
             written += [Written(L.HEADER, m, n) for m, n in counts.items()]
     finally:
+        if candidates is not None:
+            candidates.unpersist()
         screened.unpersist()
     return _result(spark, written)
 

@@ -22,9 +22,6 @@ from reportcut.operators import match_keys as MK
 from reportcut.operators import segments as S
 from reportcut.sources.reports import BATCH_ORDER
 
-TYPED_ENVELOPE = ("bus_ptnr", "file_date")
-
-
 def _resolve(tables: Sequence[str] | None, profile: str) -> list[L.SegmentTable]:
     if tables is None:
         return list(L.tables_for(profile))
@@ -72,8 +69,12 @@ def raw_hits(
 ) -> DataFrame:
     """Raw-profile hits with their batch-wide match keys.  ``screened`` must
     keep ``loaded_at`` (``full_reports(..., keep_loaded_at=True)``)."""
-    hits = raw_candidates(screened, tables)
-    return MK.attach_counters(hits, offsets).select(
+    return keyed_hits(raw_candidates(screened, tables), offsets)
+
+
+def keyed_hits(candidates: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
+    """Candidates (from :func:`raw_candidates`) with their ``match_flag``."""
+    return MK.attach_counters(candidates, offsets).select(
         S.TARGET,
         MK.match_flag(F.col("segment_code"), F.col("id"), F.col("file_date"), F.col("match_counter")).alias(
             "match_flag"

@@ -25,7 +25,6 @@ REPORT_SCHEMA = T.StructType(
         T.StructField("loaded_at", T.TimestampType()),
     ]
 )
-REPORT_COLUMNS = tuple(f.name for f in REPORT_SCHEMA.fields)
 
 PARTNER_SCHEMA = T.StructType(
     [

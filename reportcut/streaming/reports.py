@@ -10,7 +10,7 @@ duplicate output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportcut import layouts as L
@@ -41,13 +41,14 @@ def _run_to_end(query) -> None:
 # Monthly counts with a lateness allowance
 # ---------------------------------------------------------------------------
 
-LATENESS = "7 days"
+# Days after a month's end during which its rows still count as on time.
+LATENESS_DAYS = 7
 
 
-def on_time(file_date, loaded_at):
-    """A row is on time when it lands before the first day of the month after
-    its file date plus the allowance."""
-    deadline = F.date_add(F.add_months(F.trunc(file_date, "month"), 1), 7)
+def on_time(file_date: Column, loaded_at: Column, lateness_days: int = LATENESS_DAYS) -> Column:
+    """A row is on time when it lands before 00:00 UTC of the first day of the
+    month after its file date plus the allowance."""
+    deadline = F.date_add(F.add_months(F.trunc(file_date, "month"), 1), lateness_days)
     cutoff = F.make_timestamp(
         F.year(deadline), F.month(deadline), F.dayofmonth(deadline), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
     )
