@@ -234,14 +234,15 @@ def score_change_between_pulls(screened: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_consumers_by_month(screened: DataFrame, relative_error: float = 0.003) -> DataFrame:
+def approx_distinct_consumers_by_month(screened: DataFrame, relative_error: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of distinct consumers per month, with the exact
     header row count.
 
-    A 0.3% standard error means 2^18 registers (about 200 KB per month
-    group), so small months are counted almost exactly (collisions are rare)
-    and large months stay far inside a 5% relative error, while the state per
-    group stays fixed whatever the data volume."""
+    A 0.5% standard error means 2^16 registers (48 KB of state per month
+    group, whatever the data volume).  Small months are counted almost
+    exactly, because register collisions are rare, and large months stay well
+    inside a 5% relative error.
+    """
     headers = _consumer_headers(screened)
     return headers.groupBy(_month()).agg(
         F.approx_count_distinct("subjects_sin", relative_error).alias("approx_consumers"),
