@@ -148,19 +148,19 @@ def keep_condition(table: L.SegmentTable, profile: str, text: Column, code: Colu
 def with_keep_flag(
     hits: DataFrame, tables: Iterable[L.SegmentTable], profile: str, name: str = "kept"
 ) -> DataFrame:
-    """Add the keep verdict of whichever table each hit belongs to.
+    """Add the keep flag of whichever table each hit belongs to.
 
     Each table's rule is its own column (null for other tables' hits), so
     whole-stage codegen can compile every rule into a separate method instead
-    of one oversized expression; the verdict is their first non-null value."""
+    of one oversized expression; the flag is their first non-null value."""
     text, code = F.col(SEGMENT_TEXT), F.col("segment_code")
     flags = [
         F.when(F.col(TARGET) == t.output_name(profile), keep_condition(t, profile, text, code)).alias(f"_keep_{i}")
         for i, t in enumerate(tables)
     ]
     flagged = hits.select("*", *flags)
-    verdict = F.coalesce(*[F.col(f"_keep_{i}") for i in range(len(flags))], F.lit(False))
-    return flagged.select(*[F.col(c) for c in hits.columns], verdict.alias(name))
+    kept = F.coalesce(*[F.col(f"_keep_{i}") for i in range(len(flags))], F.lit(False))
+    return flagged.select(*[F.col(c) for c in hits.columns], kept.alias(name))
 
 
 def output_fields(table: L.SegmentTable, profile: str, text: Column, code: Column) -> list[Column]:

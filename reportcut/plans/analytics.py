@@ -164,7 +164,7 @@ def unknown_member_numbers(screened: DataFrame, partners: DataFrame) -> DataFram
     collections that no directory entry carries, with occurrence counts."""
     names = ("trade_check", "inquries", "collection")
     tables = [L.table(n, L.TYPED) for n in names]
-    hits = B.typed_hits_with_verdict(screened, tables).where("kept")
+    hits = B.typed_hits_with_keep_flag(screened, tables).where("kept")
     member = None
     for t in tables:
         f = next(f for f in t.fields_for(L.TYPED) if f.name == "member_number")
@@ -271,7 +271,7 @@ def approx_score_quantiles_by_month(screened: DataFrame, accuracy: int = 10000)
 def segment_quality_by_month(screened: DataFrame) -> DataFrame:
     """Per month with a screened report and per typed table: hits found, kept
     and rejected, zero counts included."""
-    hits = B.typed_hits_with_verdict(screened)
+    hits = B.typed_hits_with_keep_flag(screened)
     counts = hits.groupBy(_month(), "target_table").agg(
         F.count(F.lit(1)).alias("candidates"), F.count(F.when(F.col("kept"), 1)).alias("kept")
     )

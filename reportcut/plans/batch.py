@@ -26,7 +26,7 @@ def segment_candidates(screened: DataFrame) -> DataFrame:
     return hits.select("bus_ptnr", "file_date", "segment_code", "order_in_segment", S.SEGMENT_TEXT)
 
 
-def typed_hits_with_verdict(screened: DataFrame, tables: Sequence[L.SegmentTable] = L.TYPED_TABLES) -> DataFrame:
+def typed_hits_with_keep_flag(screened: DataFrame, tables: Sequence[L.SegmentTable] = L.TYPED_TABLES) -> DataFrame:
     """Typed hits of the given tables with a ``kept`` flag from each table's
     keep rule."""
     return S.with_keep_flag(TB.typed_hits(screened, tables), tables, L.TYPED)
@@ -35,7 +35,7 @@ def typed_hits_with_verdict(screened: DataFrame, tables: Sequence[L.SegmentTable
 def rejected_segments(screened: DataFrame) -> DataFrame:
     """Typed candidates that their table's keep rule rejects (quarantine)."""
     return (
-        typed_hits_with_verdict(screened)
+        typed_hits_with_keep_flag(screened)
         .where(~F.col("kept"))
         .select(S.TARGET, "bus_ptnr", "file_date", "segment_code", "order_in_segment", S.SEGMENT_TEXT)
     )
@@ -106,7 +106,7 @@ def derogatory_summary_per_report(screened: DataFrame) -> DataFrame:
     tables share one hit-finding pass; their counts are pre-aggregated per
     report before joining the report list."""
     tables = [L.table(name, L.TYPED) for name, _ in DEROGATORY]
-    hits = typed_hits_with_verdict(screened, tables).where("kept")
+    hits = typed_hits_with_keep_flag(screened, tables).where("kept")
     counts = hits.groupBy("bus_ptnr", "file_date").agg(
         *[F.count(F.when(F.col(S.TARGET) == name, 1)).alias(alias) for name, alias in DEROGATORY]
     )

@@ -36,6 +36,7 @@ from reportcut import layouts as L
 from reportcut.operators import match_keys as MK
 from reportcut.operators import segments as S
 from reportcut.plans import tables as TB
+from reportcut.session import reliable_checkpoint
 from reportcut.sources import reports as SR
 
 LEDGER_DIR = "_load_ledger"
@@ -313,7 +314,8 @@ def dry_run_sample(reports: DataFrame, year: int, month: int, n: int = 20, profi
     """Parse the first ``n`` report rows of a month (batch order, before
     screening) into every table of the profile and return each table's row
     count.  Nothing is written."""
-    sample = SR.sample_reports(SR.scan_month(reports, year, month), n)
+    # Materialised once, so every table parses exactly the same n rows.
+    sample = reliable_checkpoint(SR.sample_reports(SR.scan_month(reports, year, month), n))
     spark = reports.sparkSession
     if profile == L.TYPED:
         screened = SR.full_reports(sample)

@@ -41,14 +41,10 @@ def typed_table(screened: DataFrame, name: str) -> DataFrame:
 
 
 def typed_tables(screened: DataFrame, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
-    """Several typed tables sharing one hit-finding pass over ``screened``
-    (persist ``screened`` or the hits when writing them all)."""
-    tables = _resolve(names, L.TYPED)
-    hits = typed_hits(screened, tables)
-    return {
-        t.output_name(L.TYPED): S.parse_table(hits.where(F.col(S.TARGET) == t.output_name(L.TYPED)), t, L.TYPED)
-        for t in tables
-    }
+    """Several typed tables of the same reports.  Each table searches only its
+    own codes, so writing them one after another does disjoint regex work
+    (persist ``screened`` so it is read once)."""
+    return {t.output_name(L.TYPED): typed_table(screened, t.output_name(L.TYPED)) for t in _resolve(names, L.TYPED)}
 
 
 def header_typed(screened: DataFrame) -> DataFrame:
@@ -110,10 +106,16 @@ def raw_offsets(screened: DataFrame, names: Sequence[str] | None = None) -> Data
 def raw_tables(
     screened: DataFrame, names: Sequence[str] | None = None, offsets: DataFrame | None = None
 ) -> dict[str, DataFrame]:
-    """Several raw tables of one batch sharing one offsets computation."""
+    """Several raw tables of one batch.  The offsets are computed once for all
+    of them (and checkpointed); each table then searches only its own codes."""
     tables = _resolve(names, L.RAW)
-    hits = raw_hits(screened, tables, offsets)
-    return raw_tables_from_hits(hits, [t.name for t in tables])
+    if offsets is None:
+        offsets = MK.hit_offsets(raw_candidates(screened, tables))
+    out = {}
+    for t in tables:
+        own = offsets.where(F.col(S.TARGET) == t.name)
+        out[t.name] = S.parse_table(keyed_hits(raw_candidates(screened, [t]), own), t, L.RAW, with_match_flag=True)
+    return out
 
 
 def header_raw(

@@ -134,7 +134,7 @@ def load_batch(batch: DataFrame, destination: str, batch_id: int) -> None:
     """Parse one micro-batch into the typed tables.  Output lands in its file
     month, under a sub-partition named for the micro-batch, so replaying the
     batch overwrites exactly what it wrote before."""
-    screened = SR.full_reports(batch).persist()
+    screened = SR.full_reports(batch, spread_out=True).persist()
     try:
         for name, table in TB.typed_tables(screened).items():
             _write_batch(table, destination, name, batch_id)

@@ -5,7 +5,9 @@ reports against exact values, and the candidate / kept / rejected law."""
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections import Counter
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
@@ -149,19 +151,19 @@ def test_approximate_reports_are_within_bounds(spark, sf001):
         values = sorted(by_month[r["file_month"]])
         n = len(values)
         assert r["scores"] == n
-        for q, col in ((0.1, "p10"), (0.5, "p50"), (0.9, "p90")):
-            target = -(-int(q * n * 1000) // 1000) if q * n != int(q * n) else int(q * n)
+        for q, col in ((Fraction(1, 10), "p10"), (Fraction(1, 2), "p50"), (Fraction(9, 10), "p90")):
+            target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == r[col]]
-            assert ranks and min(abs(k - max(target, 1)) for k in ranks) <= max(0.01 * n, 1)
+            assert ranks and min(abs(k - target) for k in ranks) <= Fraction(n, 100)
 
 
 def test_kept_plus_rejected_equals_candidates(spark, sf001):
     screened = jobs.screened_month(spark, sf001, 2024, 2)
-    verdict = B.typed_hits_with_verdict(screened)
+    flagged = B.typed_hits_with_keep_flag(screened)
     rejected = B.rejected_segments(screened)
     for t in L.TYPED_TABLES:
         name = t.output_name(L.TYPED)
-        cands = verdict.where(F.col("target_table") == name).count()
+        cands = flagged.where(F.col("target_table") == name).count()
         kept = TB.typed_table(screened, name).count()
         rej = rejected.where(F.col("target_table") == name).count()
         assert kept + rej == cands, name
