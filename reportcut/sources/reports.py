@@ -116,11 +116,14 @@ def spread(df: DataFrame) -> DataFrame:
 
     Report parsing is CPU-bound regex work.  A large source already splits
     into many scan tasks and is left alone; a source read in fewer tasks than
-    the cluster has cores (few files or row groups) is spread round-robin.
-    Meant for plain scans: counting partitions plans the input."""
+    the cluster has cores (few files or row groups) is spread over the cores
+    by ranges of (file date, id).  Each task then holds a contiguous stretch
+    of dates, so month-partitioned writes open few files per task, and a day
+    with very many reports is still split by id.  Meant for plain scans:
+    counting partitions plans the input."""
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+        return df.repartitionByRange(parallelism, "file_date", "id")
     return df
 
 
