@@ -20,7 +20,9 @@ changes, with no cap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reportcut.plans import analytics as A
@@ -53,16 +55,15 @@ def connected_labels(memberships: DataFrame) -> DataFrame:
     while True:
         group_label = edges.join(labels, "id").groupBy("grp").agg(F.min("label").alias("glabel"))
         proposed = edges.join(group_label, "grp").groupBy("id").agg(F.min("glabel").alias("proposal"))
-        updated = (
-            labels.join(proposed, "id", "left")
-            .select("id", F.least(F.col("label"), F.coalesce(F.col("proposal"), F.col("label"))).alias("label"))
+        new_label = F.least(F.col("label"), F.coalesce(F.col("proposal"), F.col("label")))
+        updated = labels.join(proposed, "id", "left").select(
+            "id", new_label.alias("label"), (new_label < F.col("label")).alias("_moved")
         )
-        updated = reliable_checkpoint(updated)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
+        # The round's changed labels are counted while its checkpoint is written.
+        moved = Observation(f"moved_{uuid.uuid4().hex[:8]}")
+        updated = reliable_checkpoint(updated.observe(moved, F.count(F.when(F.col("_moved"), 1)).alias("n")))
+        labels = updated.select("id", "label")
+        if (moved.get.get("n") or 0) == 0:
             return labels
 
 
