@@ -50,8 +50,10 @@ def identity_memberships(screened: DataFrame) -> DataFrame:
 def connected_labels(memberships: DataFrame) -> DataFrame:
     """Least member id of each id's component, by alternating min-label
     propagation through groups until no label changes."""
-    edges = reliable_checkpoint(memberships.where(F.col("grp").isNotNull()))
-    labels = reliable_checkpoint(memberships.select("id").distinct().withColumn("label", F.col("id")))
+    # Reports are parsed once: both the links and the starting labels read this.
+    members = reliable_checkpoint(memberships)
+    edges = members.where(F.col("grp").isNotNull())
+    labels = members.select("id").distinct().withColumn("label", F.col("id"))
     while True:
         group_label = edges.join(labels, "id").groupBy("grp").agg(F.min("label").alias("glabel"))
         proposed = edges.join(group_label, "grp").groupBy("id").agg(F.min("glabel").alias("proposal"))
