@@ -222,10 +222,12 @@ def load_raw(
     tables: Sequence[str] | None = None,
     header: bool = True,
     run_id: int | None = None,
+    header_tables: Sequence[str] | None = None,
 ) -> DataFrame:
     """Parse one month into the raw segment tables (with batch-wide match
-    keys) and the raw header (with the selected tables' counts and key
-    lists); write the segment tables first and the header last."""
+    keys) and the raw header (with counts and key lists of ``header_tables``,
+    by default the selected tables); write the segment tables first and the
+    header last."""
     spark = reports.sparkSession
     run_id = run_id if run_id is not None else time.time_ns() // 1000
     months = [f"{year:04d}{month:02d}"]
@@ -237,11 +239,13 @@ def load_raw(
     written: list[Written] = []
     candidates = None
     try:
-        # One hit-finding pass feeds both the offsets and the tables.
-        candidates = TB.raw_candidates(screened, [L.table(n, L.RAW) for n in names])
-        candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
-        offsets = MK.hit_offsets(candidates)
-        parsed = TB.raw_tables_from_hits(TB.keyed_hits(candidates, offsets), names)
+        offsets, parsed = None, {}
+        if names:
+            # One hit-finding pass feeds both the offsets and the tables.
+            candidates = TB.raw_candidates(screened, [L.table(n, L.RAW) for n in names])
+            candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
+            offsets = MK.hit_offsets(candidates)
+            parsed = TB.raw_tables_from_hits(TB.keyed_hits(candidates, offsets), names)
         for name in names:
             started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             counts = write_months(_with_month(parsed[name]), destination, name, months)
@@ -249,7 +253,9 @@ def load_raw(
             written += [Written(name, m, n) for m, n in counts.items() if n > 0]
         if header:
             started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            head = TB.header_raw(screened, names, offsets)
+            head_names = list(header_tables) if header_tables is not None else names
+            head_offsets = offsets if (offsets is not None and head_names == names) else None
+            head = TB.header_raw(screened, head_names, head_offsets)
             counts = write_months(_with_month(head), destination, L.HEADER, months)
             append_ledger(spark, destination, _ledger_rows(run_id, L.RAW, L.HEADER, counts, started, False))
             written += [Written(L.HEADER, m, n) for m, n in counts.items()]
@@ -305,7 +311,9 @@ def resume_load(
     if profile == L.TYPED:
         loaded = load_typed(reports, destination, (year, month), None, segments, with_header)
     else:
-        loaded = load_raw(reports, destination, year, month, segments, with_header)
+        # A resumed header carries every table's counts and keys, as a full load's does.
+        every = [t.name for t in L.RAW_TABLES]
+        loaded = load_raw(reports, destination, year, month, segments, with_header, header_tables=every)
     got = {(r["target_table"], r["file_month"]): r["rows_written"] for r in loaded.collect()}
     return _result(spark, [Written(t, file_month, got.get((t, file_month), 0)) for t in targets])
 

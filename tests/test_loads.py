@@ -119,3 +119,15 @@ def test_latest_version_store_is_order_independent_and_idempotent(spark, scratch
     assert ra == rb
     rows = LD.latest_headers(spark, a).collect()
     assert [(r["id"], r["first_name"].strip()) for r in rows] == [("R1", "ROBYN")]
+
+
+def test_resumed_raw_header_carries_every_table(spark, sf001, scratch):
+    reports = jobs.reports(spark, sf001)
+    # Every raw segment table is already done; only the header is left.
+    LD.load_raw(reports, scratch, 2024, 2, header=False)
+    out = LD.resume_load(reports, [], scratch, L.RAW, 2024, 2)
+    assert [r["target_table"] for r in out.collect()] == ["header"]
+    head = _stored(spark, scratch, "header", "202402")
+    want = jobs.header_raw(spark, sf001)
+    assert head.columns == want.columns
+    assert rows_of_spark(head) == rows_of_spark(want)
