@@ -22,6 +22,7 @@ Keep rules
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -110,9 +111,10 @@ class _FieldAccess:
         return self._cols[name]
 
 
-def field_strings(table: L.SegmentTable, profile: str, text: Column, code: Column) -> dict[str, Column]:
-    """Per field, the string a rule sees: the raw slice, or in the typed
-    profile the reordered month / left-stripped text."""
+def field_strings(table: L.SegmentTable, profile: str) -> dict[str, Column]:
+    """Per field, the string a rule sees: the raw slice of ``segment_text``,
+    or in the typed profile the reordered month / left-stripped text."""
+    text, code = F.col(SEGMENT_TEXT), F.col("segment_code")
     out: dict[str, Column] = {}
     fields = table.fields_for(profile)
     per_code = [c for c in table.codes_for(profile) if c.raw_fields is not None] if profile == L.RAW else []
@@ -134,9 +136,12 @@ def field_strings(table: L.SegmentTable, profile: str, text: Column, code: Colum
     return out
 
 
-def keep_condition(table: L.SegmentTable, profile: str, text: Column, code: Column) -> Column:
-    """The table's keep rule as a boolean column (never null)."""
-    strings = field_strings(table, profile, text, code)
+@functools.cache
+def keep_condition(table: L.SegmentTable, profile: str) -> Column:
+    """The table's keep rule over a hit's ``segment_text`` as a boolean column
+    (never null).  Built once per table and profile: the expression does not
+    depend on the DataFrame it is applied to."""
+    strings = field_strings(table, profile)
     access = _FieldAccess(strings)
     cond = table.rule_for(profile)(access)
     if profile == L.TYPED:
@@ -153,9 +158,8 @@ def with_keep_flag(
     Each table's rule is its own column (null for other tables' hits), so
     whole-stage codegen can compile every rule into a separate method instead
     of one oversized expression; the flag is their first non-null value."""
-    text, code = F.col(SEGMENT_TEXT), F.col("segment_code")
     flags = [
-        F.when(F.col(TARGET) == t.output_name(profile), keep_condition(t, profile, text, code)).alias(f"_keep_{i}")
+        F.when(F.col(TARGET) == t.output_name(profile), keep_condition(t, profile)).alias(f"_keep_{i}")
         for i, t in enumerate(tables)
     ]
     flagged = hits.select("*", *flags)
@@ -163,9 +167,11 @@ def with_keep_flag(
     return flagged.select(*[F.col(c) for c in hits.columns], kept.alias(name))
 
 
-def output_fields(table: L.SegmentTable, profile: str, text: Column, code: Column) -> list[Column]:
-    """The table's field columns, converted and named as the profile stores them."""
-    strings = field_strings(table, profile, text, code)
+@functools.cache
+def output_fields(table: L.SegmentTable, profile: str) -> tuple[Column, ...]:
+    """The table's field columns, converted and named as the profile stores
+    them.  Built once per table and profile."""
+    strings = field_strings(table, profile)
     cols: list[Column] = []
     for f in table.fields_for(profile):
         value = strings[f.name]
@@ -185,7 +191,7 @@ def output_fields(table: L.SegmentTable, profile: str, text: Column, code: Colum
             cols.append(R.salary_indicator(value).alias(name))
         else:
             raise ValueError(f"unknown field kind {f.kind!r}")
-    return cols
+    return tuple(cols)
 
 
 ENVELOPE_TAIL = ("segment_code", "segment_description", "order_in_segment")
@@ -197,12 +203,10 @@ def parse_table(hits: DataFrame, table: L.SegmentTable, profile: str, with_match
     ``hits`` needs ``bus_ptnr``, ``file_date``, ``segment_code``,
     ``segment_description``, ``order_in_segment`` and ``segment_text`` (and
     ``match_flag`` when ``with_match_flag``)."""
-    text = F.col(SEGMENT_TEXT)
-    code = F.col("segment_code")
     head = (["match_flag"] if with_match_flag else []) + ["bus_ptnr", "file_date"]
-    return hits.where(keep_condition(table, profile, text, code)).select(
+    return hits.where(keep_condition(table, profile)).select(
         *[F.col(h) for h in head],
-        *output_fields(table, profile, text, code),
+        *output_fields(table, profile),
         *[F.col(c) for c in ENVELOPE_TAIL],
     )
 
