@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reportcut.llm import byte_tokens, piece_counts
+from reportcut.llm import byte_tokens, contamination, language, piece_counts
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -19,6 +19,18 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document by character models of the labelled ones."""
+    return language.predicted_languages(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands word for word in the benchmark, and in which items."""
+    return contamination.contamination_report(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+
+
 def byte_token_digests(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
     """Encode every document to byte-level BPE ids and decode them again; digests of both."""
     path = ranks or tokenizer_file("byte_bpe_multi_50k.tiktoken")
