@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reportcut.llm import byte_tokens, contamination, language, piece_counts
+from reportcut.llm import byte_tokens, contamination, language, near_copies, piece_counts
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -19,6 +19,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose word 5-grams overlap by 80 percent or more."""
+    return near_copies.near_copy_groups(read_table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document by character models of the labelled ones."""
     return language.predicted_languages(read_table(spark, data_dir, "documents"))
