@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reportcut.llm import byte_tokens, contamination, language, near_copies, piece_counts
+from reportcut.llm import byte_tokens, contamination, language, near_copies, nearest, personal_data, piece_counts
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -19,6 +19,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find email and IP addresses, card and phone numbers in every document."""
+    return personal_data.span_report(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors nearest to each whose id is divisible by 50, among all others."""
+    vectors = nearest.whole_components(read_table(spark, data_dir, "embeddings"))
+    return nearest.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose word 5-grams overlap by 80 percent or more."""
     return near_copies.near_copy_groups(read_table(spark, data_dir, "documents"))
