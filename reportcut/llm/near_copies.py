@@ -100,7 +100,7 @@ def repeated_shingles(docs: DataFrame, n_buckets: int) -> DataFrame:
     all documents makes a bucket no larger than others. Two shingles in 2**32 of a
     bucket look alike; then the number is too high, never too low.
     """
-    schema = "bucket int, docs binary, counts binary, known binary, shingles binary, repeated binary"
+    schema = "bucket int, piece long, docs binary, counts binary, known binary, shingles binary, repeated binary"
 
     def bucket_of(shingles: np.ndarray) -> np.ndarray:
         return ((shingles >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int32)
@@ -127,25 +127,36 @@ def repeated_shingles(docs: DataFrame, n_buckets: int) -> DataFrame:
                 counts = np.add.reduceat(alone, first, dtype=np.int32)
                 known = np.add.reduceat(~alone, first, dtype=np.int32)
                 also = low_common[common_bounds[b] : common_bounds[b + 1]]
-                rows.append((b, *(x.tobytes() for x in (ids[here[first]], counts, known, low[at[alone]], also))))
+                rows.append((b, int(ids[0]), *(x.tobytes() for x in (ids[here[first]], counts, known, low[at[alone]], also))))
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, pa.int32() if i == 0 else pa.binary()) for i, x in enumerate(zip(*rows))],
-                    ["bucket", "docs", "counts", "known", "shingles", "repeated"],
+                    [pa.array(x, kind) for x, kind in zip(zip(*rows), [pa.int32(), pa.int64(), *[pa.binary()] * 5])],
+                    ["bucket", "piece", "docs", "counts", "known", "shingles", "repeated"],
                 )
 
+    def read(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), kind)
+
     def count(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        ids, counts, shingles, also = read("docs", np.int64), read("counts", np.int32), read("shingles", np.uint32), read("repeated", np.uint32)
+        """The answer to each piece of text: its documents with their repeated shingles."""
+        counts, shingles, also = (read(table[c], k) for c, k in (("counts", np.int32), ("shingles", np.uint32), ("repeated", np.uint32)))
         found = _is_in(shingles, _repeated(np.concatenate([shingles, also, also])))
         total = np.concatenate([[0], np.cumsum(found)])
         ends = np.cumsum(counts)
-        repeated = read("known", np.int32) + total[ends] - total[ends - counts]
-        return pa.table({"doc_id": ids[repeated > 0], "repeated": repeated[repeated > 0].astype(np.int64)})
+        repeated = (read(table["known"], np.int32) + total[ends] - total[ends - counts]).astype(np.int32)
+        bounds = np.cumsum([0, *[len(docs) // 8 for docs in table["docs"].to_pylist()]])
+        answers = [repeated[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+        return pa.table({"piece": table["piece"], "docs": table["docs"], "repeated": pa.array(answers, pa.binary())})
+
+    def add_up(table: pa.Table) -> pa.Table:
+        ids, at = np.unique(read(table["docs"], np.int64), return_inverse=True)
+        repeated = np.bincount(at, weights=read(table["repeated"], np.int32), minlength=len(ids))
+        return pa.table({"doc_id": ids, "repeated": repeated.astype(np.int64)})
 
     dealt = docs.select("doc_id", "text").mapInArrow(deal, schema)
-    counted = dealt.groupBy("bucket").applyInArrow(count, "doc_id long, repeated long")
-    return counted.groupBy("doc_id").agg(F.sum("repeated").alias("repeated"))
+    answers = dealt.groupBy("bucket").applyInArrow(count, "piece long, docs binary, repeated binary")
+    summed = answers.groupBy("piece").applyInArrow(add_up, "doc_id long, repeated long")
+    return summed.groupBy("doc_id").agg(F.sum("repeated").alias("repeated"))
 
 
 def _candidate_sets(docs: DataFrame, signatures: DataFrame, similarity: int) -> DataFrame:
