@@ -178,15 +178,16 @@ def _candidate_sets(docs: DataFrame, signatures: DataFrame, similarity: int) ->
 def _clusters(sets: DataFrame, similarity: int) -> DataFrame:
     """Documents that share one of their rarest shingles get the same ``cluster``."""
     entries = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    spread = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n_docs"), F.min("doc_id").alias("first")).where("n_docs > 1")
+    spread = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("n_docs")).where("n_docs > 1")
     shared = entries.join(spread, "shingle")
     # A link may lack n - ceil(n * similarity) of a set's shingles, so it holds one of
     # the next more. The set's shingles that no other has come first among these.
     rarest = Window.partitionBy("doc_id").orderBy("n_docs", "shingle")
     alone = F.col("n") - F.count(F.lit(1)).over(Window.partitionBy("doc_id"))
     allowed = F.col("n") - F.ceil(F.col("n") * similarity / 100) + 1
-    leads = shared.select("doc_id", "first", F.row_number().over(rarest).alias("place"), (allowed - alone).alias("most"))
-    return connected_components(leads.where("place <= most").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct())
+    placed = shared.select("doc_id", "shingle", F.row_number().over(rarest).alias("place"), (allowed - alone).alias("most"))
+    leads = reliable_checkpoint(placed.where("place <= most").select("shingle", F.col("doc_id").alias("a")))
+    return connected_components(leads.join(leads.groupBy("shingle").agg(F.min("a").alias("b")), "shingle").select("a", "b"))
 
 
 def overlaps(rows: list[np.ndarray], columns: list[np.ndarray]) -> np.ndarray:
