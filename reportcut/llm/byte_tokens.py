@@ -136,3 +136,10 @@ def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     return decode(encoded, ranks, keep_ids=False).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def encoded_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """The documents with ``ids`` and ``n_tokens``; ``text`` is what the ids decode to."""
+    texts = encode(docs, ranks, keep_text=False)
+    decoded = decode(texts, ranks, decoded="text").withColumn("text", F.col("text").cast("string"))
+    return decoded.withColumn("n_tokens", F.size("ids").cast("long"))

@@ -7,7 +7,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reportcut.llm import byte_tokens, contamination, language, near_copies, nearest, personal_data, piece_counts
+from reportcut.llm import (
+    byte_tokens,
+    contamination,
+    fluency,
+    language,
+    licenses,
+    near_copies,
+    nearest,
+    personal_data,
+    piece_counts,
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -24,6 +34,16 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return personal_data.span_report(read_table(spark, data_dir, "documents"))
 
 
+def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document's words are by the word pairs of all other documents."""
+    return fluency.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licence notices each document holds."""
+    return licenses.license_report(read_table(spark, data_dir, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors nearest to each whose id is divisible by 50, among all others."""
     vectors = nearest.whole_components(read_table(spark, data_dir, "embeddings"))
