@@ -34,6 +34,7 @@ _PIECE_BYTES = 1 << 24
 _BUCKET_SHINGLES = 4_000_000
 _BLOCK_DOCUMENTS = 1024
 _COLUMNS = 4096
+_BITMAP_BITS = 1 << 25
 
 
 def shingle_sets(chunk: Chunk, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -159,18 +160,34 @@ def repeated_shingles(docs: DataFrame, n_buckets: int) -> DataFrame:
     return summed.groupBy("doc_id").agg(F.sum("repeated").alias("repeated"))
 
 
+def _among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Documents whose id is in ``wanted``, and a few more.
+
+    The ids go to the tasks as a bitmap of their hashes, of at most 4 MB, so that most
+    other texts needn't be shuffled for the join that follows.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(_BITMAP_BITS))
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmaps = wanted.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return docs.join(F.broadcast(bitmaps), bucket == F.col("_bucket")).where(is_set).select(docs.columns)
+
+
 def _candidate_sets(docs: DataFrame, signatures: DataFrame, similarity: int) -> DataFrame:
     """One document of each distinct set that may link, with the set and its copies."""
     total = signatures.agg(F.sum("n_shingles")).first()[0] or 0
     repeated = repeated_shingles(docs, max(1, -(-total // _BUCKET_SHINGLES)))
     able = signatures.join(repeated, "doc_id").where(F.col("repeated") * 100 >= F.col("n_shingles") * similarity)
-    firsts = able.groupBy("sum1", "sum2", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.count_distinct("doc_id").alias("copies"))
+    firsts = reliable_checkpoint(
+        able.groupBy("sum1", "sum2", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.count_distinct("doc_id").alias("copies"))
+    )
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         sets = [s.view(np.int64) for chunk in chunks(texts) for s in shingle_sets(chunk)]
         return [pa.array(sets, pa.list_(pa.int64()))]
 
-    texts = docs.select("doc_id", "text").join(firsts.select("doc_id", "copies", "sum1"), "doc_id")
+    texts = _among(docs.select("doc_id", "text"), firsts).join(firsts.select("doc_id", "copies", "sum1"), "doc_id")
     sets = with_text_columns(texts, compute, "shingles array<long>", keep_text=False)
     return reliable_checkpoint(sets.dropDuplicates(["doc_id", "sum1"]).drop("sum1"))
 
