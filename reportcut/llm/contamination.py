@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from reportcut.llm.frames import with_text_columns, without
 from reportcut.llm.words import ALPHANUMERIC, chunks, ngram_hashes, words
+from reportcut.session import reliable_checkpoint
 
 WINDOW_WORDS = 10
 #: Item text sent to the tasks at a time; more items are looked up in further passes.
@@ -200,7 +201,7 @@ def find_contamination(
         if last:
             break
         found = found.withColumnsRenamed({"hit_ranges": "_ranges", "hit_items": "_items"})
-        docs = without(found, ["n_words"]).checkpoint()
+        docs = reliable_checkpoint(without(found, ["n_words"]))
     if n_blocks > 1:
         found = without(found.withColumn("hit_ranges", _merged("hit_ranges")), ["_ranges", "_items"])
     return found.withColumn("hit_items", F.array_sort(F.array_distinct(F.array_compact("hit_items"))))

@@ -30,7 +30,7 @@ SHINGLE_WORDS = 5
 #: Percent of the union that two documents share at least.
 SIMILARITY = 80
 
-_PIECE_BYTES = 1 << 24
+_PIECE_BYTES = 1 << 23
 _BUCKET_SHINGLES = 4_000_000
 _BLOCK_DOCUMENTS = 1024
 _COLUMNS = 4096
@@ -64,7 +64,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
 
 
 def _pieces(batches):
-    """Shingle sets with their document ids, about 16 MB of text at a time."""
+    """Shingle sets with their document ids, about 8 MB of text at a time."""
     ids, sets, size = [], [], 0
     for batch in batches:
         own = batch["doc_id"].to_pylist()

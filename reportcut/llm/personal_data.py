@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportcut.llm.frames import without
+from reportcut.session import reliable_checkpoint
 
 #: In the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone")
@@ -216,7 +217,8 @@ def fit(docs: DataFrame, texts: int = SAMPLE_TEXTS, precision: float = PRECISION
         F.col("x.span.kind").alias("kind"),
         F.col("x.features").alias("features"),
         F.exists("certain", lambda s: (s["kind"] == F.col("x.span.kind")) & (s["start"] < F.col("x.span.end")) & (s["end"] > F.col("x.span.start"))).cast("double").alias("label"),
-    ).checkpoint()
+    )
+    examples = reliable_checkpoint(examples)
     known = examples.where("half = 0")
     sizes = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     if min(sizes.get(0.0, 0), sizes.get(1.0, 0)) < _LEAST_EXAMPLES:
