@@ -202,7 +202,7 @@ def month_day_year_date(c: Column) -> Column:
     t = strip(c)
     m = _int_part(t.substr(1, 2))
     d = _int_part(t.substr(4, 2))
-    y = _int_part(F.substring(t, 7, 1 << 20))
+    y = _int_part(t.substr(F.lit(7), F.length(t)))
     month_ok = y.between(1, 9999) & m.between(1, 12)
     first = F.make_date(y, m, F.lit(1))
     return F.when(

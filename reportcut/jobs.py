@@ -38,7 +38,7 @@ def reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screened_month(spark: SparkSession, data_dir: str, year: int, month: int, **keep: bool) -> DataFrame:
-    return SR.full_reports(SR.scan_month(reports(spark, data_dir), year, month), spread_out=True, **keep)
+    return SR.full_reports(SR.scan_month(reports(spark, data_dir), year, month), **keep)
 
 
 def typed_month_table(spark: SparkSession, data_dir: str, name: str, year: int, month: int) -> DataFrame:
@@ -314,6 +314,21 @@ def rejected_segments(
     return B.rejected_segments(screened_month(spark, data_dir, year, month))
 
 
+def header_join(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = DEFAULT_YEAR,
+    month: int = DEFAULT_MONTH,
+    table: str = "address",
+    profile: str = L.RAW,
+    key: str = "id",
+) -> DataFrame:
+    """Every report of a month with its rows of any one segment table."""
+    screened = screened_month(spark, data_dir, year, month, keep_loaded_at=True)
+    segment = TB.raw_table(screened, table) if profile == L.RAW else TB.typed_table(screened, table)
+    return B.header_join(screened, segment, key)
+
+
 def report_with_score(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH
 ) -> DataFrame:
@@ -357,7 +372,14 @@ def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screened_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every screened report row, all months."""
-    return SR.full_reports(reports(spark, data_dir), spread_out=True)
+    return SR.full_reports(reports(spark, data_dir))
+
+
+def load_ledger_gaps(
+    spark: SparkSession, data_dir: str, begin: tuple[int, int] = (2021, 1), end: tuple[int, int] = (2024, 9)
+) -> DataFrame:
+    """Months and target tables that the load ledger never records as finished."""
+    return A.load_ledger_gaps(load_ledger(spark, data_dir), begin, end)
 
 
 def partner_month_volume(spark: SparkSession, data_dir: str) -> DataFrame:

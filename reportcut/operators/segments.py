@@ -145,8 +145,10 @@ def keep_condition(table: L.SegmentTable, profile: str) -> Column:
     access = _FieldAccess(strings)
     cond = table.rule_for(profile)(access)
     if profile == L.TYPED:
+        # A report cut off before a tested field has no slice of it; a blank one does.
+        slices = {f.name: _slice(F.col(SEGMENT_TEXT), f) for f in table.fields_for(profile)}
         for name in dict.fromkeys(access._used):
-            cond = cond & (F.length(strings[name]) > 0)
+            cond = cond & (F.length(slices[name]) > 0)
     return F.coalesce(cond, F.lit(False))
 
 

@@ -319,3 +319,28 @@ def reload_late_months(reports: DataFrame, ledger: DataFrame) -> DataFrame:
         .where(F.col("last_loaded_at").isNull() | (F.col("late_rows") > 0))
         .select(MONTH, "last_loaded_at", F.col("late_rows").cast("long"), F.col("month_rows").cast("long"))
     )
+
+
+def load_ledger_gaps(ledger: DataFrame, begin: tuple[int, int], end: tuple[int, int]) -> DataFrame:
+    """Targets of each profile and month that no run has finished, with the state they
+    are in: ``failed``, ``started``, or ``absent`` from the ledger."""
+    spark = ledger.sparkSession
+    targets = [(profile, name) for profile in (L.TYPED, L.RAW) for name in L.target_names(profile)]
+    first, last = SR.month_range_bounds(begin, end)
+    months = spark.range(1).select(
+        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 month"))).alias("month")
+    )
+    expected = months.select(
+        F.date_format("month", "yyyyMM").alias("file_month"),
+        F.inline(F.array(*[F.struct(F.lit(p).alias("profile"), F.lit(t).alias("target_table")) for p, t in targets])),
+    )
+    has = lambda *status: F.max(F.col("status").isin(*status))
+    states = ledger.groupBy("profile", "target_table", "file_month").agg(
+        has("done", "skipped_empty").alias("finished"), has("failed").alias("failed")
+    )
+    state = F.when(F.col("failed").isNull(), "absent").when(F.col("failed"), "failed").otherwise("started")
+    return (
+        expected.join(states, ["profile", "target_table", "file_month"], "left")
+        .where(~F.coalesce("finished", F.lit(False)))
+        .select("profile", "target_table", "file_month", state.alias("state"))
+    )

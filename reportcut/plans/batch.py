@@ -49,6 +49,16 @@ def _header_left_join(header: DataFrame, segment: DataFrame, segment_cols: Seque
     return joined.select("id", "file_date", "file_name", "bus_ptnr", *segment_cols)
 
 
+def header_join(header: DataFrame, segment: DataFrame, key: str = "id") -> DataFrame:
+    """Every report with its rows of any one segment table: joined where the
+    header's ``key`` is the table's ``bus_ptnr`` on the same file date."""
+    columns = [c for c in segment.columns if c != "file_date"]
+    rows = segment.withColumnRenamed("file_date", "_segment_date")
+    heads = header.select("id", "file_date", "file_name", F.col(key).alias("_key"))
+    joined = heads.join(rows, (F.col("_key") == F.col("bus_ptnr")) & (F.col("file_date") == F.col("_segment_date")), "left")
+    return joined.select("id", "file_date", "file_name", *columns).orderBy("id", "file_date")
+
+
 def report_with_score(screened: DataFrame) -> DataFrame:
     """Header left-joined to the typed score table on report id and file date."""
     score_cols = [

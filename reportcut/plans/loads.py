@@ -92,7 +92,9 @@ def table_dir(destination: str, target: str) -> str:
 def write_months(df: DataFrame, destination: str, target: str, months: Sequence[str]) -> dict[str, int]:
     """Write ``df`` (with a ``file_month`` column) as ``target`` under
     ``destination``, replacing exactly the given months, and return the
-    stored row count of each of them (0 for months left empty).
+    stored row count of each of them (0 for months left empty).  Rows are dealt
+    out by month first, so the number of files follows the size of a month and
+    not the number of tasks.  An empty header is stored too, as files without rows.
 
     Counts are observed while writing: one exact conditional count per month
     of the range (a bounded number of aggregates), collected from the write's
@@ -102,7 +104,8 @@ def write_months(df: DataFrame, destination: str, target: str, months: Sequence[
     seen = Observation(f"rows_{target}_{uuid.uuid4().hex[:8]}")
     metrics = [F.count(F.when(F.col(MONTH) == m, 1)).alias(f"m{m}") for m in months]
     (
-        df.observe(seen, *metrics)
+        df.hint("rebalance", MONTH)
+        .observe(seen, *metrics)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH)
@@ -110,7 +113,9 @@ def write_months(df: DataFrame, destination: str, target: str, months: Sequence[
     )
     observed = seen.get
     counts = {m: int(observed.get(f"m{m}", 0) or 0) for m in months}
-    stale = {m for m, n in counts.items() if n == 0} & _stored_months(spark, path)
+    stale = {m for m, n in counts.items() if n == 0}
+    if target != L.HEADER:
+        stale &= _stored_months(spark, path)
     if stale:
         data_cols = [c for c in df.columns if c != MONTH]
         empty = spark.createDataFrame([], df.select(*data_cols).schema)
@@ -146,7 +151,7 @@ def append_ledger(spark: SparkSession, destination: str, rows: list[tuple]) -> N
         record = dict(zip(names, row))
         for key in ("started_at", "finished_at"):
             if record[key] is not None:
-                record[key] = record[key].strftime("%Y-%m-%d %H:%M:%S.%f")
+                record[key] = record[key].strftime("%Y-%m-%d %H:%M:%S.%f+00:00")
         lines.append(json.dumps(record))
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{_ledger_dir(destination)}/events-{uuid.uuid4().hex}.json")
@@ -163,7 +168,7 @@ def read_written_ledger(spark: SparkSession, destination: str) -> DataFrame | No
     path = _ledger_dir(destination)
     if not _path_exists(spark, path):
         return None
-    return spark.read.schema(SR.LEDGER_SCHEMA).option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").json(path)
+    return spark.read.schema(SR.LEDGER_SCHEMA).option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSSXXX").json(path)
 
 
 def _with_month(df: DataFrame) -> DataFrame:
@@ -195,7 +200,7 @@ def load_typed(
     first, last = SR.month_range_bounds(begin, end)
     months = _months(first, last)
     names = list(tables) if tables is not None else [t.output_name(L.TYPED) for t in L.TYPED_TABLES]
-    screened = SR.full_reports(SR.scan_month_range(reports, begin, end), spread_out=True)
+    screened = SR.full_reports(SR.scan_month_range(reports, begin, end))
     screened = screened.persist(StorageLevel.MEMORY_AND_DISK)
     written: list[Written] = []
     try:
@@ -232,9 +237,7 @@ def load_raw(
     run_id = run_id if run_id is not None else time.time_ns() // 1000
     months = [f"{year:04d}{month:02d}"]
     names = list(tables) if tables is not None else [t.name for t in L.RAW_TABLES]
-    screened = SR.full_reports(
-        SR.scan_month(reports, year, month), keep_content=True, keep_loaded_at=True, spread_out=True
-    )
+    screened = SR.full_reports(SR.scan_month(reports, year, month), keep_content=True, keep_loaded_at=True)
     screened = screened.persist(StorageLevel.MEMORY_AND_DISK)
     written: list[Written] = []
     candidates = None

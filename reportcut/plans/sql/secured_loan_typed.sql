@@ -28,7 +28,7 @@ t_f AS (
     FROM t_h
 ),
 t_v AS (
-    SELECT *, ((((regexp_replace(industry_code, '^\s+|\s+$', '', 'g') = '') OR regexp_full_match(regexp_replace(industry_code, '^\s+|\s+$', '', 'g'), '\pL{2}')) AND ((regexp_replace(narrative_code_1, '^\s+|\s+$', '', 'g') = '') OR regexp_full_match(regexp_replace(narrative_code_1, '^\s+|\s+$', '', 'g'), '\pL{2}')) AND ((regexp_replace(narrative_code_2, '^\s+|\s+$', '', 'g') = '') OR regexp_full_match(regexp_replace(narrative_code_2, '^\s+|\s+$', '', 'g'), '\pL{2}')) AND ((regexp_replace(date_filed, '^\s+|\s+$', '', 'g') = '') OR regexp_full_match(regexp_replace(date_filed, '^\s+|\s+$', '', 'g'), '[0-9]{6}')) AND ((regexp_replace(maturity_date, '^\s+|\s+$', '', 'g') = '') OR regexp_full_match(regexp_replace(maturity_date, '^\s+|\s+$', '', 'g'), '[0-9]{6}')) AND (creditors_name_address_amount = '' OR regexp_matches(creditors_name_address_amount, '^[0-9]'))) AND length(industry_code) > 0 AND length(narrative_code_1) > 0 AND length(narrative_code_2) > 0 AND length(date_filed) > 0 AND length(maturity_date) > 0 AND length(creditors_name_address_amount) > 0) AS kept FROM t_f
+    SELECT *, ((((regexp_replace(industry_code, '^\s+|\s+$', '', 'g') = '') OR regexp_full_match(regexp_replace(industry_code, '^\s+|\s+$', '', 'g'), '\pL{2}')) AND ((regexp_replace(narrative_code_1, '^\s+|\s+$', '', 'g') = '') OR regexp_full_match(regexp_replace(narrative_code_1, '^\s+|\s+$', '', 'g'), '\pL{2}')) AND ((regexp_replace(narrative_code_2, '^\s+|\s+$', '', 'g') = '') OR regexp_full_match(regexp_replace(narrative_code_2, '^\s+|\s+$', '', 'g'), '\pL{2}')) AND ((regexp_replace(date_filed, '^\s+|\s+$', '', 'g') = '') OR regexp_full_match(regexp_replace(date_filed, '^\s+|\s+$', '', 'g'), '[0-9]{6}')) AND ((regexp_replace(maturity_date, '^\s+|\s+$', '', 'g') = '') OR regexp_full_match(regexp_replace(maturity_date, '^\s+|\s+$', '', 'g'), '[0-9]{6}')) AND (creditors_name_address_amount = '' OR regexp_matches(creditors_name_address_amount, '^[0-9]'))) AND length(industry_code) > 0 AND length(narrative_code_1) > 0 AND length(narrative_code_2) > 0 AND length(date_filed) > 0 AND length(maturity_date) > 0 AND length(substr(seg, 81, 60)) > 0) AS kept FROM t_f
 ),
 t AS (
     SELECT bus_ptnr, file_date,

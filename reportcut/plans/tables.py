@@ -14,12 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reportcut import layouts as L
 from reportcut.operators import match_keys as MK
 from reportcut.operators import segments as S
+from reportcut.sources import reports as SR
 from reportcut.sources.reports import BATCH_ORDER
 
 def _resolve(tables: Sequence[str] | None, profile: str) -> list[L.SegmentTable]:
@@ -54,6 +56,12 @@ def header_typed(screened: DataFrame) -> DataFrame:
     )
 
 
+def typed_schema(spark: SparkSession, target: str) -> T.StructType:
+    """The columns that a typed table is stored with, whether it has rows or not."""
+    screened = SR.full_reports(spark.createDataFrame([], SR.REPORT_SCHEMA))
+    return (header_typed(screened) if target == L.HEADER else typed_table(screened, target)).schema
+
+
 def raw_candidates(screened: DataFrame, tables: Sequence[L.SegmentTable]) -> DataFrame:
     """Raw-profile hits keyed by batch order columns."""
     keep = list(BATCH_ORDER)

@@ -134,7 +134,7 @@ def load_batch(batch: DataFrame, destination: str, batch_id: int) -> None:
     """Parse one micro-batch into the typed tables.  Output lands in its file
     month, under a sub-partition named for the micro-batch, so replaying the
     batch overwrites exactly what it wrote before."""
-    screened = SR.full_reports(batch, spread_out=True).persist()
+    screened = SR.full_reports(batch).persist()
     try:
         for name, table in TB.typed_tables(screened).items():
             _write_batch(table, destination, name, batch_id)
@@ -148,7 +148,8 @@ def stored_table(spark: SparkSession, destination: str, target: str) -> DataFram
     path = LD.table_dir(destination, target)
     if not LD._path_exists(spark, path):
         return None
-    return spark.read.parquet(path).drop(BATCH)
+    schema = TB.typed_schema(spark, target).add(MONTH, "string").add(BATCH, "long")
+    return spark.read.schema(schema).parquet(path).drop(BATCH)
 
 
 def run_load_reports(stream: DataFrame, destination: str, checkpoint: str) -> DataFrame:
