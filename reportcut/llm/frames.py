@@ -5,10 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+#: Rows of text that go to a Python worker at a time.
+BATCH_ROWS = 1000
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to ``BATCH_ROWS``, so that the texts in flight
+    between an executor and its Python workers stay a small part of its memory."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name, "10000")) <= BATCH_ROWS:
+        spark.conf.set(name, str(BATCH_ROWS))
+
+
 def without(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Drop columns by name, whatever their case; unknown names do nothing."""
     taken = {n.lower() for n in names}
@@ -28,6 +40,7 @@ def with_text_columns(
     Rows stay in their tasks: nothing is shuffled, and a task holds one batch.
     A column of ``df`` with the name of an added one is replaced.
     """
+    limit_batches(df.sparkSession)
     new = T.StructType.fromDDL(added)
     df = without(df, new.names)
     kept = [f for f in df.schema.fields if keep_text or f.name.lower() != text.lower()]
@@ -40,5 +53,7 @@ def with_text_columns(
             columns = [batch.column(i) for i, name in enumerate(batch.schema.names) if name in kept_names]
             columns += compute(batch.column(at))
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+            del batch, columns
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)

@@ -157,7 +157,7 @@ def score_letters(levels: list[Level], keys: np.ndarray, n_languages: int) -> np
 def cross_entropies(texts: pa.Array, levels: list[Level], n_languages: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per text: nats per letter under each language, letters, and whether it has any."""
     sums, sizes, letters = [np.zeros((0, n_languages))], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
-    for chunk in chunks(texts, 1 << 19):
+    for chunk in chunks(texts, 1 << 17):
         grams = letter_grams(chunk, levels[-1].order)
         log_p = score_letters(levels, grams.keys, n_languages)
         total = np.concatenate([np.zeros((1, n_languages)), np.cumsum(log_p, axis=0, dtype=np.float64)])

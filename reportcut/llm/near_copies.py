@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportcut.llm.components import connected_components
-from reportcut.llm.frames import with_text_columns, without
+from reportcut.llm.frames import limit_batches, with_text_columns
 from reportcut.llm.words import SPACED, Chunk, chunks, mix, ngram_hashes, words
 from reportcut.session import reliable_checkpoint
 
@@ -31,7 +31,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 
 _PIECE_BYTES = 1 << 23
-_BUCKET_SHINGLES = 4_000_000
+_BUCKET_SHINGLES = 1_000_000
 _BLOCK_DOCUMENTS = 1024
 _COLUMNS = 4096
 _BITMAP_BITS = 1 << 25
@@ -154,6 +154,7 @@ def repeated_shingles(docs: DataFrame, n_buckets: int) -> DataFrame:
         repeated = np.bincount(at, weights=read(table["repeated"], np.int32), minlength=len(ids))
         return pa.table({"doc_id": ids, "repeated": repeated.astype(np.int64)})
 
+    limit_batches(docs.sparkSession)
     dealt = docs.select("doc_id", "text").mapInArrow(deal, schema)
     answers = dealt.groupBy("bucket").applyInArrow(count, "piece long, docs binary, repeated binary")
     summed = answers.groupBy("piece").applyInArrow(add_up, "doc_id long, repeated long")
