@@ -16,6 +16,7 @@ from reportcut import layouts as L
 from reportcut.plans import analytics as A
 from reportcut.plans import batch as B
 from reportcut.plans import consumers as CN
+from reportcut.plans import histories as H
 from reportcut.plans import loads as LD
 from reportcut.plans import tables as TB
 from reportcut.session import checkpoint_dir
@@ -457,6 +458,35 @@ def reload_late_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.reload_late_months(reports(spark, data_dir), load_ledger(spark, data_dir))
 
 
+def monitored_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SR.read_reports(spark, table_path(data_dir, "monitored_reports"))
+
+
+def trade_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance, past due and 90-day counter of each account across successive pulls."""
+    return H.trade_line_history(monitored_reports(spark, data_dir))
+
+
+def rating_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often accounts move from one payment rating to another between pulls."""
+    return H.rating_roll_rates(monitored_reports(spark, data_dir))
+
+
+def consumer_address_history(spark: SparkSession, data_dir: str, max_city_len: int = 4) -> DataFrame:
+    """Every address known for a consumer, and when it was reported."""
+    return H.consumer_address_history(monitored_reports(spark, data_dir), max_city_len)
+
+
+def inquiry_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lender inquiries about a consumer in the 30 and 90 days before each pull."""
+    return H.inquiry_velocity(reports(spark, data_dir).unionByName(monitored_reports(spark, data_dir)))
+
+
+def credit_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per report with what a credit decision is modelled on."""
+    return H.credit_attributes(reports(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Loads.  Without a destination, output goes to a new folder under the
 # session's shared checkpoint folder.

@@ -25,6 +25,7 @@ Two profiles exist:
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -160,35 +161,41 @@ def _all(*cols: Column) -> Column:
 # Segment tables, in load order.
 # ---------------------------------------------------------------------------
 
-ADDRESS = SegmentTable(
-    name="address",
-    typed_name="address",
-    codes=(
-        Code("CA", " CA ", "current address", 119),
-        Code("FA", " FA ", "former address", 119),
-        Code("F2", " F2 ", "former address", 119),
-    ),
-    fields=(
-        _f("street_number", 3, 13),
-        _f("street_name_direction_apartment", 14, 40),
-        _f("city", 80, 100),
-        _f("province", 101, 103),
-        _f("postal_code", 104, 110),
-        _f("residence_since", 111, 118, YM),
-        _f("indicator_code", 118, 119),
-    ),
-    raw_rule=lambda f: _all(
-        R.stripped_length(f.city) <= 4,
-        R.stripped_length(f.province) == 2,
-        R.stripped_length(f.postal_code) == 6,
-    ),
-    typed_rule=lambda f: _all(
-        R.stripped_length(f.city) <= 4,
-        R.stripped_length(f.province) == 2,
-        R.stripped_length(f.postal_code) == 6,
-        R.six_digit_month_ok(f.residence_since),
-    ),
-)
+@functools.cache
+def address_table(max_city_len: int = 4) -> SegmentTable:
+    """The address table; a longer city than ``max_city_len`` rejects the row."""
+    return SegmentTable(
+        name="address",
+        typed_name="address",
+        codes=(
+            Code("CA", " CA ", "current address", 119),
+            Code("FA", " FA ", "former address", 119),
+            Code("F2", " F2 ", "former address", 119),
+        ),
+        fields=(
+            _f("street_number", 3, 13),
+            _f("street_name_direction_apartment", 14, 40),
+            _f("city", 80, 100),
+            _f("province", 101, 103),
+            _f("postal_code", 104, 110),
+            _f("residence_since", 111, 118, YM),
+            _f("indicator_code", 118, 119),
+        ),
+        raw_rule=lambda f: _all(
+            R.stripped_length(f.city) <= max_city_len,
+            R.stripped_length(f.province) == 2,
+            R.stripped_length(f.postal_code) == 6,
+        ),
+        typed_rule=lambda f: _all(
+            R.stripped_length(f.city) <= max_city_len,
+            R.stripped_length(f.province) == 2,
+            R.stripped_length(f.postal_code) == 6,
+            R.six_digit_month_ok(f.residence_since),
+        ),
+    )
+
+
+ADDRESS = address_table()
 
 NAME = SegmentTable(
     name="name",

@@ -1,21 +1,16 @@
 """Consumer identity clusters: connected components of report ids linked by a
 shared identity number or by the same name and birth date.
 
-Links are never materialised as pairs.  Each id joins one *group* per key it
-carries (its identity number; its upper-cased first and last name with birth
-date), and the components are found by alternating two map-side combined
-aggregations until nothing changes:
+Pairs of a group are never listed. Each id belongs to one *group* per key it carries
+(its identity number; its upper-cased first and last name with birth date) and is
+linked with the group's least id only. Labels start as the ids themselves. In every
+round an id takes the least label among its links, and then that label's own label,
+so the rounds grow with the logarithm of the longest chain of links. The loop runs
+until no label changes, with no cap.
 
-* each group takes the smallest label among its member ids;
-* each id takes the smallest label among its groups.
-
-Labels start as the ids themselves, so at convergence every id carries the
-least id of its component.  The membership table has at most two rows per id,
-and a group as large as a third of all rows costs one partial aggregate per
-task, not a pair explosion.  Every round's labels are checkpointed to the
-shared checkpoint folder so the lineage stays one round deep.  The number of
-rounds grows with the component diameter; the loop runs until no label
-changes, with no cap.
+A group as large as a third of all rows costs one partial aggregate per task, and
+adaptive execution splits its joins. Every round's labels are checkpointed to the
+shared checkpoint folder, so the lineage stays one round deep.
 """
 
 from __future__ import annotations
@@ -48,17 +43,23 @@ def identity_memberships(screened: DataFrame) -> DataFrame:
 
 
 def connected_labels(memberships: DataFrame) -> DataFrame:
-    """Least member id of each id's component, by alternating min-label
-    propagation through groups until no label changes."""
+    """Least member id of each id's component."""
     # Reports are parsed once: both the links and the starting labels read this.
     members = reliable_checkpoint(memberships)
-    edges = members.where(F.col("grp").isNotNull())
-    labels = members.select("id").distinct().withColumn("label", F.col("id"))
+    keyed = members.where(F.col("grp").isNotNull())
+    # Written out first, so that the join with a very large group can be split.
+    hubs = reliable_checkpoint(keyed.groupBy("grp").agg(F.min("id").alias("other")))
+    spokes = keyed.join(hubs, "grp").where(F.col("id") != F.col("other")).select("id", "other")
+    links = reliable_checkpoint(spokes.union(spokes.select("other", "id")).distinct())
+    labels = reliable_checkpoint(members.select("id").distinct().withColumn("label", F.col("id")))
     while True:
-        group_label = edges.join(labels, "id").groupBy("grp").agg(F.min("label").alias("glabel"))
-        proposed = edges.join(group_label, "grp").groupBy("id").agg(F.min("glabel").alias("proposal"))
-        new_label = F.least(F.col("label"), F.coalesce(F.col("proposal"), F.col("label")))
-        updated = labels.join(proposed, "id", "left").select(
+        around = (
+            links.join(labels.withColumnRenamed("id", "other"), "other").groupBy("id").agg(F.min("label").alias("lowest"))
+        )
+        nearest = labels.join(around, "id", "left").select("id", "label", F.least("label", "lowest").alias("nearest"))
+        jumps = labels.select(F.col("id").alias("nearest"), F.col("label").alias("jump"))
+        new_label = F.least("nearest", "jump")
+        updated = nearest.join(jumps, "nearest").select(
             "id", new_label.alias("label"), (new_label < F.col("label")).alias("_moved")
         )
         # The round's changed labels are counted while its checkpoint is written.
