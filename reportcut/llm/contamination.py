@@ -23,7 +23,7 @@ from reportcut.session import reliable_checkpoint
 WINDOW_WORDS = 10
 #: Item text sent to the tasks at a time; more items are looked up in further passes.
 BLOCK_BYTES = 32 << 20
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 1 << 20
 
 #: Suffixes are sorted only where their first words also start some item window.
 _LEAD_WORDS = 4

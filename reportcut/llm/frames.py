@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -12,6 +13,17 @@ from pyspark.sql import types as T
 #: Rows of text that go to a Python worker at a time.
 BATCH_ROWS = 1000
 
+#: Only glibc has it.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory() -> None:
+    """Give the memory of freed arrays back to the system. Spark keeps its Python
+    workers for later tasks, and what they hold on to would add up there."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
 
 def limit_batches(spark: SparkSession) -> None:
     """Lower the session's Arrow batches to ``BATCH_ROWS``, so that the texts in flight
@@ -54,6 +66,6 @@ def with_text_columns(
             columns += compute(batch.column(at))
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
             del batch, columns
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     return df.mapInArrow(run, schema)

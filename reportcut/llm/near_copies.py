@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportcut.llm.components import connected_components
-from reportcut.llm.frames import limit_batches, with_text_columns
+from reportcut.llm.frames import limit_batches, release_memory, with_text_columns
 from reportcut.llm.words import SPACED, Chunk, chunks, mix, ngram_hashes, words
 from reportcut.session import reliable_checkpoint
 
@@ -30,7 +30,7 @@ SHINGLE_WORDS = 5
 #: Percent of the union that two documents share at least.
 SIMILARITY = 80
 
-_PIECE_BYTES = 1 << 23
+_PIECE_BYTES = 1 << 22
 _BUCKET_SHINGLES = 1_000_000
 _BLOCK_DOCUMENTS = 1024
 _COLUMNS = 4096
@@ -64,7 +64,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
 
 
 def _pieces(batches):
-    """Shingle sets with their document ids, about 8 MB of text at a time."""
+    """Shingle sets with their document ids, about 4 MB of text at a time."""
     ids, sets, size = [], [], 0
     for batch in batches:
         own = batch["doc_id"].to_pylist()
@@ -134,6 +134,8 @@ def repeated_shingles(docs: DataFrame, n_buckets: int) -> DataFrame:
                     [pa.array(x, kind) for x, kind in zip(zip(*rows), [pa.int32(), pa.int64(), *[pa.binary()] * 5])],
                     ["bucket", "piece", "docs", "counts", "known", "shingles", "repeated"],
                 )
+            del shingles, owner, rows
+            release_memory()
 
     def read(column: pa.ChunkedArray, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(column.to_pylist()), kind)
@@ -147,6 +149,8 @@ def repeated_shingles(docs: DataFrame, n_buckets: int) -> DataFrame:
         repeated = (read(table["known"], np.int32) + total[ends] - total[ends - counts]).astype(np.int32)
         bounds = np.cumsum([0, *[len(docs) // 8 for docs in table["docs"].to_pylist()]])
         answers = [repeated[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+        del shingles, also, found, total
+        release_memory()
         return pa.table({"piece": table["piece"], "docs": table["docs"], "repeated": pa.array(answers, pa.binary())})
 
     def add_up(table: pa.Table) -> pa.Table:
