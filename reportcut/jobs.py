@@ -522,7 +522,7 @@ def monthly_load_raw(
 ) -> DataFrame:
     """Parse a month into the raw header and segment tables and write them."""
     dest = destination or default_destination(spark, "monthly-raw")
-    return LD.load_raw(reports(spark, data_dir), dest, year, month, tables, header)
+    return LD.load_raw(reports(spark, data_dir), dest, (year, month), None, tables, header)
 
 
 def backfill_typed(
@@ -537,6 +537,32 @@ def backfill_typed(
     return LD.load_typed(reports(spark, data_dir), dest, begin, end)
 
 
+def backfill_raw(
+    spark: SparkSession,
+    data_dir: str,
+    begin: tuple[int, int] = (2021, 1),
+    end: tuple[int, int] = (2024, 9),
+    destination: str | None = None,
+    tables: list[str] | None = None,
+    header: bool = True,
+) -> DataFrame:
+    """Load the raw tables for every month of an inclusive range in one pass."""
+    dest = destination or default_destination(spark, "backfill-raw")
+    return LD.load_raw(reports(spark, data_dir), dest, begin, end, tables, header)
+
+
+def append_new_reports(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Append the reports that landed since each typed table's last load of their month."""
+    dest = destination or default_destination(spark, "append")
+    return LD.append_new_reports(reports(spark, data_dir), [load_ledger(spark, data_dir)], dest, fmt, options)
+
+
 # The month and profile the resume job picks up by default: a load that
 # stopped midway and was never finished.
 RESUME_DEFAULT = (L.TYPED, 2024, 8)

@@ -1,17 +1,20 @@
 """Loading parsed tables: month-partitioned writes, a load ledger, resumable
-and idempotent reruns, backfills, dry runs and a latest-version store.
+and idempotent reruns, backfills, appends, dry runs and a latest-version store.
 
 Layout of a destination folder::
 
-    <destination>/<table>/file_month=YYYYMM/part-*.parquet   one table per target
-    <destination>/_load_ledger/events-*.json                  logged events, JSON lines
+    <destination>/<table>/file_month=YYYYMM/load_batch=<batch>/part-*   one table per target
+    <destination>/_load_ledger/events-*.json                            logged events, JSON lines
 
-Writes replace exactly the months they cover (dynamic partition overwrite),
-so a rerun of a month replaces it rather than appending.  A month whose new
-result is empty is cleared by overwriting its partition with no rows.  Row
-counts per month are observed during the write itself.  The ledger event of a
-table is appended after its write commits: a crash between the two only
-repeats an overwrite on the next run.
+All loads share this layout. A full load of a month writes the batch ``full`` and
+empties the month's other batches, so a rerun replaces the month. Appends and
+streams add batches of their own, each of which a repeated run writes again as a
+whole (dynamic partition overwrite), so no row is stored twice.  Row counts per
+month are observed during the write itself.
+
+Every table's load is logged as started, then as done, skipped or failed.  The last
+event follows the write's commit: a crash between the two only repeats an
+overwrite on the next run.
 
 The source month is persisted once (memory, spilling to disk) and every
 table's job reads it; each table only searches for its own codes, so the
@@ -24,7 +27,7 @@ import datetime as dt
 import json
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -48,6 +51,9 @@ RESULT_SCHEMA = T.StructType(
     ]
 )
 MONTH = "file_month"
+BATCH = "load_batch"
+FULL_LOAD = "full"
+FINISHED = ("done", "skipped_empty")
 
 
 @dataclass(frozen=True)
@@ -73,67 +79,105 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _stored_months(spark: SparkSession, path: str) -> set[str]:
-    """Months that have a partition folder under a table (one listing call)."""
+def _stored_batches(spark: SparkSession, path: str) -> set[tuple[str, str]]:
+    """The months of a stored table with their batches, from its folders' names."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def values(folder, column: str) -> list[tuple]:
+        inside = [status.getPath() for status in fs.listStatus(folder) if status.isDirectory()]
+        return [(p, p.getName().partition("=")[2]) for p in inside if p.getName().startswith(f"{column}=")]
+
     if not fs.exists(root):
         return set()
-    prefix = f"{MONTH}="
-    names = (status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory())
-    return {n[len(prefix) :] for n in names if n.startswith(prefix)}
+    return {(month, batch) for folder, month in values(root, MONTH) for _, batch in values(folder, BATCH)}
 
 
 def table_dir(destination: str, target: str) -> str:
     return f"{destination.rstrip('/')}/{target}"
 
 
-def write_months(df: DataFrame, destination: str, target: str, months: Sequence[str]) -> dict[str, int]:
-    """Write ``df`` (with a ``file_month`` column) as ``target`` under
-    ``destination``, replacing exactly the given months, and return the
-    stored row count of each of them (0 for months left empty).  Rows are dealt
-    out by month first, so the number of files follows the size of a month and
-    not the number of tasks.  An empty header is stored too, as files without rows.
+def write_batches(
+    df: DataFrame,
+    destination: str,
+    target: str,
+    months: Sequence[str],
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> dict[str, int]:
+    """Write ``df`` (with ``file_month`` and ``load_batch``) as ``target`` under
+    ``destination``, replacing exactly the batches that it has rows of, and return
+    the rows written for each month.  Rows are dealt out by month first, so the
+    number of files follows the size of a month and not the number of tasks.
 
     Counts are observed while writing: one exact conditional count per month
     of the range (a bounded number of aggregates), collected from the write's
     result stage, so each task is counted once and no second pass is needed."""
-    spark = df.sparkSession
-    path = table_dir(destination, target)
     seen = Observation(f"rows_{target}_{uuid.uuid4().hex[:8]}")
     metrics = [F.count(F.when(F.col(MONTH) == m, 1)).alias(f"m{m}") for m in months]
     (
         df.hint("rebalance", MONTH)
         .observe(seen, *metrics)
-        .write.mode("overwrite")
+        .write.format(fmt)
+        .options(**(options or {}))
+        .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH)
-        .parquet(path)
+        .partitionBy(MONTH, BATCH)
+        .save(table_dir(destination, target))
     )
     observed = seen.get
-    counts = {m: int(observed.get(f"m{m}", 0) or 0) for m in months}
-    stale = {m for m, n in counts.items() if n == 0}
-    if target != L.HEADER:
-        stale &= _stored_months(spark, path)
+    return {m: int(observed.get(f"m{m}", 0) or 0) for m in months}
+
+
+def write_months(df: DataFrame, destination: str, target: str, months: Sequence[str]) -> dict[str, int]:
+    """Write ``df`` (with ``file_month``) as all that ``target`` has of the given
+    months, and return the stored rows of each.  What else the table had of them
+    is overwritten with no rows.  An empty header is stored too, as files without
+    rows."""
+    spark = df.sparkSession
+    path = table_dir(destination, target)
+    counts = write_batches(df.withColumn(BATCH, F.lit(FULL_LOAD)), destination, target, months)
+    stale = {(m, b) for m, b in _stored_batches(spark, path) if m in counts and (b != FULL_LOAD or counts[m] == 0)}
+    if target == L.HEADER:
+        stale |= {(m, FULL_LOAD) for m, n in counts.items() if n == 0}
     if stale:
-        data_cols = [c for c in df.columns if c != MONTH]
-        empty = spark.createDataFrame([], df.select(*data_cols).schema)
-        for m in sorted(stale):
-            # The month's new result is empty: replace its old partition with no rows.
-            empty.write.mode("overwrite").parquet(f"{path}/{MONTH}={m}")
+        empty = spark.createDataFrame([], df.drop(MONTH).schema)
+        for month, batch in sorted(stale):
+            empty.write.mode("overwrite").parquet(f"{path}/{MONTH}={month}/{BATCH}={batch}")
     return counts
 
 
-def _ledger_rows(
-    run_id: int, profile: str, target: str, counts: dict[str, int], started: dt.datetime, segment: bool
-) -> list[tuple]:
-    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = []
-    for month, n in counts.items():
-        status = "skipped_empty" if (segment and n == 0) else "done"
-        rows.append((run_id, profile, target, month, status, n, started, finished))
-    return rows
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def _logged(
+    df: DataFrame,
+    destination: str,
+    target: str,
+    months: Sequence[str],
+    run: tuple[int, str, dt.datetime],
+    write: Callable[..., dict[str, int]] = write_months,
+) -> list[Written]:
+    """Write one target and log its months: as started before, and afterwards as
+    done, skipped (a segment table without rows) or failed.  ``run`` has the run's
+    id, profile and start."""
+    spark = df.sparkSession
+    run_id, profile, started = run
+
+    def log(status: Callable[[str], str], rows: Mapping[str, int], finished: dt.datetime | None) -> None:
+        events = [(run_id, profile, target, m, status(m), rows.get(m), started, finished) for m in months]
+        append_ledger(spark, destination, events)
+
+    log(lambda m: "started", {}, None)
+    try:
+        counts = write(df, destination, target, months)
+    except Exception:
+        log(lambda m: "failed", {}, _now())
+        raise
+    log(lambda m: "done" if counts[m] or target == L.HEADER else "skipped_empty", counts, _now())
+    return [Written(target, m, n) for m, n in counts.items() if n or target == L.HEADER]
 
 
 def _ledger_dir(destination: str) -> str:
@@ -196,24 +240,19 @@ def load_typed(
     (target, month) written: segment tables with rows, and the header for
     every month of the range (0 rows allowed)."""
     spark = reports.sparkSession
-    run_id = run_id if run_id is not None else time.time_ns() // 1000
-    first, last = SR.month_range_bounds(begin, end)
-    months = _months(first, last)
+    run = (run_id if run_id is not None else time.time_ns() // 1000, L.TYPED, _now())
+    months = _months(*SR.month_range_bounds(begin, end))
+    if not months:
+        return _result(spark, [])
     names = list(tables) if tables is not None else [t.output_name(L.TYPED) for t in L.TYPED_TABLES]
     screened = SR.full_reports(SR.scan_month_range(reports, begin, end))
     screened = screened.persist(StorageLevel.MEMORY_AND_DISK)
     written: list[Written] = []
     try:
         for name in names:
-            started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            counts = write_months(_with_month(TB.typed_table(screened, name)), destination, name, months)
-            append_ledger(spark, destination, _ledger_rows(run_id, L.TYPED, name, counts, started, True))
-            written += [Written(name, m, n) for m, n in counts.items() if n > 0]
+            written += _logged(_with_month(TB.typed_table(screened, name)), destination, name, months, run)
         if header:
-            started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            counts = write_months(_with_month(TB.header_typed(screened)), destination, L.HEADER, months)
-            append_ledger(spark, destination, _ledger_rows(run_id, L.TYPED, L.HEADER, counts, started, False))
-            written += [Written(L.HEADER, m, n) for m, n in counts.items()]
+            written += _logged(_with_month(TB.header_typed(screened)), destination, L.HEADER, months, run)
     finally:
         screened.unpersist()
     return _result(spark, written)
@@ -222,22 +261,26 @@ def load_typed(
 def load_raw(
     reports: DataFrame,
     destination: str,
-    year: int,
-    month: int,
+    begin: tuple[int, int],
+    end: tuple[int, int] | None = None,
     tables: Sequence[str] | None = None,
     header: bool = True,
     run_id: int | None = None,
     header_tables: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Parse one month into the raw segment tables (with batch-wide match
-    keys) and the raw header (with counts and key lists of ``header_tables``,
-    by default the selected tables); write the segment tables first and the
-    header last."""
+    """Parse every month from ``begin`` to ``end`` (inclusive) into the raw segment
+    tables and the raw header (with counts and key lists of ``header_tables``, by
+    default the selected tables); write the segment tables first and the header last.
+
+    Match keys start again in every month, so a range is one pass and stores
+    what loads of its single months would."""
     spark = reports.sparkSession
-    run_id = run_id if run_id is not None else time.time_ns() // 1000
-    months = [f"{year:04d}{month:02d}"]
+    run = (run_id if run_id is not None else time.time_ns() // 1000, L.RAW, _now())
+    months = _months(*SR.month_range_bounds(begin, end))
+    if not months:
+        return _result(spark, [])
     names = list(tables) if tables is not None else [t.name for t in L.RAW_TABLES]
-    screened = SR.full_reports(SR.scan_month(reports, year, month), keep_content=True, keep_loaded_at=True)
+    screened = SR.full_reports(SR.scan_month_range(reports, begin, end), keep_content=True, keep_loaded_at=True)
     screened = screened.persist(StorageLevel.MEMORY_AND_DISK)
     written: list[Written] = []
     candidates = None
@@ -250,18 +293,12 @@ def load_raw(
             offsets = MK.hit_offsets(candidates)
             parsed = TB.raw_tables_from_hits(TB.keyed_hits(candidates, offsets), names)
         for name in names:
-            started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            counts = write_months(_with_month(parsed[name]), destination, name, months)
-            append_ledger(spark, destination, _ledger_rows(run_id, L.RAW, name, counts, started, True))
-            written += [Written(name, m, n) for m, n in counts.items() if n > 0]
+            written += _logged(_with_month(parsed[name]), destination, name, months, run)
         if header:
-            started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             head_names = list(header_tables) if header_tables is not None else names
             head_offsets = offsets if (offsets is not None and head_names == names) else None
             head = TB.header_raw(screened, head_names, head_offsets)
-            counts = write_months(_with_month(head), destination, L.HEADER, months)
-            append_ledger(spark, destination, _ledger_rows(run_id, L.RAW, L.HEADER, counts, started, False))
-            written += [Written(L.HEADER, m, n) for m, n in counts.items()]
+            written += _logged(_with_month(head), destination, L.HEADER, months, run)
     finally:
         if candidates is not None:
             candidates.unpersist()
@@ -269,6 +306,63 @@ def load_raw(
     return _result(spark, written)
 
 
+def append_new_reports(
+    reports: DataFrame,
+    ledgers: Sequence[DataFrame],
+    destination: str,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Parse the reports that landed since each typed target's last load of their
+    month, and append their rows to the stored tables.
+
+    The last load is the latest start that ``ledgers`` or the destination's own
+    ledger record as finished; a month without one is new as a whole.  The rows that
+    follow a load form one batch, named for its start.  If a run stops before its
+    tables are logged, the next one starts from the same load and writes that batch
+    again.  Returns one row per target and month with rows appended."""
+    spark = reports.sparkSession
+    start = _now()
+    run = (time.time_ns() // 1000, L.TYPED, start)
+    own = read_written_ledger(spark, destination)
+    events = spark.createDataFrame([], SR.LEDGER_SCHEMA)
+    for ledger in [*ledgers, *([own] if own is not None else [])]:
+        events = events.unionByName(ledger)
+    # One row per target and month.
+    loads = reliable_checkpoint(
+        events.where((F.col("profile") == L.TYPED) & F.col("status").isin(*FINISHED))
+        .groupBy("target_table", MONTH)
+        .agg(F.max("started_at").alias("_since"))
+    )
+    landed = _with_month(reports.where(F.col("loaded_at") <= F.lit(start.replace(tzinfo=dt.timezone.utc))))
+    months = sorted(r[0] for r in landed.select(MONTH).distinct().collect())
+    if not months:
+        return _result(spark, [])
+
+    def write(df: DataFrame, destination: str, target: str, months: Sequence[str]) -> dict[str, int]:
+        return write_batches(df, destination, target, months, fmt, options)
+
+    written: list[Written] = []
+    for target in L.target_names(L.TYPED):
+        since = F.broadcast(loads.where(F.col("target_table") == target).select(MONTH, "_since"))
+        fresh = landed.join(since, MONTH, "left").where(F.col("_since").isNull() | (F.col("loaded_at") > F.col("_since")))
+        screened = SR.full_reports(fresh)
+        table = TB.header_typed(screened) if target == L.HEADER else TB.typed_table(screened, target)
+        batch = F.concat(F.lit("after-"), F.coalesce(F.unix_micros("_since"), F.lit(0)))
+        rows = _with_month(table).join(since, MONTH, "left").withColumn(BATCH, batch).drop("_since")
+        written += _logged(rows, destination, target, months, run, write)
+    return _result(spark, [w for w in written if w.rows_written])
+
+
+def stored_table(spark: SparkSession, destination: str, target: str) -> DataFrame | None:
+    """A stored typed table with its ``file_month``, whichever loads wrote it."""
+    path = table_dir(destination, target)
+    if not _path_exists(spark, path):
+        return None
+    schema = TB.typed_schema(spark, target).add(MONTH, "string").add(BATCH, "string")
+    return spark.read.schema(schema).parquet(path).drop(BATCH)
+
+
 def finished_targets(ledger: DataFrame, profile: str, file_month: str) -> set[str]:
     """Targets the ledger records as finished (``done`` or ``skipped_empty``)
     for a profile and month.  The result is bounded by the target count."""
@@ -276,7 +370,7 @@ def finished_targets(ledger: DataFrame, profile: str, file_month: str) -> set[st
         ledger.where(
             (F.col("profile") == profile)
             & (F.col(MONTH) == file_month)
-            & F.col("status").isin("done", "skipped_empty")
+            & F.col("status").isin(*FINISHED)
         )
         .select("target_table")
         .distinct()
@@ -316,7 +410,7 @@ def resume_load(
     else:
         # A resumed header carries every table's counts and keys, as a full load's does.
         every = [t.name for t in L.RAW_TABLES]
-        loaded = load_raw(reports, destination, year, month, segments, with_header, header_tables=every)
+        loaded = load_raw(reports, destination, (year, month), None, segments, with_header, header_tables=every)
     got = {(r["target_table"], r["file_month"]): r["rows_written"] for r in loaded.collect()}
     return _result(spark, [Written(t, file_month, got.get((t, file_month), 0)) for t in targets])
 

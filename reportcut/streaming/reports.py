@@ -18,8 +18,7 @@ from reportcut.plans import loads as LD
 from reportcut.plans import tables as TB
 from reportcut.sources import reports as SR
 
-MONTH = "file_month"
-BATCH = "load_batch"
+MONTH = LD.MONTH
 
 
 def read_report_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -122,10 +121,10 @@ def run_dedupe_reports(stream: DataFrame, sink: str, checkpoint: str) -> DataFra
 def _write_batch(df: DataFrame, destination: str, target: str, batch_id: int) -> None:
     (
         df.withColumn(MONTH, SR.file_month(F.col("file_date")))
-        .withColumn(BATCH, F.lit(batch_id).cast("long"))
+        .withColumn(LD.BATCH, F.lit(f"stream-{batch_id}"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH, BATCH)
+        .partitionBy(MONTH, LD.BATCH)
         .parquet(LD.table_dir(destination, target))
     )
 
@@ -143,15 +142,6 @@ def load_batch(batch: DataFrame, destination: str, batch_id: int) -> None:
         screened.unpersist()
 
 
-def stored_table(spark: SparkSession, destination: str, target: str) -> DataFrame | None:
-    """A table written by the streaming load, without its batch sub-partition."""
-    path = LD.table_dir(destination, target)
-    if not LD._path_exists(spark, path):
-        return None
-    schema = TB.typed_schema(spark, target).add(MONTH, "string").add(BATCH, "long")
-    return spark.read.schema(schema).parquet(path).drop(BATCH)
-
-
 def run_load_reports(stream: DataFrame, destination: str, checkpoint: str) -> DataFrame:
     """Run the streaming load until the source is drained and return stored
     rows per (target, month), segment tables with no rows omitted."""
@@ -164,7 +154,7 @@ def run_load_reports(stream: DataFrame, destination: str, checkpoint: str) -> Da
     _run_to_end(query)
     counts = None
     for target in [t.output_name(L.TYPED) for t in L.TYPED_TABLES] + [L.HEADER]:
-        table = stored_table(spark, destination, target)
+        table = LD.stored_table(spark, destination, target)
         if table is None:
             continue
         per_month = table.groupBy(F.col(MONTH).cast("string").alias(MONTH)).agg(

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from reportcut import jobs
@@ -19,7 +20,7 @@ from tests.reports_fixture import block, frame, golden_report, report_row
 
 def _stored(spark, dest, target, month):
     df = spark.read.parquet(f"{dest}/{target}")
-    return df.where(F.col("file_month").cast("string") == month).drop("file_month")
+    return df.where(F.col("file_month").cast("string") == month).drop("file_month", "load_batch")
 
 
 def test_monthly_typed_load_equals_queries_and_reruns_replace(spark, sf001, scratch):
@@ -36,7 +37,7 @@ def test_monthly_typed_load_equals_queries_and_reruns_replace(spark, sf001, scra
     assert _stored(spark, scratch, "trade_check", "202402").count() == result[("trade_check", "202402")]
     ledger = LD.read_written_ledger(spark, scratch)
     statuses = {r["status"] for r in ledger.collect()}
-    assert statuses <= {"done", "skipped_empty"} and "done" in statuses
+    assert statuses == {"started", "done", "skipped_empty"}
 
 
 def test_rerun_clears_a_month_that_became_empty(spark, scratch):
@@ -124,10 +125,56 @@ def test_latest_version_store_is_order_independent_and_idempotent(spark, scratch
 def test_resumed_raw_header_carries_every_table(spark, sf001, scratch):
     reports = jobs.reports(spark, sf001)
     # Every raw segment table is already done; only the header is left.
-    LD.load_raw(reports, scratch, 2024, 2, header=False)
+    LD.load_raw(reports, scratch, (2024, 2), header=False)
     out = LD.resume_load(reports, [], scratch, L.RAW, 2024, 2)
     assert [r["target_table"] for r in out.collect()] == ["header"]
     head = _stored(spark, scratch, "header", "202402")
     want = jobs.header_raw(spark, sf001)
     assert head.columns == want.columns
     assert rows_of_spark(head) == rows_of_spark(want)
+
+
+def test_raw_range_equals_its_single_months(spark, sf001, scratch):
+    whole, parts = f"{scratch}/whole", f"{scratch}/parts"
+    tables = ["address", "trade_check"]
+    result = jobs.backfill_raw(spark, sf001, (2023, 12), (2024, 2), whole, tables)
+    assert {r["file_month"] for r in result.where("target_table = 'header'").collect()} == {"202312", "202401", "202402"}
+    for year, month in ((2023, 12), (2024, 1), (2024, 2), (2024, 1)):
+        jobs.monthly_load_raw(spark, sf001, year, month, parts, tables)
+    for target in [*tables, "header"]:
+        want = rows_of_spark(spark.read.parquet(f"{parts}/{target}"))
+        assert want and rows_of_spark(spark.read.parquet(f"{whole}/{target}")) == want
+    assert jobs.backfill_raw(spark, sf001, (2024, 2), (2024, 1), f"{scratch}/none").count() == 0
+
+
+def test_appends_add_only_what_landed_since(spark, scratch, monkeypatch):
+    old = [report_row("R1", golden_report()), report_row("R2", golden_report(), dt.date(2024, 3, 1))]
+    LD.load_typed(frame(spark, old), scratch, (2024, 2))
+    now = dt.datetime.now(dt.timezone.utc)
+    landed = frame(spark, [*old, report_row("R3", golden_report(), loaded_at=now), report_row("R4", None, loaded_at=now)])
+    result = {(r[0], r[1]): r[2] for r in LD.append_new_reports(landed, [], scratch).collect()}
+    assert result["header", "202402"] == result["trade_check", "202402"] == 1
+    # No load had March yet, so all of it is new.
+    assert result["header", "202403"] == 1
+    full = f"{scratch}/full"
+    LD.load_typed(landed, full, (2024, 2), (2024, 3))
+    for target in ("header", "trade_check", "employment"):
+        want = rows_of_spark(LD.stored_table(spark, full, target))
+        assert rows_of_spark(LD.stored_table(spark, scratch, target)) == want
+    assert LD.append_new_reports(landed, [], scratch).count() == 0
+    assert LD.stored_table(spark, scratch, "header").count() == 3
+
+    # Runs that stopped before they were logged write the same batch again.
+    again = f"{scratch}/again"
+    monkeypatch.setattr(LD, "read_written_ledger", lambda *_: None)
+    for _ in range(2):
+        LD.append_new_reports(landed, [], again)
+    assert rows_of_spark(LD.stored_table(spark, again, "header")) == rows_of_spark(LD.stored_table(spark, full, "header"))
+
+
+def test_failed_load_is_logged(spark, scratch):
+    broken = frame(spark, [report_row("R1", golden_report())]).withColumn("file_name", F.raise_error(F.lit("unreadable")))
+    with pytest.raises(Exception, match="unreadable"):
+        LD.load_typed(broken, scratch, (2024, 2), tables=[])
+    events = LD.read_written_ledger(spark, scratch).collect()
+    assert {(r["target_table"], r["status"]) for r in events} == {("header", "started"), ("header", "failed")}

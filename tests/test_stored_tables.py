@@ -7,6 +7,7 @@ from reportcut import layouts as L
 from reportcut.plans import analytics, loads, tables
 from reportcut.sources import reports as SR
 from reportcut.streaming import reports as ST
+from tests.compare import rows_of_spark
 
 
 def secured_loan(creditor: str) -> str:
@@ -36,6 +37,18 @@ def test_streamed_month_with_empty_tables(spark, sf0001, scratch):
     assert header == {SR.full_reports(month).count()}
 
 
+def test_reloaded_month_replaces_what_was_streamed(spark, sf0001, scratch):
+    reports = jobs.reports(spark, sf0001)
+    reports.write.parquet(f"{scratch}/landed")
+    stream = spark.readStream.schema(SR.REPORT_SCHEMA).parquet(f"{scratch}/landed")
+    ST.run_load_reports(stream, f"{scratch}/out", f"{scratch}/progress")
+    loads.load_typed(reports, f"{scratch}/out", (2024, 2))
+    screened = SR.full_reports(reports)
+    for target in ("inquries", "trade_check"):
+        stored = loads.stored_table(spark, f"{scratch}/out", target).drop("file_month")
+        assert rows_of_spark(stored) == rows_of_spark(tables.typed_table(screened, target))
+
+
 def test_ledger_gaps(spark):
     rows = [("typed", "header", "202101", "done"), ("typed", "address", "202101", "failed"), ("typed", "name", "202101", "started")]
     ledger = spark.createDataFrame(rows, "profile string, target_table string, file_month string, status string")

@@ -86,7 +86,7 @@ def test_stream_load_equals_backfill(spark, sf0001, scratch):
     screened = SR.full_reports(jobs.reports(spark, sf0001))
     for name in ["trade_check", "bureau_score"]:
         want = rows_of_spark(TB.typed_table(screened, name))
-        got = rows_of_spark(ST.stored_table(spark, dest, name).drop("file_month"))
+        got = rows_of_spark(LD.stored_table(spark, dest, name).drop("file_month"))
         assert got == want
     header_rows = screened.groupBy(SR.file_month(F.col("file_date")).alias("m")).count().collect()
     for r in header_rows:
