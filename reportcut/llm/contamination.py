@@ -198,6 +198,7 @@ def find_contamination(
                 "hit_ranges": F.concat("hit_ranges", "_ranges"),
                 "hit_items": F.concat("hit_items", "_items"),
             })
+            found = without(found, ["_ranges", "_items"])
         if last:
             break
         found = found.withColumnsRenamed({"hit_ranges": "_ranges", "hit_items": "_items"})

@@ -60,6 +60,12 @@ def test_blocks_of_items_give_the_same(spark, corpus):
     assert report(spark, docs, items, block_bytes=300) == brute_force(docs, items)
 
 
+def test_many_blocks_of_items_give_the_same(spark, corpus):
+    docs, items = corpus
+    n_bytes = sum(len((text or "").encode()) for _, text in items)
+    assert report(spark, docs, items, block_bytes=n_bytes // 5) == brute_force(docs, items)
+
+
 def test_no_items_and_no_documents(spark):
     assert report(spark, [(1, "some words")], []) == {1: (2, 0, [])}
     assert report(spark, [], [(1, "some words")]) == {}
