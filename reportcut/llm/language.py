@@ -28,6 +28,9 @@ ORDER = 4
 #: The model is fitted on about so many texts of a language, of at most so many characters.
 SAMPLE_TEXTS = 1500
 SAMPLE_CHARS = 50_000
+#: Share of a language's own texts that set how far a text may be from the usual. The
+#: rest, such as texts with a wrong label, have no say.
+USUAL_SHARE = 0.99
 
 _BITS = np.uint64(12)
 _CLASSES = 1 << 12
@@ -88,7 +91,7 @@ class Level(NamedTuple):
 
 class Model(NamedTuple):
     """Levels from single letters up. ``usual`` is the cross-entropy of a language's
-    own texts, ``slack`` what one letter adds to it at most; n letters add less."""
+    own texts, ``slack`` what one letter adds to it in nearly all; n letters add less."""
 
     languages: list[str]
     levels: list[Level]
@@ -221,7 +224,8 @@ def fit(labelled: DataFrame, order: int = ORDER, texts: int = SAMPLE_TEXTS, char
         if len(own) >= 20:
             entropy, size = own["entropy"].to_numpy(), own["size"].to_numpy()
             usual[column] = np.average(entropy, weights=size)
-            slack[column] = max(2 * np.max((entropy - usual[column]) * np.sqrt(size)), 1.0)
+            excess = (entropy - usual[column]) * np.sqrt(size)
+            slack[column] = max(np.quantile(excess, USUAL_SHARE, method="lower"), 1.0)
     return Model(languages, levels, usual, slack)
 
 
@@ -230,9 +234,9 @@ def identify(docs: DataFrame, model: Model, text: str = "text", keep_text: bool
 
     The score is the language's share against the others for a passage as long as
     the text, or of 20 letters if it is longer. A text is rejected if it has no
-    letter, null and empty ones included, or if its cross-entropy is beyond twice the
-    largest excess of the language's own texts, in proportion to their lengths' roots,
-    and one nat. Texts without a letter get ``und`` and score 0, and with a model
+    letter, null and empty ones included, or if its cross-entropy is more than one nat
+    beyond the excess that nearly all of the language's own texts stay within, in
+    proportion to their lengths' roots. Texts without a letter get ``und`` and score 0, and with a model
     of no languages all do.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
