@@ -4,8 +4,10 @@ Strict patterns find what is certain. Wide patterns then propose more spans, eac
 every kind that it might be, and boosted trees score them by the form of the number or
 address and by the words next to it. The trees learn from the certain spans, without
 the signs that the strict patterns insist on, and so also know a phone number that
-lacks its ``+``. A kind's threshold is the lowest at which texts left out of the
-fit show almost no wrong span.
+lacks its ``+``. Their wrong examples are proposals that fail a check of their kind.
+Those that only lack the strict sign may be right, so nothing is learnt from them. A
+kind's threshold is the lowest at which texts left out of the fit show almost no
+wrong span.
 
 All of it is column expressions within a document's row: nothing is shuffled but the
 sample for the fit, and no text leaves the JVM.
@@ -52,6 +54,21 @@ _HINTS = {
     "card": "(?i)card|visa|credit|pay",
     "phone": "(?i)phone|tel|call|fax|mobile",
 }
+#: Other ways to write the signs of an address.
+_SPELT = {
+    "email": ((r" ?(?:@|[\[(]at[\])]) ?", "@"), (r" ?[\[(]dot[\])] ?| \. ", ".")),
+    "ip": ((r" \. ", "."),),
+}
+#: Dates, spans of years and decimal fractions.
+_NO_PHONE = (
+    r"^(?:(?:1[0-9]|20)[0-9]{2}([-. ])[01]?[0-9]\1[0-3]?[0-9](?:[^0-9].*)?|[0-3]?[0-9]([-. ])[0-3]?[0-9]\2(?:1[0-9]|20)[0-9]{2}"
+    r"|(?:1[0-9]|20)[0-9]{2} ?- ?(?:1[0-9]|20)[0-9]{2}|[0-9]+\.[0-9]+)$"
+)
+#: What stands before numbers that count, price or name a thing.
+_OTHER_USE = (
+    r"(?i)(?:[#_$€£]|\b(?:order|invoice|lot|item|part|serial|version|build|batch|ticket|case|article|isbn|issn|id|sku|ref|reference"
+    r"|bestellung|rechnung|artikel|commande|facture|pedido|factura)[ .:]*(?:no|nr|number|id)?[ .:#]*)$"
+)
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -136,9 +153,25 @@ def certain_spans(text: Column) -> Column:
     return F.concat(*map(of, KINDS))
 
 
+def _plain(kind: str, match: Column) -> Column:
+    """The match with usual signs, and without a number's leading ``+``."""
+    for pattern, sign in _SPELT.get(kind, ()):
+        match = F.regexp_replace(match, pattern, sign)
+    return F.regexp_replace(match, r"^\+", "")
+
+
+def _fails(kind: str, x: Column) -> Column:
+    """Whether a proposed span can't be of its kind, by its parts, digits or context."""
+    plain = _plain(kind, x["match"])
+    if kind == "email":
+        return ~plain.rlike(r"^[^ ]+\.[A-Za-z]{2,}$")
+    other = {"ip": ~plain.rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), "phone": plain.rlike(_NO_PHONE)}
+    return ~_VALID[kind](plain) | other.get(kind, F.lit(False)) | x["before"].rlike(_OTHER_USE)
+
+
 def _features(kind: str, x: Column) -> Column:
-    """Form and context of a proposed span, but not a number's leading ``+``."""
-    body = F.regexp_replace(x["match"], r"^\+", "")
+    """Form and context of a proposed span, the same with and without the strict signs."""
+    body = _plain(kind, x["match"])
     groups = F.filter(F.split(body, "[^0-9]+"), lambda g: g != "")
     count = lambda sign: F.length(body) - F.length(F.replace(body, F.lit(sign), F.lit("")))
     sizes = F.transform(groups, lambda g: F.length(g))
@@ -162,12 +195,13 @@ def _features(kind: str, x: Column) -> Column:
 
 
 def proposed_spans(text: Column) -> Column:
-    """Spans of the wide patterns with features, once for each kind they may be."""
-    none = F.array().cast("array<struct<span:struct<kind:int,start:int,end:int>,features:array<double>>>")
+    """Spans of the wide patterns with features, once for each kind they may be, and
+    whether they fail that kind's checks."""
+    none = F.array().cast("array<struct<span:struct<kind:int,start:int,end:int>,fails:boolean,features:array<double>>>")
 
     def of(kind: str, pattern: str, possible: Column) -> Column:
-        both = lambda x: F.struct(_span(kind, x).alias("span"), _features(kind, x).alias("features"))
-        return F.when(possible, F.transform(_matches(text, pattern), both)).otherwise(none)
+        parts = lambda x: F.struct(_span(kind, x).alias("span"), _fails(kind, x).alias("fails"), _features(kind, x).alias("features"))
+        return F.when(possible, F.transform(_matches(text, pattern), parts)).otherwise(none)
 
     address = of("email", _WIDE_ADDRESS, text.contains("@") | text.rlike(r"[\[(]at[\])]"))
     return F.concat(address, *[of(kind, _WIDE_NUMBER, text.rlike("[0-9]")) for kind in KINDS[1:]])
@@ -201,10 +235,14 @@ def _score(trees: list[tuple], features: Column) -> Column:
 def fit(docs: DataFrame, texts: int = SAMPLE_TEXTS, precision: float = PRECISION) -> Trees:
     """Learn to tell spans by form and context from about ``texts`` of the documents.
 
-    Proposals that are certain spans of their kind are right, others wrong. Half of the
-    sample sets the thresholds. With too few examples of either sort, and for a kind
+    Proposals that are certain spans of their kind are right. Wrong are others that fail
+    a check or are certain spans of another kind. The rest lack no more than a strict
+    sign and count neither in the fit nor for the thresholds, which half of the sample
+    sets. With too few examples of either sort, and for a kind
     without any right one, no span is added to the certain ones.
     """
+    overlaps = lambda s: _overlap(s, F.col("x.span"))
+    own = F.exists("certain", lambda s: (s["kind"] == F.col("x.span.kind")) & overlaps(s))
     able = docs.select(F.coalesce("text", F.lit("")).alias("text")).where(F.col("text").rlike("[0-9@]"))
     share = texts / max(able.count(), 1)
     sample = able.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < share * (1 << 40))
@@ -216,8 +254,8 @@ def fit(docs: DataFrame, texts: int = SAMPLE_TEXTS, precision: float = PRECISION
         "half",
         F.col("x.span.kind").alias("kind"),
         F.col("x.features").alias("features"),
-        F.exists("certain", lambda s: (s["kind"] == F.col("x.span.kind")) & (s["start"] < F.col("x.span.end")) & (s["end"] > F.col("x.span.start"))).cast("double").alias("label"),
-    )
+        F.when(own, 1.0).when(F.col("x.fails") | F.exists("certain", overlaps), 0.0).alias("label"),
+    ).where("label is not null")
     examples = reliable_checkpoint(examples)
     known = examples.where("half = 0")
     sizes = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
@@ -257,7 +295,7 @@ def personal_spans(docs: DataFrame, model: Trees) -> DataFrame:
     least = F.create_map(*[F.lit(x) for kind, t in model.thresholds.items() for x in (KINDS.index(kind), t)])
     added = F.filter(
         proposed_spans(text),
-        lambda x: ~F.exists("certain_spans", lambda s: _overlap(s, x["span"])) & F.coalesce(_score(model.trees, x["features"]) >= F.try_element_at(least, x["span"]["kind"]), F.lit(False)),
+        lambda x: ~x["fails"] & ~F.exists("certain_spans", lambda s: _overlap(s, x["span"])) & F.coalesce(_score(model.trees, x["features"]) >= F.try_element_at(least, x["span"]["kind"]), F.lit(False)),
     )
     return docs.withColumn("personal_spans", F.array_sort(F.concat("certain_spans", F.transform(added, lambda x: x["span"]))))
 

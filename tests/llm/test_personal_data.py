@@ -75,6 +75,18 @@ def test_trees_add_numbers_of_the_same_form(spark, corpus):
     assert found == {1: [(3, 9, 23)], 2: []}
 
 
+def test_spans_without_the_strict_sign_are_no_wrong_examples(spark):
+    rows = []
+    for i in range(400):
+        number, at, dot = f"1 ({200 + i}) 555-{1000 + 7 * i}", *((" [at] ", " [dot] ") if i % 5 == 0 else ("@", "."))
+        rows.append((4 * i, f"call me: {'+' if i % 5 else ''}{number} today", "call me: [PHONE] today"))
+        rows.append((4 * i + 1, f"write to joe{i}{at}example{dot}com today", "write to [EMAIL] today"))
+        for k, other in enumerate([f"order {10**9 + 7919 * i * i} of lot {i}", f"at noon @ {i}.50, on 2021-03-{10 + i % 20}, see you @ home. Then go"]):
+            rows.append((4 * i + 2 + k, other, other))
+    docs = spark.createDataFrame(rows, "doc_id int, text string, wanted string").repartition(3)
+    assert [(r.text, r.wanted) for r in P.redacted(docs).where("text != wanted").collect()] == []
+
+
 def test_redaction(spark, corpus):
     out = P.redacted(corpus)
     assert out.columns == corpus.columns
