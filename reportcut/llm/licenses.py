@@ -1,7 +1,7 @@
 """Licence notices in texts, found by patience alignment with known notices.
 
-A notice's rare words show where a text may hold it. There the notice's words are
-aligned with the text's: words that are unique on both sides anchor the alignment, the
+Notices are short statements, the usual file headers and the licences' own texts. Where
+a text has enough of a notice's words close together, the notice's words are aligned with the text's: words that are unique on both sides anchor the alignment, the
 longest run of anchors in the same order stays, and the gaps between them are aligned
 likewise. The share of aligned words tells whether the notice is there, reworded or
 broken over lines as it may be.
@@ -11,13 +11,18 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from math import ceil
+from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reportcut.llm.frames import with_text_columns
-from reportcut.llm.words import ALPHANUMERIC, chunks, words
+from reportcut.llm.words import ALPHANUMERIC, chunks, ngram_hashes, words
 
 #: Share of a notice's words that a text must hold in order.
 COVERAGE = 0.8
@@ -36,6 +41,35 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
 }
 
+_GNU = "you can redistribute it and/or modify it under the terms of the GNU"
+_FSF = "as published by the Free Software Foundation"
+_LATER = "of the License, or (at your option) any later version"
+_CC = "This work is licensed under a Creative Commons"
+#: What the files of a work say at their top, where the short notice isn't part of it.
+HEADERS = {
+    "GPL-2.0": (
+        f"This program is free software; {_GNU} General Public License {_FSF}; either version 2 {_LATER}",
+        f"This program is free software; {_GNU} General Public License version 2 {_FSF}",
+    ),
+    "GPL-3.0": (f"This program is free software: {_GNU} General Public License {_FSF}, either version 3 {_LATER}",),
+    "LGPL-2.1": (f"This library is free software; {_GNU} Lesser General Public License {_FSF}; either version 2.1 {_LATER}",),
+    "LGPL-3.0": (f"This library is free software: {_GNU} Lesser General Public License {_FSF}, either version 3 {_LATER}",),
+    "AGPL-3.0": (f"This program is free software: {_GNU} Affero General Public License {_FSF}, either version 3 {_LATER}",),
+    "EPL-2.0": ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",),
+    "BSD-3-Clause": ("Use of this source code is governed by a BSD-style license that can be found in the LICENSE file",),
+    "CC-BY-4.0": (f"{_CC} Attribution 4.0 International License",),
+    "CC-BY-SA-4.0": (f"{_CC} Attribution-ShareAlike 4.0 International License",),
+    "CC-BY-NC-4.0": (f"{_CC} Attribution-NonCommercial 4.0 International License",),
+}
+
+
+@lru_cache(maxsize=1)
+def known_notices() -> dict[str, tuple[str, ...]]:
+    """Short notices, file headers and own texts of all known licences."""
+    texts = {p.stem: p.read_text("utf-8") for p in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
+    names = dict.fromkeys([*NOTICES, *HEADERS, *texts])
+    return {n: (*([NOTICES[n]] if n in NOTICES else []), *HEADERS.get(n, ()), *([texts[n]] if n in texts else [])) for n in names}
+
 
 def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest subsequence of pairs, sorted by the first place, that rises in the second."""
@@ -75,54 +109,110 @@ def align(a: list, b: list) -> list[tuple[int, int]]:
 
 
 def _coverage(notice: list[int], text: list[int]) -> float:
-    """Aligned words as a share of the notice, or of their stretch of text if longer."""
-    found = align(notice, text)
-    return len(found) / max(len(notice), found[-1][1] - found[0][1] + 1) if found else 0.0
+    """Aligned words as a share of the notice, or of their stretch of text if longer,
+    for the stretch where it is largest."""
+    places = np.array([j for _, j in align(notice, text)], dtype=np.int64)
+    best = 0.0
+    for first in range(len(places)):
+        if (len(places) - first) / len(notice) <= best:
+            break
+        shares = np.arange(1, len(places) - first + 1) / np.maximum(places[first:] - places[first] + 1, len(notice))
+        best = max(best, float(shares.max()))
+    return best
+
+
+class Notice(NamedTuple):
+    """A notice's words, and how many of its n-grams any text that holds it has within
+    ``reach`` words."""
+
+    name: str
+    words: list[int]
+    hits: int
+    reach: int
+
+
+class Index(NamedTuple):
+    """Notices found by n-grams of one length: all their n-grams, sorted, and for each
+    of these which notices have it."""
+
+    size: int
+    notices: list[Notice]
+    grams: np.ndarray
+    owners: np.ndarray
+
+
+def index_notices(notices: dict[str, Sequence[str]], least: float) -> list[Index]:
+    """Long notices are found by word pairs, short ones by single words.
+
+    With a share c of n words aligned, the alignment breaks at most 2(1 - c)n times, so
+    that (3c - 2)n - 1 pairs or more stay whole.
+    """
+    by_size: dict[int, list[tuple[Notice, np.ndarray]]] = {}
+    for name, texts in notices.items():
+        for text in texts:
+            hashes = np.concatenate([np.zeros(0, np.uint64), *[words(c, ALPHANUMERIC).hashes for c in chunks(pa.array([text]))]])
+            if n := len(hashes):
+                pairs = ceil((3 * least - 2) * n - 1 - 1e-9)
+                size, hits = (2, pairs) if pairs >= 8 else (1, max(ceil(least * n - 1e-9), 1))
+                notice = Notice(name, hashes.tolist(), hits, int(n / max(least, 0.1) + 1e-9))
+                by_size.setdefault(size, []).append((notice, np.unique(ngram_hashes(hashes, size))))
+    out = []
+    for size, found in by_size.items():
+        grams = np.unique(np.concatenate([own for _, own in found]))
+        owners = np.stack([np.isin(grams, own) for _, own in found], axis=1)
+        out.append(Index(size, [notice for notice, _ in found], grams, owners))
+    return out
+
+
+def _candidates(hashes: np.ndarray, rows: np.ndarray, index: Index) -> Iterator[tuple[Notice, np.ndarray, np.ndarray]]:
+    """For each notice, the places from which a text has enough of its n-grams within
+    reach, and their rows."""
+    grams = ngram_hashes(hashes, index.size)
+    at = np.minimum(np.searchsorted(index.grams, grams), len(index.grams) - 1)
+    places = np.flatnonzero(index.grams[at] == grams)
+    owners, row = index.owners[at[places]], np.searchsorted(rows, places, side="right") - 1
+    for column, notice in enumerate(index.notices):
+        own = np.flatnonzero(owners[:, column])
+        first, last = own[: max(len(own) - notice.hits + 1, 0)], own[notice.hits - 1 :]
+        near = first[(places[last] - places[first] < notice.reach) & (row[last] == row[first])]
+        yield notice, places[near], row[near]
 
 
-def find_notices(texts: pa.Array, notices: dict[str, np.ndarray], least: float) -> list[dict[str, float]]:
+def find_notices(texts: pa.Array, indexes: list[Index], least: float) -> list[dict[str, float]]:
     """The notices in each text with their coverage."""
     out: list[dict[str, float]] = [{} for _ in range(len(texts))]
     for chunk in chunks(texts):
         hashes, rows = words(chunk, ALPHANUMERIC)
-        known, n_known = np.unique(hashes[np.isin(hashes, np.concatenate(list(notices.values())))], return_counts=True)
-        frequency = dict(zip(known.tolist(), n_known.tolist()))
-        for name, notice in notices.items():
-            # A text that has enough of the notice has one of these words at least.
-            rarest = sorted(set(notice.tolist()), key=lambda w: frequency.get(w, 0))
-            missing, leads = int(len(notice) * (1 - least) + 1e-9), []
-            count = Counter(notice.tolist())
-            while rarest and missing >= 0:
-                leads.append(rarest.pop(0))
-                missing -= count[leads[-1]]
-            for place in np.flatnonzero(np.isin(hashes, np.array(leads, np.uint64))).tolist():
-                row = int(np.searchsorted(rows, place, side="right")) - 1
-                reach = len(notice) + len(notice) // 4
-                own = hashes[max(place - reach, rows[row]) : min(place + reach + 1, rows[row + 1])].tolist()
-                coverage = _coverage(notice.tolist(), own)
+        for notice, places, in_rows in (x for index in indexes for x in _candidates(hashes, rows, index)):
+            step, done = max(len(notice.words) // 8, 1), 0
+            for place, row in zip(places.tolist(), in_rows.tolist()):
                 found = out[chunk.first + row]
-                if coverage >= least and coverage > found.get(name, 0):
-                    found[name] = coverage
+                if place < done or found.get(notice.name) == 1:
+                    continue
+                own = hashes[max(place - step, rows[row]) : min(place + step + notice.reach, rows[row + 1])].tolist()
+                done, coverage = min(place + step, rows[row + 1]), _coverage(notice.words, own)
+                if coverage >= least:
+                    found[notice.name] = max(coverage, found.get(notice.name, 0))
     return out
 
 
 def scan_licenses(
-    docs: DataFrame, notices: dict[str, str] | None = None, least: float = COVERAGE, text: str = "text", keep_text: bool = True
+    docs: DataFrame, notices: dict[str, str | Sequence[str]] | None = None, least: float = COVERAGE, text: str = "text", keep_text: bool = True
 ) -> DataFrame:
     """Append ``licenses``: the notices that each whole text holds, with the share of
     their words that align (``name``, ``coverage``), best first and then by name.
 
     Null and empty texts hold none. Of notices that say nearly the same, all that reach
-    ``least`` are listed. A column named ``licenses`` is replaced.
+    ``least`` are listed. A licence may have several notices, of which the best counts. A
+    column named ``licenses`` is replaced.
     """
-    notices = NOTICES if notices is None else notices
-    names = list(notices)
-    hashed = {name: words(chunk, ALPHANUMERIC).hashes for name in names for chunk in chunks(pa.array([notices[name]]))}
-    hashed = {name: notice for name, notice in hashed.items() if len(notice)}
+    notices = known_notices() if notices is None else notices
+    indexes = index_notices({name: [x] if isinstance(x, str) else x for name, x in notices.items()}, least)
+    shared = docs.sparkSession.sparkContext.broadcast(indexes)
     kind = pa.list_(pa.struct([("name", pa.string()), ("coverage", pa.float64())]))
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        found = find_notices(texts, hashed, least) if hashed else [{}] * len(texts)
+        found = find_notices(texts, shared.value, least)
         best = [sorted(x.items(), key=lambda item: (-item[1], item[0])) for x in found]
         return [pa.array([[{"name": n, "coverage": c} for n, c in x] for x in best], kind)]
 

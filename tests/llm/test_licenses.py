@@ -35,3 +35,28 @@ def test_notices_in_documents(spark):
     found = {r.doc_id: [x.name for x in r.licenses if x.coverage == 1] for r in licenses.scan_licenses(docs).collect()}
     assert found == {i: names for i, _, names in rows}
     assert licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and this permission
+notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
+WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+GPL = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+
+
+def test_own_texts_and_file_headers(spark):
+    rows = [(1, "MIT", "code " * 300 + MIT + " code" * 300), (2, "MIT", (MIT + "\n\n") * 3), (3, "GPL-3.0", GPL + "\nimport os")]
+    rows += [(4, "MIT", MIT.replace("AUTHORS OR COPYRIGHT HOLDERS", "people of Example Works"))]
+    folder = licenses.Path(licenses.__file__).parent / "license_texts"
+    rows += [(10 + i, p.stem, "Copyright 2020\n" + p.read_text("utf-8")) for i, p in enumerate(sorted(folder.glob("*.txt")))]
+    docs = spark.createDataFrame([(i, text) for i, _, text in rows], "doc_id long, text string")
+    found = {r.doc_id: {x.name: x.coverage for x in r.licenses} for r in licenses.scan_licenses(docs).collect()}
+    assert {i: found[i].get(name, 0) > 0.95 for i, name, _ in rows} == {i: True for i, _, _ in rows}
