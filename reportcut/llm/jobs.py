@@ -17,6 +17,7 @@ from reportcut.llm import (
     nearest,
     personal_data,
     piece_counts,
+    quality,
 )
 
 
@@ -77,3 +78,8 @@ def document_token_counts(spark: SparkSession, data_dir: str, model: str | None
     """Tokens of every document, and which exceed a context of 4,096 tokens."""
     path = model or tokenizer_file("piece_bpe_32k.model")
     return piece_counts.token_budget(read_table(spark, data_dir, "documents"), piece_counts.read_model(path))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate the quality of every document by its nearest labelled ones."""
+    return quality.rated_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
