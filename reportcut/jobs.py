@@ -21,6 +21,7 @@ from reportcut.plans import loads as LD
 from reportcut.plans import tables as TB
 from reportcut.session import checkpoint_dir
 from reportcut.sources import reports as SR
+from reportcut.streaming import alerts as AL
 from reportcut.streaming import reports as ST
 
 # The month month-level jobs run on when none is given, and the default
@@ -611,8 +612,8 @@ def consumer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def report_stream_path(data_dir: str) -> str:
-    return f"{data_dir.rstrip('/')}/credit_reports*.parquet"
+def report_stream_path(data_dir: str, name: str = "credit_reports") -> str:
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
 
 
 def stream_monthly_report_counts(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
@@ -634,3 +635,10 @@ def stream_load_reports(spark: SparkSession, data_dir: str, workdir: str | None
     work = workdir or default_destination(spark, "stream-load")
     stream = ST.read_report_stream(spark, report_stream_path(data_dir))
     return ST.run_load_reports(stream, f"{work}/tables", f"{work}/_checkpoint")
+
+
+def stream_arrears_alerts(spark: SparkSession, data_dir: str, workdir: str | None = None) -> DataFrame:
+    """Alerts on accounts whose 90-day counter has risen, as monitored reports land."""
+    work = workdir or default_destination(spark, "stream-alerts")
+    stream = ST.read_report_stream(spark, report_stream_path(data_dir, "monitored_reports"))
+    return AL.run_arrears_alerts(stream, f"{work}/alerts", f"{work}/_checkpoint")

@@ -39,3 +39,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     partition setting, and at least the cluster's default parallelism."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def state_on_disk(spark: SparkSession) -> None:
+    """Let streams keep their state in RocksDB, on the executors' disks, unless the session
+    names another provider. State that never expires would fill the executors' heaps."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    if spark.conf.get(name, heap) == heap and not spark.sparkContext.getConf().get(name, None):
+        spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
