@@ -8,6 +8,7 @@ tables as ``<table>.parquet`` (``credit_reports``, ``partners``,
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from reportcut.plans import batch as B
 from reportcut.plans import consumers as CN
 from reportcut.plans import histories as H
 from reportcut.plans import loads as LD
+from reportcut.plans import risk as RK
 from reportcut.plans import tables as TB
 from reportcut.session import checkpoint_dir
 from reportcut.sources import reports as SR
@@ -483,6 +485,11 @@ def inquiry_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.inquiry_velocity(reports(spark, data_dir).unionByName(monitored_reports(spark, data_dir)))
 
 
+def account_arrears_risk(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """The risk of each account to fall further behind by the consumer's next report."""
+    return RK.account_arrears_risk(monitored_reports(spark, data_dir), cutoff)
+
+
 def credit_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per report with what a credit decision is modelled on."""
     return H.credit_attributes(reports(spark, data_dir))
