@@ -510,7 +510,7 @@ def monthly_load_typed(
     data_dir: str,
     year: int = DEFAULT_YEAR,
     month: int = DEFAULT_MONTH,
-    destination: str | None = None,
+    destination: str | LD.Destination | None = None,
     tables: list[str] | None = None,
     header: bool = True,
 ) -> DataFrame:
@@ -524,7 +524,7 @@ def monthly_load_raw(
     data_dir: str,
     year: int = DEFAULT_YEAR,
     month: int = DEFAULT_MONTH,
-    destination: str | None = None,
+    destination: str | LD.Destination | None = None,
     tables: list[str] | None = None,
     header: bool = True,
 ) -> DataFrame:
@@ -538,7 +538,7 @@ def backfill_typed(
     data_dir: str,
     begin: tuple[int, int] = (2021, 1),
     end: tuple[int, int] = (2024, 9),
-    destination: str | None = None,
+    destination: str | LD.Destination | None = None,
 ) -> DataFrame:
     """Load the typed tables for every month of an inclusive range in one pass."""
     dest = destination or default_destination(spark, "backfill-typed")
@@ -550,7 +550,7 @@ def backfill_raw(
     data_dir: str,
     begin: tuple[int, int] = (2021, 1),
     end: tuple[int, int] = (2024, 9),
-    destination: str | None = None,
+    destination: str | LD.Destination | None = None,
     tables: list[str] | None = None,
     header: bool = True,
 ) -> DataFrame:
@@ -562,13 +562,11 @@ def backfill_raw(
 def append_new_reports(
     spark: SparkSession,
     data_dir: str,
-    destination: str | None = None,
-    fmt: str = "parquet",
-    options: dict[str, str] | None = None,
+    destination: str | LD.Destination | None = None,
 ) -> DataFrame:
     """Append the reports that landed since each typed table's last load of their month."""
     dest = destination or default_destination(spark, "append")
-    return LD.append_new_reports(reports(spark, data_dir), [load_ledger(spark, data_dir)], dest, fmt, options)
+    return LD.append_new_reports(reports(spark, data_dir), [load_ledger(spark, data_dir)], dest)
 
 
 # The month and profile the resume job picks up by default: a load that
@@ -582,7 +580,7 @@ def resume_load(
     profile: str = RESUME_DEFAULT[0],
     year: int = RESUME_DEFAULT[1],
     month: int = RESUME_DEFAULT[2],
-    destination: str | None = None,
+    destination: str | LD.Destination | None = None,
 ) -> DataFrame:
     """Load only the targets of a month that the load ledger does not record as finished."""
     dest = destination or default_destination(spark, "resume")

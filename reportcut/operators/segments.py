@@ -5,8 +5,8 @@ is parsed entirely within its own row, so none of them shuffles.
 
 Finding hits
     Every marker is found with one ``regexp_extract_all`` pass per code.  The
-    pattern consumes only the marker and captures the segment window in a
-    lookahead, so hits of one marker never overlap (``' CA CA '`` is one hit)
+    pattern consumes only the marker and captures the rest of the segment window
+    in a lookahead, so hits of one marker never overlap (``' CA CA '`` is one hit)
     while a window may run into the next segment, exactly like a plain
     left-to-right substring search.  The per-code arrays are tagged with
     their code and 1-based ordinal and flattened with ``inline`` in a single
@@ -37,9 +37,11 @@ TARGET = "target_table"
 
 
 def marker_pattern(code: L.Code) -> str:
-    """Regex whose group 1 is the segment window of each non-overlapping hit."""
+    """Regex whose group 1 is what follows the marker in the segment window of each
+    non-overlapping hit. It starts with the whole marker as plain text, for which the
+    regex engine searches several times faster than for a lookahead."""
     lead = " " if code.space_led else ""
-    return f"(?s){lead}(?=({code.code} .{{0,{code.window - 3}}})){code.code} "
+    return f"(?s){lead}{code.code} (?=(.{{0,{code.window - 3}}}))"
 
 
 def _tag(array_col: str, code: L.Code, table_name: str, earlier: list[str]) -> Column:
@@ -52,7 +54,7 @@ def _tag(array_col: str, code: L.Code, table_name: str, earlier: list[str]) -> C
         f"'{TARGET}', '{table_name}', 'segment_code', '{code.code}', "
         f"'segment_description', '{code.description}', "
         f"'order_in_segment', CAST(i + 1 AS BIGINT), '{HIT_INDEX}', CAST(i + {offset} AS BIGINT), "
-        f"'{SEGMENT_TEXT}', s))"
+        f"'{SEGMENT_TEXT}', concat('{code.code} ', s)))"
     )
 
 
@@ -199,20 +201,24 @@ def output_fields(table: L.SegmentTable, profile: str) -> tuple[Column, ...]:
 ENVELOPE_TAIL = ("segment_code", "segment_description", "order_in_segment")
 
 
-def parse_table(hits: DataFrame, table: L.SegmentTable, profile: str, with_match_flag: bool = False) -> DataFrame:
-    """Kept rows of one table from its hits, as the profile stores them.
+def cut_fields(hits: DataFrame, table: L.SegmentTable, profile: str, also: Sequence[str] = ()) -> DataFrame:
+    """The columns that one table stores of its hits, and the columns ``also``.
 
     ``hits`` needs ``bus_ptnr``, ``file_date``, ``segment_code``,
-    ``segment_description``, ``order_in_segment`` and ``segment_text`` (and
-    ``match_flag`` when ``with_match_flag``)."""
-    head = (["match_flag"] if with_match_flag else []) + ["bus_ptnr", "file_date"]
-    return hits.where(keep_condition(table, profile)).select(
-        *[F.col(h) for h in head],
-        *output_fields(table, profile),
-        *[F.col(c) for c in ENVELOPE_TAIL],
+    ``segment_description``, ``order_in_segment`` and ``segment_text``."""
+    names = ["bus_ptnr", "file_date"]
+    return hits.select(
+        *[F.col(c) for c in names], *output_fields(table, profile), *[F.col(c) for c in [*ENVELOPE_TAIL, *also]]
     )
 
 
+def parse_table(hits: DataFrame, table: L.SegmentTable, profile: str, with_match_flag: bool = False) -> DataFrame:
+    """Kept rows of one table from its hits, as the profile stores them. ``hits`` are as in
+    :func:`cut_fields`, with ``match_flag`` first when ``with_match_flag``."""
+    rows = cut_fields(hits.where(keep_condition(table, profile)), table, profile, ["match_flag"] if with_match_flag else [])
+    return rows.select("match_flag", *[F.col(c) for c in rows.columns[:-1]]) if with_match_flag else rows
+
+
 def header_fields(body: Column, profile: str) -> list[Column]:
     """The 27 header fields cut from the report body; typed dates converted."""
     cols = []

@@ -34,11 +34,11 @@ def typed_hits_with_keep_flag(screened: DataFrame, tables: Sequence[L.SegmentTab
 
 def rejected_segments(screened: DataFrame) -> DataFrame:
     """Typed candidates that their table's keep rule rejects (quarantine)."""
-    return (
-        typed_hits_with_keep_flag(screened)
-        .where(~F.col("kept"))
-        .select(S.TARGET, "bus_ptnr", "file_date", "segment_code", "order_in_segment", S.SEGMENT_TEXT)
-    )
+    return rejected_columns(typed_hits_with_keep_flag(screened).where(~F.col("kept")))
+
+
+def rejected_columns(hits: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    return hits.select(S.TARGET, "bus_ptnr", "file_date", "segment_code", "order_in_segment", S.SEGMENT_TEXT, *also)
 
 
 def _header_left_join(header: DataFrame, segment: DataFrame, segment_cols: Sequence[str]) -> DataFrame:

@@ -14,11 +14,14 @@ month are observed during the write itself.
 
 Every table's load is logged as started, then as done, skipped or failed.  The last
 event follows the write's commit: a crash between the two only repeats an
-overwrite on the next run.
-
-The source month is persisted once (memory, spilling to disk) and every
-table's job reads it; each table only searches for its own codes, so the
-per-table jobs do disjoint work on the shared input.
+overwrite on the next run. An event's start says up to which load time its month's
+reports are stored, so that appends and streams take only what landed later; their own
+events have the greatest load time that they stored.
+
+Reports are searched once. All segments found, with the flag of their table's keep
+rule, go to a staging table in the session's shared folder for the time of the load,
+and each target reads its own part of it. Rejected segments and screened-out reports
+are stored next to the targets, as tables of the same layout.
 """
 
 from __future__ import annotations
@@ -27,19 +30,21 @@ import datetime as dt
 import json
 import time
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reportcut import layouts as L
 from reportcut.operators import match_keys as MK
 from reportcut.operators import segments as S
+from reportcut.plans import batch as B
 from reportcut.plans import tables as TB
-from reportcut.session import reliable_checkpoint
+from reportcut.session import checkpoint_dir, reliable_checkpoint
 from reportcut.sources import reports as SR
 
 LEDGER_DIR = "_load_ledger"
@@ -54,6 +59,11 @@ MONTH = "file_month"
 BATCH = "load_batch"
 FULL_LOAD = "full"
 FINISHED = ("done", "skipped_empty")
+REJECTED, SCREENED_OUT = TB.REJECTED, TB.SCREENED_OUT
+#: A report takes some 10 KB, so that a header file stays below 1 GB.
+HEADER_ROWS_PER_FILE = 50_000
+#: Tables written at a time. Most are small, and their commits would leave a cluster idle.
+TABLES_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -63,6 +73,37 @@ class Written:
     rows_written: int
 
 
+@dataclass(frozen=True)
+class Destination:
+    """A folder of stored tables, in any file format that Spark can write by partition."""
+
+    path: str
+    fmt: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def table(self, target: str) -> str:
+        return f"{self.path.rstrip('/')}/{target}"
+
+
+@dataclass(frozen=True)
+class Run:
+    """A load: its id, profile and start, and the months for which an earlier time than
+    the start is what the load's reports reach up to."""
+
+    run_id: int
+    profile: str
+    started: dt.datetime
+    reaches: Mapping[str, dt.datetime] = field(default_factory=dict)
+
+
+def as_destination(destination: str | Destination) -> Destination:
+    return destination if isinstance(destination, Destination) else Destination(destination)
+
+
+def _new_run(profile: str, run_id: int | None = None) -> Run:
+    return Run(run_id if run_id is not None else time.time_ns() // 1000, profile, _now())
+
+
 def _months(first: dt.date, last: dt.date) -> list[str]:
     out = []
     y, m = first.year, first.month
@@ -94,81 +135,85 @@ def _stored_batches(spark: SparkSession, path: str) -> set[tuple[str, str]]:
     return {(month, batch) for folder, month in values(root, MONTH) for _, batch in values(folder, BATCH)}
 
 
-def table_dir(destination: str, target: str) -> str:
-    return f"{destination.rstrip('/')}/{target}"
-
-
-def write_batches(
-    df: DataFrame,
-    destination: str,
-    target: str,
-    months: Sequence[str],
-    fmt: str = "parquet",
-    options: Mapping[str, str] | None = None,
-) -> dict[str, int]:
+def write_batches(df: DataFrame, destination: str | Destination, target: str, months: Sequence[str]) -> dict[str, int]:
     """Write ``df`` (with ``file_month`` and ``load_batch``) as ``target`` under
     ``destination``, replacing exactly the batches that it has rows of, and return
-    the rows written for each month.  Rows are dealt out by month first, so the
-    number of files follows the size of a month and not the number of tasks.
+    the rows written for each month.
 
     Counts are observed while writing: one exact conditional count per month
     of the range (a bounded number of aggregates), collected from the write's
     result stage, so each task is counted once and no second pass is needed."""
+    dest = as_destination(destination)
     seen = Observation(f"rows_{target}_{uuid.uuid4().hex[:8]}")
     metrics = [F.count(F.when(F.col(MONTH) == m, 1)).alias(f"m{m}") for m in months]
-    (
-        df.hint("rebalance", MONTH)
-        .observe(seen, *metrics)
-        .write.format(fmt)
-        .options(**(options or {}))
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH, BATCH)
-        .save(table_dir(destination, target))
-    )
+    writer = df.observe(seen, *metrics).write.format(dest.fmt).options(**dest.options).mode("overwrite")
+    if target == L.HEADER:
+        writer = writer.option("maxRecordsPerFile", HEADER_ROWS_PER_FILE)
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(MONTH, BATCH).save(dest.table(target))
     observed = seen.get
     return {m: int(observed.get(f"m{m}", 0) or 0) for m in months}
 
 
-def write_months(df: DataFrame, destination: str, target: str, months: Sequence[str]) -> dict[str, int]:
+def _empty_batches(df: DataFrame, destination: Destination, target: str, batches: set[tuple[str, str]]) -> None:
+    """Overwrite batches of a stored table with no rows."""
+    if batches:
+        empty = df.sparkSession.createDataFrame([], df.drop(MONTH, BATCH).schema)
+        for month, batch in sorted(batches):
+            writer = empty.write.format(destination.fmt).options(**destination.options).mode("overwrite")
+            writer.save(f"{destination.table(target)}/{MONTH}={month}/{BATCH}={batch}")
+
+
+def write_months(df: DataFrame, destination: str | Destination, target: str, months: Sequence[str]) -> dict[str, int]:
     """Write ``df`` (with ``file_month``) as all that ``target`` has of the given
     months, and return the stored rows of each.  What else the table had of them
     is overwritten with no rows.  An empty header is stored too, as files without
     rows."""
-    spark = df.sparkSession
-    path = table_dir(destination, target)
-    counts = write_batches(df.withColumn(BATCH, F.lit(FULL_LOAD)), destination, target, months)
-    stale = {(m, b) for m, b in _stored_batches(spark, path) if m in counts and (b != FULL_LOAD or counts[m] == 0)}
+    dest = as_destination(destination)
+    counts = write_batches(df.withColumn(BATCH, F.lit(FULL_LOAD)), dest, target, months)
+    stored = _stored_batches(df.sparkSession, dest.table(target))
+    stale = {(m, b) for m, b in stored if m in counts and (b != FULL_LOAD or counts[m] == 0)}
     if target == L.HEADER:
         stale |= {(m, FULL_LOAD) for m, n in counts.items() if n == 0}
-    if stale:
-        empty = spark.createDataFrame([], df.drop(MONTH).schema)
-        for month, batch in sorted(stale):
-            empty.write.mode("overwrite").parquet(f"{path}/{MONTH}={month}/{BATCH}={batch}")
+    _empty_batches(df, dest, target, stale)
     return counts
 
 
+@contextmanager
+def staged(hits: DataFrame) -> Iterator[DataFrame]:
+    """Found segments in a table on shared storage, split by target, which is removed
+    afterwards. Large targets and months get files of their own, so that the tables
+    written from it need no further shuffle."""
+    spark = hits.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/reportcut-staging-{uuid.uuid4().hex}"
+    hits = hits.withColumn(MONTH, SR.file_month(F.col("file_date")))
+    try:
+        hits.hint("rebalance", S.TARGET, MONTH).write.partitionBy(S.TARGET).parquet(path)
+        yield spark.read.schema(hits.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
 def _logged(
     df: DataFrame,
-    destination: str,
+    destination: Destination,
     target: str,
     months: Sequence[str],
-    run: tuple[int, str, dt.datetime],
+    run: Run,
     write: Callable[..., dict[str, int]] = write_months,
 ) -> list[Written]:
     """Write one target and log its months: as started before, and afterwards as
-    done, skipped (a segment table without rows) or failed.  ``run`` has the run's
-    id, profile and start."""
+    done, skipped (a segment table without rows) or failed."""
     spark = df.sparkSession
-    run_id, profile, started = run
 
     def log(status: Callable[[str], str], rows: Mapping[str, int], finished: dt.datetime | None) -> None:
-        events = [(run_id, profile, target, m, status(m), rows.get(m), started, finished) for m in months]
-        append_ledger(spark, destination, events)
+        started = {m: run.reaches.get(m, run.started) for m in months}
+        events = [(run.run_id, run.profile, target, m, status(m), rows.get(m), started[m], finished) for m in months]
+        append_ledger(spark, destination.path, events)
 
     log(lambda m: "started", {}, None)
     try:
@@ -223,9 +268,56 @@ def _result(spark: SparkSession, written: list[Written]) -> DataFrame:
     return spark.createDataFrame([(w.target_table, w.file_month, w.rows_written) for w in written], RESULT_SCHEMA)
 
 
+def _write_typed(
+    reports: DataFrame,
+    destination: Destination,
+    names: Sequence[str],
+    header: bool,
+    months: Sequence[str],
+    run: Run,
+    write: Callable[..., dict[str, int]] = write_months,
+    select: Callable[[DataFrame, str], DataFrame] = lambda df, target: df,
+) -> list[Written]:
+    """Search ``reports`` once and write their typed tables. ``select`` narrows the rows of
+    a target by their ``loaded_at``. If all tables are asked for, what the load rejects is
+    stored too."""
+    screened = SR.full_reports(reports, keep_loaded_at=True)
+    tables = {name: L.table(name, L.TYPED) for name in names}
+
+    def store_segments(found: DataFrame, name: str) -> list[Written]:
+        kept = select(found.where((F.col(S.TARGET) == name) & F.col("kept")), name)
+        rows = TB.as_declared(S.cut_fields(kept, tables[name], L.TYPED, [MONTH]), name)
+        return _logged(rows, destination, name, months, run, write)
+
+    def store_rejected(found: DataFrame) -> list[Written]:
+        write(B.rejected_columns(select(found.where(~F.col("kept")), REJECTED), [MONTH]), destination, REJECTED, months)
+        return []
+
+    def store_screened_out() -> list[Written]:
+        dropped = SR.screened_out_reports(select(_with_month(reports), SCREENED_OUT))
+        write(_with_month(dropped), destination, SCREENED_OUT, months)
+        return []
+
+    def store_header() -> list[Written]:
+        heads = TB.as_declared(TB.header_typed(select(_with_month(screened), L.HEADER)), L.HEADER)
+        return _logged(_with_month(heads), destination, L.HEADER, months, run, write)
+
+    written: list[Written] = []
+    if names:
+        keys = ["bus_ptnr", "file_date", "loaded_at"]
+        hits = S.find_segments(screened.withColumnRenamed("id", "bus_ptnr"), list(tables.values()), L.TYPED, keys)
+        with staged(S.with_keep_flag(hits, list(tables.values()), L.TYPED)) as found, ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+            loads = [pool.submit(store_segments, found, name) for name in names]
+            if len(names) == len(L.TYPED_TABLES):
+                loads += [pool.submit(store_rejected, found), pool.submit(store_screened_out)]
+            written = [w for load in loads for w in load.result()]
+    # The header comes last: a month that has one is complete.
+    return written + (store_header() if header else [])
+
+
 def load_typed(
     reports: DataFrame,
-    destination: str,
+    destination: str | Destination,
     begin: tuple[int, int],
     end: tuple[int, int] | None = None,
     tables: Sequence[str] | None = None,
@@ -236,31 +328,21 @@ def load_typed(
     header and segment tables and write them month-partitioned.
 
     Months are independent (typed tables have no batch-wide numbering), so a
-    range is one pass: one scan, one write per table.  Returns one row per
+    range is one pass: one search, one write per table.  Returns one row per
     (target, month) written: segment tables with rows, and the header for
-    every month of the range (0 rows allowed)."""
-    spark = reports.sparkSession
-    run = (run_id if run_id is not None else time.time_ns() // 1000, L.TYPED, _now())
+    every month of the range (0 rows allowed).  A load of all tables also stores
+    its months' ``rejected_segments`` and ``screened_out_reports``."""
+    run = _new_run(L.TYPED, run_id)
     months = _months(*SR.month_range_bounds(begin, end))
-    if not months:
-        return _result(spark, [])
     names = list(tables) if tables is not None else [t.output_name(L.TYPED) for t in L.TYPED_TABLES]
-    screened = SR.full_reports(SR.scan_month_range(reports, begin, end))
-    screened = screened.persist(StorageLevel.MEMORY_AND_DISK)
-    written: list[Written] = []
-    try:
-        for name in names:
-            written += _logged(_with_month(TB.typed_table(screened, name)), destination, name, months, run)
-        if header:
-            written += _logged(_with_month(TB.header_typed(screened)), destination, L.HEADER, months, run)
-    finally:
-        screened.unpersist()
-    return _result(spark, written)
+    landed = SR.scan_month_range(reports, begin, end)
+    written = _write_typed(landed, as_destination(destination), names, header, months, run) if months else []
+    return _result(reports.sparkSession, written)
 
 
 def load_raw(
     reports: DataFrame,
-    destination: str,
+    destination: str | Destination,
     begin: tuple[int, int],
     end: tuple[int, int] | None = None,
     tables: Sequence[str] | None = None,
@@ -275,43 +357,74 @@ def load_raw(
     Match keys start again in every month, so a range is one pass and stores
     what loads of its single months would."""
     spark = reports.sparkSession
-    run = (run_id if run_id is not None else time.time_ns() // 1000, L.RAW, _now())
+    dest = as_destination(destination)
+    run = _new_run(L.RAW, run_id)
     months = _months(*SR.month_range_bounds(begin, end))
     if not months:
         return _result(spark, [])
     names = list(tables) if tables is not None else [t.name for t in L.RAW_TABLES]
     screened = SR.full_reports(SR.scan_month_range(reports, begin, end), keep_content=True, keep_loaded_at=True)
-    screened = screened.persist(StorageLevel.MEMORY_AND_DISK)
     written: list[Written] = []
-    candidates = None
-    try:
-        offsets, parsed = None, {}
-        if names:
-            # One hit-finding pass feeds both the offsets and the tables.
-            candidates = TB.raw_candidates(screened, [L.table(n, L.RAW) for n in names])
-            candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
-            offsets = MK.hit_offsets(candidates)
-            parsed = TB.raw_tables_from_hits(TB.keyed_hits(candidates, offsets), names)
-        for name in names:
-            written += _logged(_with_month(parsed[name]), destination, name, months, run)
-        if header:
-            head_names = list(header_tables) if header_tables is not None else names
-            head_offsets = offsets if (offsets is not None and head_names == names) else None
-            head = TB.header_raw(screened, head_names, head_offsets)
-            written += _logged(_with_month(head), destination, L.HEADER, months, run)
-    finally:
-        if candidates is not None:
-            candidates.unpersist()
-        screened.unpersist()
+    offsets = None
+    if names:
+        with staged(TB.raw_candidates(screened, [L.table(n, L.RAW) for n in names])) as found:
+            candidates = found.drop(MONTH)
+            offsets = reliable_checkpoint(MK.hit_offsets(candidates))
+            for name, parsed in TB.raw_tables_from_hits(candidates, offsets, names).items():
+                written += _logged(_with_month(parsed), dest, name, months, run)
+    if header:
+        head_names = list(header_tables) if header_tables is not None else names
+        head = TB.header_raw(screened, head_names, offsets if head_names == names else None)
+        written += _logged(_with_month(head), dest, L.HEADER, months, run)
     return _result(spark, written)
 
 
+# ---------------------------------------------------------------------------
+# What landed since the last loads
+# ---------------------------------------------------------------------------
+
+Loads = Mapping[str, Mapping[str, int]]
+
+
+def last_loads(spark: SparkSession, ledgers: Sequence[DataFrame], except_run: int | None = None) -> Loads:
+    """Per typed target and month, the load time in microseconds up to which its reports
+    are stored: the latest start of a load that ``ledgers`` record as finished."""
+    events = spark.createDataFrame([], SR.LEDGER_SCHEMA)
+    for ledger in ledgers:
+        events = events.unionByName(ledger)
+    finished = events.where((F.col("profile") == L.TYPED) & F.col("status").isin(*FINISHED))
+    if except_run is not None:
+        finished = finished.where(F.col("run_id") != except_run)
+    since = finished.groupBy("target_table", MONTH).agg(F.unix_micros(F.max("started_at")).alias("since"))
+    out: dict[str, dict[str, int]] = {}
+    for target, month, micros in since.collect():  # one row per target and month
+        out.setdefault(target, {})[month] = micros
+    return out
+
+
+def _time(micros: int) -> dt.datetime:
+    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
+
+
+def _since(loads: Loads, target: str) -> Column:
+    """When a row's month was last loaded into ``target``, null if never. Rejected rows
+    belong to the header's loads."""
+    own = loads.get(L.HEADER if target in (REJECTED, SCREENED_OUT) else target, {})
+    if not own:
+        return F.lit(None).cast("long")
+    return F.try_element_at(F.create_map(*[F.lit(x) for item in own.items() for x in item]), F.col(MONTH))
+
+
+def landed_since(df: DataFrame, loads: Loads, target: str) -> DataFrame:
+    """The rows whose report landed after the last load of their month into ``target``."""
+    since = _since(loads, target)
+    return df.where(since.isNull() | (F.unix_micros("loaded_at") > since))
+
+
 def append_new_reports(
     reports: DataFrame,
     ledgers: Sequence[DataFrame],
-    destination: str,
-    fmt: str = "parquet",
-    options: Mapping[str, str] | None = None,
+    destination: str | Destination,
 ) -> DataFrame:
     """Parse the reports that landed since each typed target's last load of their
     month, and append their rows to the stored tables.
@@ -320,47 +433,75 @@ def append_new_reports(
     ledger record as finished; a month without one is new as a whole.  The rows that
     follow a load form one batch, named for its start.  If a run stops before its
     tables are logged, the next one starts from the same load and writes that batch
-    again.  Returns one row per target and month with rows appended."""
+    again.  Returns one row per target and month with rows appended.
+
+    Only the months with new reports are read, and of these, where every target has
+    been loaded, only what landed later."""
     spark = reports.sparkSession
-    start = _now()
-    run = (time.time_ns() // 1000, L.TYPED, start)
-    own = read_written_ledger(spark, destination)
-    events = spark.createDataFrame([], SR.LEDGER_SCHEMA)
-    for ledger in [*ledgers, *([own] if own is not None else [])]:
-        events = events.unionByName(ledger)
-    # One row per target and month.
-    loads = reliable_checkpoint(
-        events.where((F.col("profile") == L.TYPED) & F.col("status").isin(*FINISHED))
-        .groupBy("target_table", MONTH)
-        .agg(F.max("started_at").alias("_since"))
-    )
-    landed = _with_month(reports.where(F.col("loaded_at") <= F.lit(start.replace(tzinfo=dt.timezone.utc))))
-    months = sorted(r[0] for r in landed.select(MONTH).distinct().collect())
+    dest = as_destination(destination)
+    run = _new_run(L.TYPED)
+    own = read_written_ledger(spark, dest.path)
+    loads = last_loads(spark, [*ledgers, *([own] if own is not None else [])])
+    landed = reports.where(F.col("loaded_at") <= F.lit(run.started.replace(tzinfo=dt.timezone.utc)))
+    newest = _with_month(landed.where("file_date is not null")).groupBy(MONTH).agg(F.unix_micros(F.max("loaded_at"))).collect()  # one row per month
+    targets = L.target_names(L.TYPED)
+    oldest = {month: min(loads.get(target, {}).get(month, -1) for target in targets) for month, _ in newest}
+    months = sorted(month for month, latest in newest if latest > oldest[month])
     if not months:
         return _result(spark, [])
+    run = replace(run, reaches={month: _time(latest) for month, latest in newest})
+    first, last = ((int(m[:4]), int(m[4:])) for m in (months[0], months[-1]))
+    fresh = SR.scan_month_range(landed, first, last)
+    lowest = min(oldest[month] for month in months)
+    if lowest >= 0:
+        fresh = fresh.where(F.col("loaded_at") > F.lit(dt.datetime.fromtimestamp(lowest // 10**6, dt.timezone.utc)))
+
+    def write(df: DataFrame, destination: Destination, target: str, months: Sequence[str]) -> dict[str, int]:
+        batch = F.concat(F.lit("after-"), F.coalesce(_since(loads, target), F.lit(0)))
+        return write_batches(df.withColumn(BATCH, batch), destination, target, months)
+
+    names = [t.output_name(L.TYPED) for t in L.TYPED_TABLES]
+    written = _write_typed(fresh, dest, names, True, months, run, write, lambda df, target: landed_since(df, loads, target))
+    return _result(spark, [w for w in written if w.rows_written])
 
-    def write(df: DataFrame, destination: str, target: str, months: Sequence[str]) -> dict[str, int]:
-        return write_batches(df, destination, target, months, fmt, options)
 
-    written: list[Written] = []
-    for target in L.target_names(L.TYPED):
-        since = F.broadcast(loads.where(F.col("target_table") == target).select(MONTH, "_since"))
-        fresh = landed.join(since, MONTH, "left").where(F.col("_since").isNull() | (F.col("loaded_at") > F.col("_since")))
-        screened = SR.full_reports(fresh)
-        table = TB.header_typed(screened) if target == L.HEADER else TB.typed_table(screened, target)
-        batch = F.concat(F.lit("after-"), F.coalesce(F.unix_micros("_since"), F.lit(0)))
-        rows = _with_month(table).join(since, MONTH, "left").withColumn(BATCH, batch).drop("_since")
-        written += _logged(rows, destination, target, months, run, write)
-    return _result(spark, [w for w in written if w.rows_written])
+def load_stream_batch(batch: DataFrame, destination: str | Destination, stream_id: str, batch_id: int, repeats: bool) -> None:
+    """Parse one micro-batch of a stream into the typed tables, under a batch named for
+    both ids, so that a repeated one overwrites what it wrote before.
 
+    Reports that other loads have stored already are left out. The ledger gets the
+    greatest load time of each month, so that other loads leave out this stream's. A
+    micro-batch that ``repeats`` one that didn't end may find that others have stored its
+    reports meanwhile, and then also empties what it had written."""
+    spark = batch.sparkSession
+    dest = as_destination(destination)
+    latest = _with_month(batch.where("file_date is not null and loaded_at is not null")).groupBy(MONTH).agg(F.unix_micros(F.max("loaded_at"))).collect()  # one row per month
+    reaches = {month: _time(micros) for month, micros in latest}
+    if not reaches:
+        return
+    run = Run(uuid.UUID(stream_id).int >> 65, L.TYPED, _now(), reaches)
+    ledger = read_written_ledger(spark, dest.path)
+    loads = last_loads(spark, [ledger] if ledger is not None else [], except_run=run.run_id)
+    name = f"stream-{stream_id}-{batch_id}"
 
-def stored_table(spark: SparkSession, destination: str, target: str) -> DataFrame | None:
+    def write(df: DataFrame, destination: Destination, target: str, months: Sequence[str]) -> dict[str, int]:
+        counts = write_batches(df.withColumn(BATCH, F.lit(name)), destination, target, months)
+        if repeats:
+            stored = _stored_batches(spark, destination.table(target))
+            _empty_batches(df, destination, target, {(m, b) for m, b in stored if b == name and not counts.get(m)})
+        return counts
+
+    names = [t.output_name(L.TYPED) for t in L.TYPED_TABLES]
+    _write_typed(batch, dest, names, True, sorted(reaches), run, write, lambda df, target: landed_since(df, loads, target))
+
+
+def stored_table(spark: SparkSession, destination: str | Destination, target: str) -> DataFrame | None:
     """A stored typed table with its ``file_month``, whichever loads wrote it."""
-    path = table_dir(destination, target)
-    if not _path_exists(spark, path):
+    dest = as_destination(destination)
+    if not _path_exists(spark, dest.table(target)):
         return None
-    schema = TB.typed_schema(spark, target).add(MONTH, "string").add(BATCH, "string")
-    return spark.read.schema(schema).parquet(path).drop(BATCH)
+    schema = TB.stored_schema(target).add(MONTH, "string").add(BATCH, "string")
+    return spark.read.format(dest.fmt).schema(schema).options(**dest.options).load(dest.table(target)).drop(BATCH)
 
 
 def finished_targets(ledger: DataFrame, profile: str, file_month: str) -> set[str]:
@@ -382,7 +523,7 @@ def finished_targets(ledger: DataFrame, profile: str, file_month: str) -> set[st
 def resume_load(
     reports: DataFrame,
     ledgers: Sequence[DataFrame],
-    destination: str,
+    destination: str | Destination,
     profile: str,
     year: int,
     month: int,
@@ -395,7 +536,7 @@ def resume_load(
     nothing left and writes nothing."""
     spark = reports.sparkSession
     file_month = f"{year:04d}{month:02d}"
-    own = read_written_ledger(spark, destination)
+    own = read_written_ledger(spark, as_destination(destination).path)
     all_ledgers = list(ledgers) + ([own] if own is not None else [])
     done: set[str] = set()
     for ledger in all_ledgers:

@@ -56,10 +56,54 @@ def header_typed(screened: DataFrame) -> DataFrame:
     )
 
 
-def typed_schema(spark: SparkSession, target: str) -> T.StructType:
-    """The columns that a typed table is stored with, whether it has rows or not."""
-    screened = SR.full_reports(spark.createDataFrame([], SR.REPORT_SCHEMA))
-    return (header_typed(screened) if target == L.HEADER else typed_table(screened, target)).schema
+#: The type in which each kind of field is stored.
+FIELD_TYPES = {
+    None: T.StringType(),
+    L.YM: T.StringType(),
+    L.LSTRIP: T.StringType(),
+    L.SALARY: T.StringType(),
+    L.AMT: T.LongType(),
+    L.INT: T.LongType(),
+    L.FLOAT: T.DoubleType(),
+    L.DATE: T.DateType(),
+}
+
+
+#: What loads store of the segments and reports that they leave out.
+REJECTED = "rejected_segments"
+SCREENED_OUT = "screened_out_reports"
+_LEFT_OUT = {
+    REJECTED: "target_table string, bus_ptnr string, file_date date, segment_code string, order_in_segment long, segment_text string",
+    SCREENED_OUT: "id string, file_date date, business_partner_id string, loaded_at timestamp, reason string, content_length long",
+}
+
+
+def stored_schema(target: str) -> T.StructType:
+    """The columns that a typed table is declared to have, whatever a load computes."""
+    if target in _LEFT_OUT:
+        return T.StructType.fromDDL(_LEFT_OUT[target])
+    if target == L.HEADER:
+        schema = T.StructType().add("id", "string").add("file_name", "string").add("file_date", "date")
+        schema = schema.add("business_partner_id", "string").add("mfile", "string")
+        for f in L.HEADER_FIELDS:
+            schema = schema.add(f.name, FIELD_TYPES[f.kind])
+        return schema
+    schema = T.StructType().add("bus_ptnr", "string").add("file_date", "date")
+    for f in L.table(target, L.TYPED).fields_for(L.TYPED):
+        if f.kind == L.SALARY:
+            schema = schema.add("monthly_salary", "long")
+        schema = schema.add(f.typed_name or f.name, FIELD_TYPES[f.kind])
+    return schema.add("segment_code", "string").add("segment_description", "string").add("order_in_segment", "long")
+
+
+def as_declared(df: DataFrame, target: str) -> DataFrame:
+    """``df`` itself, if its first columns are those declared for the target."""
+    declared = [(f.name, f.dataType) for f in stored_schema(target)]
+    found = [(f.name, f.dataType) for f in df.schema][: len(declared)]
+    if found != declared:
+        other = [pair for pair in zip(found, declared) if pair[0] != pair[1]] or "fewer columns"
+        raise TypeError(f"{target} differs from its declared columns: {other}")
+    return df
 
 
 def raw_candidates(screened: DataFrame, tables: Sequence[L.SegmentTable]) -> DataFrame:
@@ -68,14 +112,6 @@ def raw_candidates(screened: DataFrame, tables: Sequence[L.SegmentTable]) -> Dat
     return S.find_segments(screened.select(*keep, "mfile"), tables, L.RAW, keep=keep)
 
 
-def raw_hits(
-    screened: DataFrame, tables: Sequence[L.SegmentTable], offsets: DataFrame | None = None
-) -> DataFrame:
-    """Raw-profile hits with their batch-wide match keys.  ``screened`` must
-    keep ``loaded_at`` (``full_reports(..., keep_loaded_at=True)``)."""
-    return keyed_hits(raw_candidates(screened, tables), offsets)
-
-
 def keyed_hits(candidates: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
     """Candidates (from :func:`raw_candidates`) with their ``match_flag``."""
     return MK.attach_counters(candidates, offsets).select(
@@ -92,17 +128,25 @@ def keyed_hits(candidates: DataFrame, offsets: DataFrame | None = None) -> DataF
     )
 
 
+def _raw_rows(candidates: DataFrame, offsets: DataFrame, t: L.SegmentTable) -> DataFrame:
+    """One raw table from candidates and the offsets of all of them. Only the rows that it
+    keeps are shuffled."""
+    own = F.col(S.TARGET) == t.name
+    kept = candidates.where(own & S.keep_condition(t, L.RAW))
+    return S.parse_table(keyed_hits(kept, offsets.where(own)), t, L.RAW, with_match_flag=True)
+
+
 def raw_table(screened: DataFrame, name: str) -> DataFrame:
-    """One raw segment table of a batch, with match keys."""
+    """One raw segment table of a batch, with match keys.  ``screened`` must
+    keep ``loaded_at`` (``full_reports(..., keep_loaded_at=True)``)."""
     t = L.table(name, L.RAW)
-    return S.parse_table(raw_hits(screened, [t]), t, L.RAW, with_match_flag=True)
+    candidates = raw_candidates(screened, [t])
+    return _raw_rows(candidates, MK.hit_offsets(candidates), t)
 
 
-def raw_tables_from_hits(hits: DataFrame, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
-    tables = _resolve(names, L.RAW)
-    return {
-        t.name: S.parse_table(hits.where(F.col(S.TARGET) == t.name), t, L.RAW, with_match_flag=True) for t in tables
-    }
+def raw_tables_from_hits(candidates: DataFrame, offsets: DataFrame, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
+    """Several raw tables from stored candidates."""
+    return {t.name: _raw_rows(candidates, offsets, t) for t in _resolve(names, L.RAW)}
 
 
 def raw_offsets(screened: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
@@ -119,11 +163,7 @@ def raw_tables(
     tables = _resolve(names, L.RAW)
     if offsets is None:
         offsets = MK.hit_offsets(raw_candidates(screened, tables))
-    out = {}
-    for t in tables:
-        own = offsets.where(F.col(S.TARGET) == t.name)
-        out[t.name] = S.parse_table(keyed_hits(raw_candidates(screened, [t]), own), t, L.RAW, with_match_flag=True)
-    return out
+    return {t.name: _raw_rows(raw_candidates(screened, [t]), offsets, t) for t in tables}
 
 
 def header_raw(
@@ -140,7 +180,8 @@ def header_raw(
         offsets = MK.hit_offsets(raw_candidates(screened, tables))
     wide = offsets.groupBy(*key).pivot(S.TARGET, [t.name for t in tables]).agg(F.first("base"))
 
-    # Per-code hit counts, evaluated once per report row.
+    # Per-code hit counts, evaluated once per report row behind the join, which moves
+    # the text once: the body is cut from it afterwards.
     counts = {}
     staged = []
     for t in tables:
@@ -148,14 +189,13 @@ def header_raw(
             col = f"_n_{t.name}_{c.code}"
             counts[(t.name, c.code)] = col
             staged.append(F.size(F.regexp_extract_all("mfile", F.lit(S.marker_pattern(c)), 1)).alias(col))
-    rows = screened.select(
-        "id", "file_name", "file_date", "business_partner_id", "file_raw_content", "loaded_at", "mfile", *staged
-    )
+    rows = screened.select("id", "file_name", "file_date", "business_partner_id", "file_raw_content", "loaded_at")
     renamed = wide.select(*key, *[F.col(t.name).alias(f"_base_{t.name}") for t in tables])
     joined = rows.join(renamed, key, "left")
     # Copies of a report row (same key) are numbered apart; the join output is
     # already clustered by the key, so this adds no shuffle.
     joined = joined.withColumn("_copy", F.row_number().over(Window.partitionBy(*key).orderBy("file_name")) - 1)
+    joined = joined.withColumn("mfile", SR.report_body(F.col("file_raw_content"))).select("*", *staged)
 
     date_text = F.date_format("file_date", "yyyyMMdd")
     out = [

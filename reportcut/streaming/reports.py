@@ -10,12 +10,13 @@ duplicate output.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportcut import layouts as L
 from reportcut.plans import loads as LD
-from reportcut.plans import tables as TB
 from reportcut.sources import reports as SR
 
 MONTH = LD.MONTH
@@ -118,39 +119,24 @@ def run_dedupe_reports(stream: DataFrame, sink: str, checkpoint: str) -> DataFra
 # ---------------------------------------------------------------------------
 
 
-def _write_batch(df: DataFrame, destination: str, target: str, batch_id: int) -> None:
-    (
-        df.withColumn(MONTH, SR.file_month(F.col("file_date")))
-        .withColumn(LD.BATCH, F.lit(f"stream-{batch_id}"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH, LD.BATCH)
-        .parquet(LD.table_dir(destination, target))
-    )
-
+def run_load_reports(stream: DataFrame, destination: str | LD.Destination, checkpoint: str) -> DataFrame:
+    """Run the streaming load until the source is drained and return stored
+    rows per (target, month), segment tables with no rows omitted.
 
-def load_batch(batch: DataFrame, destination: str, batch_id: int) -> None:
-    """Parse one micro-batch into the typed tables.  Output lands in its file
-    month, under a sub-partition named for the micro-batch, so replaying the
-    batch overwrites exactly what it wrote before."""
-    screened = SR.full_reports(batch).persist()
-    try:
-        for name, table in TB.typed_tables(screened).items():
-            _write_batch(table, destination, name, batch_id)
-        _write_batch(TB.header_typed(screened), destination, L.HEADER, batch_id)
-    finally:
-        screened.unpersist()
+    Streams, appends and full loads may share a destination: each leaves out what the
+    others have stored, as the load ledger tells. Files must arrive in the order of
+    ``loaded_at`` for that."""
+    spark = stream.sparkSession
+    first = True
 
+    def load(batch: DataFrame, batch_id: int) -> None:
+        nonlocal first
+        # The checkpoint keeps the stream's id, which no other stream has.
+        stream_id = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        LD.load_stream_batch(batch, destination, stream_id, batch_id, repeats=first)
+        first = False
 
-def run_load_reports(stream: DataFrame, destination: str, checkpoint: str) -> DataFrame:
-    """Run the streaming load until the source is drained and return stored
-    rows per (target, month), segment tables with no rows omitted."""
-    spark = stream.sparkSession
-    query = (
-        stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: load_batch(batch, destination, batch_id))
-        .start()
-    )
+    query = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load).start()
     _run_to_end(query)
     counts = None
     for target in [t.output_name(L.TYPED) for t in L.TYPED_TABLES] + [L.HEADER]:

@@ -173,7 +173,7 @@ def test_appends_add_only_what_landed_since(spark, scratch, monkeypatch):
 
 
 def test_failed_load_is_logged(spark, scratch):
-    broken = frame(spark, [report_row("R1", golden_report())]).withColumn("file_name", F.raise_error(F.lit("unreadable")))
+    broken = frame(spark, [report_row("R1", golden_report())]).withColumn("file_name", F.raise_error(F.lit("unreadable")).cast("string"))
     with pytest.raises(Exception, match="unreadable"):
         LD.load_typed(broken, scratch, (2024, 2), tables=[])
     events = LD.read_written_ledger(spark, scratch).collect()
