@@ -18,6 +18,7 @@ from reportcut.plans import analytics as A
 from reportcut.plans import batch as B
 from reportcut.plans import consumers as CN
 from reportcut.plans import histories as H
+from reportcut.plans import latest as LT
 from reportcut.plans import loads as LD
 from reportcut.plans import risk as RK
 from reportcut.plans import tables as TB
@@ -602,7 +603,7 @@ def dry_run_sample(
 def upsert_latest_reports(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge all report versions into a header store where the latest landed version wins."""
     target = store or default_destination(spark, "latest-headers")
-    return LD.upsert_latest_reports(reports(spark, data_dir), target)
+    return LT.upsert_latest_reports(reports(spark, data_dir), target)
 
 
 def consumer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 """Loading parsed tables: month-partitioned writes, a load ledger, resumable
-and idempotent reruns, backfills, appends, dry runs and a latest-version store.
+and idempotent reruns, backfills, appends and dry runs.
 
 Layout of a destination folder::
 
@@ -35,7 +35,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,7 +113,7 @@ def _months(first: dt.date, last: dt.date) -> list[str]:
     return out
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -242,10 +242,13 @@ def append_ledger(spark: SparkSession, destination: str, rows: list[tuple]) -> N
             if record[key] is not None:
                 record[key] = record[key].strftime("%Y-%m-%d %H:%M:%S.%f+00:00")
         lines.append(json.dumps(record))
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{_ledger_dir(destination)}/events-{uuid.uuid4().hex}.json")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.create(path, False)
+    write_lines(spark, f"{_ledger_dir(destination)}/events-{uuid.uuid4().hex}.json", lines)
+
+
+def write_lines(spark: SparkSession, path: str, lines: Sequence[str]) -> None:
+    """Write a small new text file through the Hadoop file system."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(file, False)
     try:
         stream.write(bytearray(("\n".join(lines) + "\n").encode("utf-8")))
     finally:
@@ -255,7 +258,7 @@ def append_ledger(spark: SparkSession, destination: str, rows: list[tuple]) -> N
 def read_written_ledger(spark: SparkSession, destination: str) -> DataFrame | None:
     """The ledger events a destination has recorded, or None if none yet."""
     path = _ledger_dir(destination)
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.schema(SR.LEDGER_SCHEMA).option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSSXXX").json(path)
 
@@ -498,7 +501,7 @@ def load_stream_batch(batch: DataFrame, destination: str | Destination, stream_i
 def stored_table(spark: SparkSession, destination: str | Destination, target: str) -> DataFrame | None:
     """A stored typed table with its ``file_month``, whichever loads wrote it."""
     dest = as_destination(destination)
-    if not _path_exists(spark, dest.table(target)):
+    if not path_exists(spark, dest.table(target)):
         return None
     schema = TB.stored_schema(target).add(MONTH, "string").add(BATCH, "string")
     return spark.read.format(dest.fmt).schema(schema).options(**dest.options).load(dest.table(target)).drop(BATCH)
@@ -582,75 +585,3 @@ def dry_run_sample(reports: DataFrame, year: int, month: int, n: int = 20, profi
     return every.join(counts, "table_name", "left").select(
         "table_name", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
     )
-
-
-# ---------------------------------------------------------------------------
-# Latest-version header store
-# ---------------------------------------------------------------------------
-
-STORE_PREFIX = "version="
-
-
-def _store_versions(spark: SparkSession, store: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(store)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(STORE_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[len(STORE_PREFIX) :]))
-    return sorted(out)
-
-
-def store_rows(spark: SparkSession, store: str) -> DataFrame | None:
-    """All rows of the store's latest complete version, tombstones included."""
-    versions = _store_versions(spark, store)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{store.rstrip('/')}/{STORE_PREFIX}{versions[-1]:06d}")
-
-
-def latest_headers(spark: SparkSession, store: str) -> DataFrame:
-    """The store's current header rows: one per id whose latest version parsed."""
-    rows = store_rows(spark, store)
-    if rows is None:
-        raise FileNotFoundError(f"no complete version in {store}")
-    return rows.where(~F.col("_tombstone")).drop("_tombstone")
-
-
-def upsert_latest_reports(reports: DataFrame, store: str) -> DataFrame:
-    """Merge report rows into a header store keyed by id, where the version
-    with the greatest ``loaded_at`` wins.
-
-    Versions that do not parse (null content, no ``FULL``) are kept as
-    tombstones so an older parsed version never resurfaces.  Each merge writes
-    a new complete version of the store; merging is commutative and
-    idempotent, so batches may arrive in any order or twice."""
-    spark = reports.sparkSession
-    content = F.col("file_raw_content")
-    ok = SR.has_full(content)
-    body = F.when(ok, SR.report_body(content))
-    incoming = reports.select(
-        "id", "file_name", "file_date", "business_partner_id", body.alias("mfile"), "loaded_at", (~ok).alias("_tombstone")
-    )
-    parsed = incoming.select(
-        "id",
-        "file_name",
-        "file_date",
-        "business_partner_id",
-        "mfile",
-        *S.header_fields(F.col("mfile"), L.TYPED),
-        "loaded_at",
-        "_tombstone",
-    )
-    current = store_rows(spark, store)
-    merged = parsed if current is None else current.unionByName(parsed)
-    latest = Window.partitionBy("id").orderBy(F.col("loaded_at").desc(), F.col("_tombstone").asc())
-    winners = merged.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1).drop("_rank")
-    versions = _store_versions(spark, store)
-    nxt = (versions[-1] + 1) if versions else 1
-    winners.write.mode("errorifexists").parquet(f"{store.rstrip('/')}/{STORE_PREFIX}{nxt:06d}")
-    return latest_headers(spark, store)

@@ -1,6 +1,5 @@
 """Loads: stored tables equal the monthly queries, reruns replace, resumed
-loads equal clean ones, dry runs write nothing, the latest-version store is
-order independent."""
+loads equal clean ones, dry runs write nothing."""
 
 from __future__ import annotations
 
@@ -104,24 +103,6 @@ def test_dry_run_counts_match_tables_of_the_sample(spark, sf001):
     assert set(raw) == set(L.target_names(L.RAW))
 
 
-def test_latest_version_store_is_order_independent_and_idempotent(spark, scratch):
-    body = golden_report()
-    old = report_row("R1", body, loaded_at=dt.datetime(2024, 2, 15))
-    new = report_row("R1", body.replace("ROBIN", "ROBYN"), loaded_at=dt.datetime(2024, 2, 20))
-    gone_old = report_row("R2", body, loaded_at=dt.datetime(2024, 2, 15))
-    gone_new = report_row("R2", None, loaded_at=dt.datetime(2024, 3, 1))
-    a, b = f"{scratch}/a", f"{scratch}/b"
-    LD.upsert_latest_reports(frame(spark, [new, gone_new]), a)
-    LD.upsert_latest_reports(frame(spark, [old, gone_old]), a)
-    LD.upsert_latest_reports(frame(spark, [old, gone_old, new]), b)
-    LD.upsert_latest_reports(frame(spark, [gone_new]), b)
-    LD.upsert_latest_reports(frame(spark, [gone_new]), b)
-    ra, rb = rows_of_spark(LD.latest_headers(spark, a)), rows_of_spark(LD.latest_headers(spark, b))
-    assert ra == rb
-    rows = LD.latest_headers(spark, a).collect()
-    assert [(r["id"], r["first_name"].strip()) for r in rows] == [("R1", "ROBYN")]
-
-
 def test_resumed_raw_header_carries_every_table(spark, sf001, scratch):
     reports = jobs.reports(spark, sf001)
     # Every raw segment table is already done; only the header is left.
