@@ -20,6 +20,8 @@ from reportcut.plans import consumers as CN
 from reportcut.plans import histories as H
 from reportcut.plans import latest as LT
 from reportcut.plans import loads as LD
+from reportcut.plans import portfolio as PF
+from reportcut.plans import residences as RD
 from reportcut.plans import risk as RK
 from reportcut.plans import tables as TB
 from reportcut.session import checkpoint_dir
@@ -483,7 +485,27 @@ def consumer_address_history(spark: SparkSession, data_dir: str, max_city_len: i
 
 def inquiry_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lender inquiries about a consumer in the 30 and 90 days before each pull."""
-    return H.inquiry_velocity(reports(spark, data_dir).unionByName(monitored_reports(spark, data_dir)))
+    return H.inquiry_velocity(all_reports(spark, data_dir))
+
+
+def all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports of all consumers, under periodic review or not."""
+    return reports(spark, data_dir).unionByName(monitored_reports(spark, data_dir))
+
+
+def inquiry_bursts(spark: SparkSession, data_dir: str, gap_days: int = 14) -> DataFrame:
+    """Lender inquiries that follow one another closely, as one search for credit each."""
+    return H.inquiry_bursts(all_reports(spark, data_dir), gap_days)
+
+
+def shared_residences(spark: SparkSession, data_dir: str, max_city_len: int = 4) -> DataFrame:
+    """Pairs of consumers who lived at the same address at the same time."""
+    return RD.shared_residences(all_reports(spark, data_dir), max_city_len)
+
+
+def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports and consumers by month, industry and province, with subtotals."""
+    return PF.portfolio_summary(screened_all(spark, data_dir), partners(spark, data_dir))
 
 
 def account_arrears_risk(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2024, 1, 1)) -> DataFrame:

@@ -89,24 +89,30 @@ def rating_roll_rates(reports: DataFrame) -> DataFrame:
     return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_rate")))
 
 
+#: What tells addresses apart, in upper case and without white space around.
+ADDRESS = ("street_number", "street_name_direction_apartment", "city", "province", "postal_code")
+
+
+def consumer_addresses(reports: DataFrame, max_city_len: int, also: Sequence[str] = ()) -> DataFrame:
+    """Address rows of current reports that name a consumer, with the columns ``also``."""
+    known = typed_rows(report_bodies(reports).where(F.col("subjects_sin").isNotNull()), L.address_table(max_city_len))
+    address = [F.upper(R.strip(F.col(c))).alias(c) for c in ADDRESS]
+    return current_only(known.select("subjects_sin", *address, "id", "loaded_at", "file_date", "segment_code", *also), reports)
+
+
 def consumer_address_history(reports: DataFrame, max_city_len: int = 4) -> DataFrame:
     """Every address of a consumer: first and last reported, last reported as current,
     and in how many reports. Case and surrounding white space don't matter."""
-    fields = ["street_number", "street_name_direction_apartment", "city", "province", "postal_code"]
-    known = typed_rows(report_bodies(reports).where(F.col("subjects_sin").isNotNull()), L.address_table(max_city_len))
-    rows = known.select(
-        "subjects_sin", *[F.upper(R.strip(F.col(c))).alias(c) for c in fields], "id", "loaded_at", "file_date", "segment_code"
-    )
     per_report = (
-        current_only(rows, reports)
-        .groupBy("subjects_sin", *fields, "id")
+        consumer_addresses(reports, max_city_len)
+        .groupBy("subjects_sin", *ADDRESS, "id")
         .agg(
             F.min("file_date").alias("first"),
             F.max("file_date").alias("last"),
             F.max(F.when(F.col("segment_code") == "CA", F.col("file_date"))).alias("current"),
         )
     )
-    return per_report.groupBy("subjects_sin", *fields).agg(
+    return per_report.groupBy("subjects_sin", *ADDRESS).agg(
         F.min("first").alias("first_seen"),
         F.max("last").alias("last_seen"),
         F.max("current").alias("last_current"),
@@ -114,6 +120,42 @@ def consumer_address_history(reports: DataFrame, max_city_len: int = 4) -> DataF
     )
 
 
+def consumer_pulls(bodies: DataFrame) -> DataFrame:
+    """Which reports have been pulled about each consumer, and when."""
+    return bodies.where(F.col("subjects_sin").isNotNull()).select("subjects_sin", "id", "file_date").distinct()
+
+
+def consumer_inquiries(bodies: DataFrame) -> DataFrame:
+    """Every inquiry about a consumer once, however many reports show it: ``subjects_sin``,
+    ``date_inquiry`` and the lender's ``member``, which may be blank."""
+    seen = typed_rows(bodies, L.table("inquries", L.TYPED)).where(F.col("date_inquiry").isNotNull())
+    shown = seen.select("id", "file_date", "date_inquiry", R.strip(F.col("member_number")).alias("member")).distinct()
+    return shown.join(consumer_pulls(bodies), ["id", "file_date"]).select("subjects_sin", "date_inquiry", "member").distinct()
+
+
+def inquiry_bursts(reports: DataFrame, gap_days: int = 14) -> DataFrame:
+    """Runs of a consumer's inquiries, each dated at most ``gap_days`` after the one before:
+    first and last date, inquiries, and distinct lenders, all blank ones as one.
+
+    Bursts are found among a consumer's days. There are no more of these than the
+    calendar has, even if a third of all inquiries are about one consumer."""
+    inquiries = consumer_inquiries(report_bodies(reports))
+    in_order = Window.partitionBy("subjects_sin").orderBy("date_inquiry")
+    gap = F.date_diff("date_inquiry", F.lag("date_inquiry").over(in_order))
+    days = inquiries.select("subjects_sin", "date_inquiry").distinct().withColumn("_gap", gap)
+    begins = F.when(F.col("_gap").isNull() | (F.col("_gap") > gap_days), F.col("date_inquiry"))
+    bursts = days.select("subjects_sin", "date_inquiry", F.last(begins, ignorenulls=True).over(in_order).alias("first_inquiry"))
+    return (
+        inquiries.join(bursts, ["subjects_sin", "date_inquiry"])
+        .groupBy("subjects_sin", "first_inquiry")
+        .agg(
+            F.max("date_inquiry").alias("last_inquiry"),
+            F.count(F.lit(1)).alias("inquiries"),
+            F.countDistinct("member").alias("members"),
+        )
+    )
+
+
 def inquiry_velocity(reports: DataFrame) -> DataFrame:
     """Per consumer and report, the consumer's inquiries 1 to 30 and 1 to 90 days before.
 
@@ -121,10 +163,7 @@ def inquiry_velocity(reports: DataFrame) -> DataFrame:
     summed in blocks of 90: a pull looks back into its own block and the one before,
     so even a consumer with very many rows spreads over tasks."""
     bodies = report_bodies(reports)
-    pulls = bodies.where(F.col("subjects_sin").isNotNull()).select("subjects_sin", "id", "file_date").distinct()
-    seen = typed_rows(bodies, L.table("inquries", L.TYPED)).where(F.col("date_inquiry").isNotNull())
-    shown = seen.select("id", "file_date", "date_inquiry", R.strip(F.col("member_number")).alias("member")).distinct()
-    inquiries = shown.join(pulls, ["id", "file_date"]).select("subjects_sin", "date_inquiry", "member").distinct()
+    pulls, inquiries = consumer_pulls(bodies), consumer_inquiries(bodies)
 
     def day(date: str) -> Column:
         return F.unix_date(F.col(date))
