@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reportcut.llm.frames import with_text_columns, without
+from reportcut.llm.frames import keeping_columns, with_text_columns, without
 from reportcut.llm.words import ALPHANUMERIC, chunks, ngram_hashes, words
 from reportcut.session import reliable_checkpoint
 
@@ -186,6 +186,7 @@ def find_contamination(
     the items that occur. Texts without words, null ones included, have none; items
     without words occur nowhere, and those without an id aren't listed.
     """
+    docs = without(docs, ["_ranges", "_items"])
     items = items.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).where("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(1, -(-total // block_bytes))
@@ -224,5 +225,5 @@ def contamination_report(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that share no passage with any item, with their own columns."""
-    found = find_contamination(docs, items)
-    return without(found.where(F.size("hit_ranges") == 0), ["n_words", "hit_ranges", "hit_items"])
+    taken = ["n_words", "hit_ranges", "hit_items", "_ranges", "_items"]
+    return keeping_columns(docs, taken, lambda own: find_contamination(own, items).where(F.size("hit_ranges") == 0))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Sequence
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -39,6 +41,17 @@ def without(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.select(*[f"`{c.replace('`', '``')}`" for c in df.columns if c.lower() not in taken])
 
 
+def keeping_columns(df: DataFrame, taken: Sequence[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``work`` keeps of ``df``, with the columns of ``df`` alone. Those that
+    are named like one of ``taken``, which ``work`` uses itself, have other names meanwhile."""
+    names = {n.lower() for n in taken}
+    used = {c.lower() for c in df.columns}
+    free = (f"_own{i}" for i in count() if f"_own{i}" not in used)
+    aside = {c: next(free) for c in df.columns if c.lower() in names}
+    done = work(df.withColumnsRenamed(aside))
+    return done.select(*[F.col(f"`{aside.get(c, c).replace('`', '``')}`").alias(c) for c in df.columns])
+
+
 def with_text_columns(
     df: DataFrame,
     compute: Callable[[pa.Array], Sequence[pa.Array]],

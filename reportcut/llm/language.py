@@ -20,7 +20,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportcut.llm.frames import with_text_columns, without
+from reportcut.llm.frames import keeping_columns, with_text_columns
 from reportcut.llm.words import Chunk, chunks
 
 UNKNOWN = "und"
@@ -28,6 +28,8 @@ ORDER = 4
 #: The model is fitted on about so many texts of a language, of at most so many characters.
 SAMPLE_TEXTS = 1500
 SAMPLE_CHARS = 50_000
+#: A language with fewer texts has them all counted, and the usual bounds.
+MEASURED_TEXTS = 80
 #: Share of a language's own texts that set how far a text may be from the usual. The
 #: rest, such as texts with a wrong label, have no say.
 USUAL_SHARE = 0.99
@@ -176,7 +178,8 @@ def _sample(labelled: DataFrame, texts: int, chars: int) -> DataFrame:
     usable = labelled.where((F.length("text") <= chars) & F.col("text").isNotNull() & F.col("lang").isNotNull())
     sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / (1 << 40)
-    return usable.select("lang", "text").join(sizes, "lang").where(draw * F.col("_n") < texts).drop("_n")
+    # One row per language, so that no text is moved.
+    return usable.select("lang", "text").join(F.broadcast(sizes), "lang").where(draw * F.col("_n") < texts)
 
 
 def fit(labelled: DataFrame, order: int = ORDER, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> Model:
@@ -184,10 +187,10 @@ def fit(labelled: DataFrame, order: int = ORDER, texts: int = SAMPLE_TEXTS, char
 
     The model comes from a sample of about ``texts`` texts per language, none longer
     than ``chars``; every fourth of them measures what is usual and stays out of the
-    counts. Only n-gram counts and per-text figures of the sample reach the driver.
+    counts, unless the language has few. Only n-gram counts and per-text figures of the sample reach the driver.
     """
     sample = _sample(labelled, texts, chars)
-    measures = F.pmod(F.xxhash64("text", F.lit("measure")), F.lit(4)) == 0
+    measures = (F.pmod(F.xxhash64("text", F.lit("measure")), F.lit(4)) == 0) & (F.col("_n") >= MEASURED_TEXTS)
 
     def count(batches):
         for batch in batches:
@@ -199,7 +202,7 @@ def fit(labelled: DataFrame, order: int = ORDER, texts: int = SAMPLE_TEXTS, char
                     [pa.array([lang] * len(keys), pa.string()), pa.array(keys.view(np.int64)), pa.array(n)], ["lang", "gram", "n"]
                 )
 
-    counted = sample.where(~measures).mapInArrow(count, "lang string, gram long, n long")
+    counted = sample.where(~measures).select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
     table = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().sort_by([("lang", "ascending"), ("gram", "ascending")])
     languages = sorted(table["lang"].unique().to_pylist())
     if not languages:
@@ -217,7 +220,7 @@ def fit(labelled: DataFrame, order: int = ORDER, texts: int = SAMPLE_TEXTS, char
             own = entropy[np.arange(len(entropy)), column]
             yield pa.RecordBatch.from_arrays([pa.array(column, pa.int32()), pa.array(own), pa.array(size)], ["lang", "entropy", "size"])
 
-    seen = sample.where(measures).mapInArrow(measure, "lang int, entropy double, size long").toArrow()
+    seen = sample.where(measures).select("lang", "text").mapInArrow(measure, "lang int, entropy double, size long").toArrow()
     usual, slack = np.full(len(languages), 3.0), np.full(len(languages), 5.0)
     for column in range(len(languages)):
         own = seen.filter(pa.compute.and_(pa.compute.equal(seen["lang"], column), pa.compute.greater(seen["size"], 0)))
@@ -271,5 +274,6 @@ def predicted_languages(docs: DataFrame) -> DataFrame:
 
 def recognised_documents(docs: DataFrame) -> DataFrame:
     """The documents written in one of the languages, with their own columns."""
-    found = identify(docs, fit(docs.where(~held_out())))
-    return without(found.where(~F.col("lang_rejected")), ["lang_pred", "lang_score", "lang_rejected"])
+    model = fit(docs.where(~held_out()))
+    taken = ["lang_pred", "lang_score", "lang_rejected"]
+    return keeping_columns(docs, taken, lambda own: identify(own, model).where(~F.col("lang_rejected")))

@@ -63,6 +63,26 @@ HEADERS = {
 }
 
 
+#: Words that tell licences of one kind apart. Where a short notice has one, so must a text.
+TELLING = {
+    "Apache-2.0": "apache 2",
+    "MIT": "mit",
+    "GPL-2.0": "general 2",
+    "GPL-3.0": "general 3",
+    "LGPL-2.1": "lesser 2 1",
+    "LGPL-3.0": "lesser 3",
+    "AGPL-3.0": "affero 3",
+    "MPL-2.0": "mozilla 2",
+    "EPL-2.0": "eclipse 2",
+    "BSD-3-Clause": "bsd",
+    "CC-BY-4.0": "by attribution 4",
+    "CC-BY-SA-4.0": "sa sharealike 4",
+    "CC-BY-NC-4.0": "nc noncommercial 4",
+}
+#: Longer notices are full texts, which a single word doesn't turn into others.
+SHORT_WORDS = 60
+
+
 @lru_cache(maxsize=1)
 def known_notices() -> dict[str, tuple[str, ...]]:
     """Short notices, file headers and own texts of all known licences."""
@@ -108,17 +128,29 @@ def align(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def _coverage(notice: list[int], text: list[int]) -> float:
+class Stretch(NamedTuple):
+    """The words of a text from ``first`` up to ``last`` that a notice aligns with, and the
+    aligned share."""
+
+    coverage: float
+    first: int
+    last: int
+
+
+def _coverage(notice: Notice, text: list[int]) -> Stretch:
     """Aligned words as a share of the notice, or of their stretch of text if longer,
-    for the stretch where it is largest."""
-    places = np.array([j for _, j in align(notice, text)], dtype=np.int64)
-    best = 0.0
+    for the stretch where it is largest; 0 if the notice's telling words aren't in it."""
+    aligned = align(notice.words, text)
+    places = np.array([j for _, j in aligned], dtype=np.int64)
+    best = Stretch(0.0, 0, 0)
     for first in range(len(places)):
-        if (len(places) - first) / len(notice) <= best:
+        if (len(places) - first) / len(notice.words) <= best.coverage:
             break
-        shares = np.arange(1, len(places) - first + 1) / np.maximum(places[first:] - places[first] + 1, len(notice))
-        best = max(best, float(shares.max()))
-    return best
+        shares = np.arange(1, len(places) - first + 1) / np.maximum(places[first:] - places[first] + 1, len(notice.words))
+        if shares.max() > best.coverage:
+            best = Stretch(float(shares.max()), int(places[first]), int(places[first + shares.argmax()]) + 1)
+    there = {notice.words[i] for i, j in aligned if best.first <= j < best.last}
+    return best if notice.telling <= there else Stretch(0.0, 0, 0)
 
 
 class Notice(NamedTuple):
@@ -129,6 +161,7 @@ class Notice(NamedTuple):
     words: list[int]
     hits: int
     reach: int
+    telling: frozenset[int]
 
 
 class Index(NamedTuple):
@@ -141,6 +174,10 @@ class Index(NamedTuple):
     owners: np.ndarray
 
 
+def _hashes(text: str) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *[words(c, ALPHANUMERIC).hashes for c in chunks(pa.array([text]))]])
+
+
 def index_notices(notices: dict[str, Sequence[str]], least: float) -> list[Index]:
     """Long notices are found by word pairs, short ones by single words.
 
@@ -149,12 +186,14 @@ def index_notices(notices: dict[str, Sequence[str]], least: float) -> list[Index
     """
     by_size: dict[int, list[tuple[Notice, np.ndarray]]] = {}
     for name, texts in notices.items():
+        telling = frozenset(_hashes(TELLING.get(name, "")).tolist())
         for text in texts:
-            hashes = np.concatenate([np.zeros(0, np.uint64), *[words(c, ALPHANUMERIC).hashes for c in chunks(pa.array([text]))]])
+            hashes = _hashes(text)
             if n := len(hashes):
                 pairs = ceil((3 * least - 2) * n - 1 - 1e-9)
                 size, hits = (2, pairs) if pairs >= 8 else (1, max(ceil(least * n - 1e-9), 1))
-                notice = Notice(name, hashes.tolist(), hits, int(n / max(least, 0.1) + 1e-9))
+                own = telling & frozenset(hashes.tolist()) if n <= SHORT_WORDS else frozenset()
+                notice = Notice(name, hashes.tolist(), hits, int(n / max(least, 0.1) + 1e-9), own)
                 by_size.setdefault(size, []).append((notice, np.unique(ngram_hashes(hashes, size))))
     out = []
     for size, found in by_size.items():
@@ -178,22 +217,35 @@ def _candidates(hashes: np.ndarray, rows: np.ndarray, index: Index) -> Iterator[
         yield notice, places[near], row[near]
 
 
+def _best_of_each_place(found: list[tuple[Stretch, int, str]]) -> dict[str, float]:
+    """Of notices that align with the same words of a text, the one with the best coverage,
+    and of equals the longest."""
+    out: dict[str, float] = {}
+    kept: list[Stretch] = []
+    for stretch, _, name in sorted(found, key=lambda x: (-x[0].coverage, -x[1], x[2])):
+        if all(stretch.last <= other.first or other.last <= stretch.first for other in kept):
+            kept.append(stretch)
+            out.setdefault(name, stretch.coverage)
+    return out
+
+
 def find_notices(texts: pa.Array, indexes: list[Index], least: float) -> list[dict[str, float]]:
     """The notices in each text with their coverage."""
-    out: list[dict[str, float]] = [{} for _ in range(len(texts))]
+    found: list[list[tuple[Stretch, int, str]]] = [[] for _ in range(len(texts))]
     for chunk in chunks(texts):
         hashes, rows = words(chunk, ALPHANUMERIC)
         for notice, places, in_rows in (x for index in indexes for x in _candidates(hashes, rows, index)):
             step, done = max(len(notice.words) // 8, 1), 0
             for place, row in zip(places.tolist(), in_rows.tolist()):
-                found = out[chunk.first + row]
-                if place < done or found.get(notice.name) == 1:
+                if place < done:
                     continue
-                own = hashes[max(place - step, rows[row]) : min(place + step + notice.reach, rows[row + 1])].tolist()
-                done, coverage = min(place + step, rows[row + 1]), _coverage(notice.words, own)
+                begin = max(place - step, int(rows[row]))
+                own = hashes[begin : min(place + step + notice.reach, rows[row + 1])].tolist()
+                done, (coverage, first, last) = min(place + step, rows[row + 1]), _coverage(notice, own)
                 if coverage >= least:
-                    found[notice.name] = max(coverage, found.get(notice.name, 0))
-    return out
+                    found[chunk.first + row].append((Stretch(coverage, begin + first, begin + last), len(notice.words), notice.name))
+                    done = max(done, begin + last if coverage == 1 else done)
+    return [_best_of_each_place(own) for own in found]
 
 
 def scan_licenses(
@@ -202,8 +254,8 @@ def scan_licenses(
     """Append ``licenses``: the notices that each whole text holds, with the share of
     their words that align (``name``, ``coverage``), best first and then by name.
 
-    Null and empty texts hold none. Of notices that say nearly the same, all that reach
-    ``least`` are listed. A licence may have several notices, of which the best counts. A
+    Null and empty texts hold none. Of notices that align with the same words, the best
+    is listed. A licence may have several notices, of which the best counts. A
     column named ``licenses`` is replaced.
     """
     notices = known_notices() if notices is None else notices

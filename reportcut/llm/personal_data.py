@@ -24,7 +24,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportcut.llm.frames import without
+from reportcut.llm.frames import keeping_columns, without
 from reportcut.session import reliable_checkpoint
 
 #: In the order in which spans are listed.
@@ -318,8 +318,14 @@ def span_report(docs: DataFrame) -> DataFrame:
 
 def redacted(docs: DataFrame) -> DataFrame:
     """The documents with each span replaced by its kind, as in ``[EMAIL]``; spans that
-    overlap are replaced together. ``n_chars`` follows the text where it exists."""
-    found = personal_spans(docs, fit(docs))
+    overlap are replaced together. ``n_chars`` follows the text where it exists, and all
+    other columns stay as they are."""
+    model = fit(docs)
+    return keeping_columns(docs, ["certain_spans", "personal_spans", "_spans"], lambda own: _redact(own, model))
+
+
+def _redact(docs: DataFrame, model: Trees) -> DataFrame:
+    found = personal_spans(docs, model)
 
     def merge(done: Column, s: Column) -> Column:
         last = F.element_at(done, -1)
@@ -343,4 +349,4 @@ def redacted(docs: DataFrame) -> DataFrame:
     out = found.withColumn("text", new)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.size("_spans") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return out.select(docs.columns)
+    return out

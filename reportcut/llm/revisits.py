@@ -63,8 +63,10 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     URL or time. Only resolved rows have ``refers_to``, ``payload_digest`` and
     ``headers``: those of the response, replaced by the revisit's where they don't
     describe the body. At equal times the smaller ``record_id`` came first.
+    A repeated row is one capture.
     """
     headers = _lower_names(F.col("headers"))
+    captures = captures.dropDuplicates(["record_id", "url", "captured_at", "status"])
     rows = captures.where(F.col("status").isin(200, 304)).select(
         "record_id", canonical_url(F.col("url")).alias("url"), "captured_at", "status", headers.alias("headers"), "payload_digest"
     )

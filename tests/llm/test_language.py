@@ -26,3 +26,17 @@ def test_one_wrong_label_lets_no_foreign_texts_in(spark, labelled):
     assert {r.lang for r in language.identify(short, model).where("lang_rejected").collect()} == set(FOREIGN)
     own = language.identify(labelled.where(F.col("text").rlike("[a-z]")), model)
     assert own.where("lang_rejected").count() <= 0.01 * own.count()
+
+
+def test_rare_languages_are_learnt(spark, labelled):
+    rare = spark.createDataFrame([(lang, text * 5) for lang, text in FOREIGN.items()], "lang string, text string")
+    model = language.fit(labelled.unionByName(rare))
+    assert set(FOREIGN) <= set(model.languages)
+    assert {r.lang: r.lang_pred for r in language.identify(rare, model).collect()} == {lang: lang for lang in FOREIGN}
+
+
+def test_odd_texts(spark, labelled):
+    model = language.fit(labelled)
+    odd = spark.createDataFrame([(None, 1), ("", 2), ("123 !?", 3)], "text string, lang long")
+    assert [tuple(r)[1:] for r in language.identify(odd, model, keep_text=False).collect()] == [("und", 0.0, True)] * 3
+    assert language.identify(odd, language.fit(labelled.where("false"))).where("lang_rejected").count() == 3

@@ -60,3 +60,12 @@ def test_own_texts_and_file_headers(spark):
     docs = spark.createDataFrame([(i, text) for i, _, text in rows], "doc_id long, text string")
     found = {r.doc_id: {x.name: x.coverage for x in r.licenses} for r in licenses.scan_licenses(docs).collect()}
     assert {i: found[i].get(name, 0) > 0.95 for i, name, _ in rows} == {i: True for i, _, _ in rows}
+
+
+def test_one_licence_for_each_notice(spark):
+    """No notice is taken for one of another licence, however alike they read."""
+    rows = [(name, text) for name, texts in licenses.known_notices().items() for text in texts]
+    rows += [(None, "Released under the BSD License."), ("CC-BY-NC-4.0", "Text. Licensed under CC BY-NC 4.0. More text.")]
+    docs = spark.createDataFrame([(i, f"Some words before. {text}\nAnd some after.") for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: [x.name for x in r.licenses] for r in licenses.scan_licenses(docs).collect()}
+    assert found == {i: [name] if name else [] for i, (name, _) in enumerate(rows)}

@@ -56,3 +56,9 @@ def test_headers_merge_and_odd_rows(spark):
 )
 def test_canonical_url(spark, url, expected):
     assert spark.range(1).select(revisits.canonical_url(F.lit(url))).first()[0] == expected
+
+
+def test_repeated_rows_are_one_capture(spark):
+    rows = [(1, "http://a.org/", 10, 200, {"ETag": "x"}, "d"), (2, "http://a.org/", 20, 304, {"ETag": "x"}, None)] * 2
+    found = revisits.resolve_revisits(frame(spark, rows)).collect()
+    assert [(r.record_id, r.refers_to) for r in found] == [(2, 1)]
