@@ -12,11 +12,15 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reportcut import layouts as L
 from reportcut.plans import analytics as A
 from reportcut.plans import batch as B
 from reportcut.plans import consumers as CN
+from reportcut.plans import deidentified as DI
+from reportcut.plans import drift as DR
+from reportcut.plans import erasure as ER
 from reportcut.plans import histories as H
 from reportcut.plans import latest as LT
 from reportcut.plans import loads as LD
@@ -24,6 +28,7 @@ from reportcut.plans import portfolio as PF
 from reportcut.plans import residences as RD
 from reportcut.plans import risk as RK
 from reportcut.plans import tables as TB
+from reportcut.plans import vintages as VT
 from reportcut.session import checkpoint_dir
 from reportcut.sources import reports as SR
 from reportcut.streaming import alerts as AL
@@ -518,6 +523,21 @@ def credit_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.credit_attributes(reports(spark, data_dir))
 
 
+def attribute_drift(spark: SparkSession, data_dir: str, first: str = "202101", last: str = "202112") -> DataFrame:
+    """How far each credit attribute has moved in each month from a reference period."""
+    return DR.attribute_drift(credit_attributes(spark, data_dir), first, last)
+
+
+def deidentified_extract(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Consumers' credit attributes for analysts who may not know who they are."""
+    return DI.deidentified_extract(reports(spark, data_dir), k)
+
+
+def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of accounts opened in the same year that has been 90 days late, by age."""
+    return VT.vintage_curves(monitored_reports(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Loads.  Without a destination, output goes to a new folder under the
 # session's shared checkpoint folder.
@@ -628,6 +648,25 @@ def upsert_latest_reports(spark: SparkSession, data_dir: str, store: str | None
     return LT.upsert_latest_reports(reports(spark, data_dir), target)
 
 
+def erase_consumers(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | LD.Destination | None = None,
+    consumers: DataFrame | None = None,
+) -> DataFrame:
+    """Erase persons from the stored typed tables: by default those whose death a report
+    tells of, from tables that are first loaded with all reports."""
+    if destination is None:
+        destination = default_destination(spark, "erasure")
+        landed = reports(spark, data_dir)
+        first, last = landed.agg(F.min("file_date"), F.max("file_date")).first()
+        if first is not None:
+            LD.load_typed(landed, destination, (first.year, first.month), (last.year, last.month))
+    if consumers is None:
+        consumers = ER.deceased_consumers(spark, destination)
+    return ER.erase_consumers(consumers, destination)
+
+
 def consumer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report ids grouped into people by identity number or name and birth date."""
     return CN.consumer_identity_clusters(screened_all(spark, data_dir))

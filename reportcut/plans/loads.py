@@ -154,7 +154,7 @@ def write_batches(df: DataFrame, destination: str | Destination, target: str, mo
     return {m: int(observed.get(f"m{m}", 0) or 0) for m in months}
 
 
-def _empty_batches(df: DataFrame, destination: Destination, target: str, batches: set[tuple[str, str]]) -> None:
+def empty_batches(df: DataFrame, destination: Destination, target: str, batches: set[tuple[str, str]]) -> None:
     """Overwrite batches of a stored table with no rows."""
     if batches:
         empty = df.sparkSession.createDataFrame([], df.drop(MONTH, BATCH).schema)
@@ -174,7 +174,7 @@ def write_months(df: DataFrame, destination: str | Destination, target: str, mon
     stale = {(m, b) for m, b in stored if m in counts and (b != FULL_LOAD or counts[m] == 0)}
     if target == L.HEADER:
         stale |= {(m, FULL_LOAD) for m, n in counts.items() if n == 0}
-    _empty_batches(df, dest, target, stale)
+    empty_batches(df, dest, target, stale)
     return counts
 
 
@@ -491,20 +491,22 @@ def load_stream_batch(batch: DataFrame, destination: str | Destination, stream_i
         counts = write_batches(df.withColumn(BATCH, F.lit(name)), destination, target, months)
         if repeats:
             stored = _stored_batches(spark, destination.table(target))
-            _empty_batches(df, destination, target, {(m, b) for m, b in stored if b == name and not counts.get(m)})
+            empty_batches(df, destination, target, {(m, b) for m, b in stored if b == name and not counts.get(m)})
         return counts
 
     names = [t.output_name(L.TYPED) for t in L.TYPED_TABLES]
     _write_typed(batch, dest, names, True, sorted(reaches), run, write, lambda df, target: landed_since(df, loads, target))
 
 
-def stored_table(spark: SparkSession, destination: str | Destination, target: str) -> DataFrame | None:
-    """A stored typed table with its ``file_month``, whichever loads wrote it."""
+def stored_table(spark: SparkSession, destination: str | Destination, target: str, with_batch: bool = False) -> DataFrame | None:
+    """A stored typed table with its ``file_month``, whichever loads wrote it, and if asked
+    for with the ``load_batch`` of each row."""
     dest = as_destination(destination)
     if not path_exists(spark, dest.table(target)):
         return None
     schema = TB.stored_schema(target).add(MONTH, "string").add(BATCH, "string")
-    return spark.read.format(dest.fmt).schema(schema).options(**dest.options).load(dest.table(target)).drop(BATCH)
+    stored = spark.read.format(dest.fmt).schema(schema).options(**dest.options).load(dest.table(target))
+    return stored if with_batch else stored.drop(BATCH)
 
 
 def finished_targets(ledger: DataFrame, profile: str, file_month: str) -> set[str]:
