@@ -34,6 +34,7 @@ SAMPLE_TEXTS = 4000
 #: Share of a kind's added spans that must be right in the texts left out of the fit.
 PRECISION = 0.99
 _LEAST_EXAMPLES = 20
+_BLOCK = 64
 
 # Each may start only where a run of its first signs does, or where the last match
 # ended. That finds the same spans as a search from every sign, but in linear time.
@@ -76,6 +77,22 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _running_sums(numbers: Column) -> Column:
+    """For each number the sum up to it. Sums of whole blocks come first, so that a number
+    adds up its own block only, and no array is built element by element."""
+
+    def total(values: Column, start: Column | int, size: Column | int) -> Column:
+        return F.aggregate(F.slice(values, start, size), F.lit(0), lambda a, b: a + b)
+
+    def add(numbers: Column) -> Column:
+        block = lambda i: F.floor(i / _BLOCK).cast("int")
+        totals = F.transform(F.sequence(F.lit(0), block(F.size(numbers))), lambda b: total(numbers, b * _BLOCK + 1, _BLOCK))
+        before = _with(totals, lambda totals: F.transform(totals, lambda _, b: total(totals, 1, b)))
+        return _with(before, lambda before: F.transform(numbers, lambda _, i: F.get(before, block(i)) + total(numbers, block(i) * _BLOCK + 1, i % _BLOCK + 1)))
+
+    return _with(numbers, add)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """All matches with their places, end exclusive, and the text beside them."""
 
@@ -87,18 +104,19 @@ def _matches(text: Column, pattern: str) -> Column:
             F.left(F.get(between, i + 1), F.lit(_CONTEXT)).alias("after"),
         )
 
+    def span(ends: Column) -> Callable[[Column, Column], Column]:
+        return lambda x, i: F.struct(
+            (F.get(ends, i) - F.length(x["match"])).alias("start"), F.get(ends, i).alias("end"), x["match"], x["before"], x["after"]
+        )
+
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = _with(F.split(text, pattern, -1), lambda between: F.transform(found, part(between)))
-    span = "struct<start:int,end:int,match:string,before:string,after:string>"
 
-    def add(done: Column, x: Column) -> Column:
-        start = done["at"] + x["gap"]
-        end = start + F.length(x["match"])
-        new = F.struct(start.alias("start"), end.alias("end"), x["match"].alias("match"), x["before"].alias("before"), x["after"].alias("after"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(new)).alias("spans"))
+    def placed(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda x: x["gap"] + F.length(x["match"]))
+        return _with(_running_sums(lengths), lambda ends: F.transform(parts, span(ends)))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
-    return F.aggregate(parts, nothing, add, lambda done: done["spans"])
+    return _with(parts, placed)
 
 
 def _digits(value: Column) -> Column:
@@ -280,6 +298,19 @@ def _overlap(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (a["end"] > b["start"])
 
 
+def _in_blocks(spans: Column) -> Column:
+    """Runs of spans, each with the place that it takes up."""
+    runs = F.transform(F.sequence(F.lit(0), F.floor(F.size(spans) / _BLOCK).cast("int")), lambda b: F.slice(spans, b * _BLOCK + 1, _BLOCK))
+    ends = lambda run: F.array_max(F.transform(run, lambda s: s["end"]))
+    starts = lambda run: F.array_min(F.transform(run, lambda s: s["start"]))
+    return F.transform(runs, lambda run: F.struct(starts(run).alias("start"), ends(run).alias("end"), run.alias("spans")))
+
+
+def _overlaps_any(blocks: Column, span: Column) -> Column:
+    """Whether a span overlaps one of those in ``blocks``; most blocks needn't be searched."""
+    return F.exists(blocks, lambda b: F.coalesce(_overlap(b, span), F.lit(False)) & F.exists(b["spans"], lambda s: _overlap(s, span)))
+
+
 def personal_spans(docs: DataFrame, model: Trees) -> DataFrame:
     """Append ``certain_spans`` and ``personal_spans``: the certain ones and those that
     the trees add beside them, as ``(kind, start, end)`` by kind and place.
@@ -293,9 +324,10 @@ def personal_spans(docs: DataFrame, model: Trees) -> DataFrame:
     if not model.thresholds:
         return docs.withColumn("personal_spans", F.col("certain_spans"))
     least = F.create_map(*[F.lit(x) for kind, t in model.thresholds.items() for x in (KINDS.index(kind), t)])
-    added = F.filter(
-        proposed_spans(text),
-        lambda x: ~x["fails"] & ~F.exists("certain_spans", lambda s: _overlap(s, x["span"])) & F.coalesce(_score(model.trees, x["features"]) >= F.try_element_at(least, x["span"]["kind"]), F.lit(False)),
+    likely = lambda x: F.coalesce(_score(model.trees, x["features"]) >= F.try_element_at(least, x["span"]["kind"]), F.lit(False))
+    added = _with(
+        _in_blocks(F.col("certain_spans")),
+        lambda blocks: F.filter(proposed_spans(text), lambda x: ~x["fails"] & ~_overlaps_any(blocks, x["span"]) & likely(x)),
     )
     return docs.withColumn("personal_spans", F.array_sort(F.concat("certain_spans", F.transform(added, lambda x: x["span"]))))
 

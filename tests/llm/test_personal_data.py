@@ -47,6 +47,7 @@ TEXTS = [
     "+4111 1111 1111 1111",
     "9" * 30_000 + " " + "x" * 30_000 + "@",
     "x1@y2.com " * 300,
+    "a@b.c 1.2.3.4 +12345678 " * 64,
 ]
 
 
