@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reportcut.llm.words import SPACED, chunks, ngram_hashes, words
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 _PIECE_BYTES = 12 << 20
 _BUCKET_BYTES = 24 << 20

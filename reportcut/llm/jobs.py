@@ -36,7 +36,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document's words are by the word pairs of all other documents."""
+    """How likely each document's words are by the runs of up to three words in all others."""
     return fluency.score_documents(read_table(spark, data_dir, "documents"))
 
 
