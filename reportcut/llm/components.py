@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportcut.session import reliable_checkpoint
+from reportcut.session import reliable_checkpoint, stored_rounds
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,29 +14,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In every round a node takes the smallest label around it and then that label's
     own label, so the rounds grow with the logarithm of the longest path. Each round
-    is checkpointed. No node's edges have to meet in one task: the minimum is taken
+    is stored. No node's edges have to meet in one task: the minimum is taken
     before rows are dealt out, and adaptive execution splits the joins.
     """
     edges = edges.where("a <> b")
-    edges = reliable_checkpoint(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = reliable_checkpoint(
-        edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("component"))
-    )
-    while True:
-        around = (
-            edges.join(labels.withColumnRenamed("node", "b"), "b")
-            .groupBy(F.col("a").alias("node"))
-            .agg(F.min("component").alias("lowest"))
+    with stored_rounds(edges.sparkSession) as stored:
+        edges = stored(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+        labels = stored(
+            edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b")).select("node", F.least("node", "b").alias("component"))
         )
-        nearest = labels.join(around, "node").select("node", "component", F.least("component", "lowest").alias("next"))
-        jumps = labels.select(F.col("node").alias("next"), F.col("component").alias("jump"))
-        moved = reliable_checkpoint(
-            nearest.join(jumps, "next", "left").select(
-                "node",
-                F.least("next", "jump").alias("component"),
-                (F.col("component") != F.least("next", "jump")).alias("moved"),
+        while True:
+            around = (
+                edges.join(labels.withColumnRenamed("node", "b"), "b")
+                .groupBy(F.col("a").alias("node"))
+                .agg(F.min("component").alias("lowest"))
             )
-        )
-        labels = moved.select("node", "component")
-        if moved.where("moved").isEmpty():
-            return labels
+            nearest = labels.join(around, "node").select("node", "component", F.least("component", "lowest").alias("next"))
+            jumps = labels.select(F.col("node").alias("next"), F.col("component").alias("jump"))
+            moved = stored(
+                nearest.join(jumps, "next", "left").select(
+                    "node",
+                    F.least("next", "jump").alias("component"),
+                    (F.col("component") != F.least("next", "jump")).alias("moved"),
+                )
+            )
+            labels = moved.select("node", "component")
+            if moved.where("moved").isEmpty():
+                return reliable_checkpoint(labels)

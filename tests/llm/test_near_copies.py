@@ -88,6 +88,12 @@ def test_components_of_a_long_chain(spark):
     assert dict(map(tuple, found.collect())) == {i: 0 for i in range(301)} | {500: 500, 501: 500}
 
 
+def test_size_estimates_of_components_stay_small(spark):
+    edges = [(i, i + 1) for i in range(300)]
+    found = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 70
+
+
 def test_overlaps_of_blocks():
     rng = np.random.default_rng(1)
     sets = [np.unique(rng.integers(0, 50, rng.integers(1, 40))) for _ in range(20)]
