@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportcut.llm.frames import limit_batches, release_memory
-from reportcut.session import reliable_checkpoint
+from reportcut.session import reliable_checkpoint, stored_rounds
 
 MIN_LETTERS = 5
 MIN_COUNT = 3
@@ -223,10 +223,12 @@ def spelling_forms(words: DataFrame, ratio: int = 2) -> DataFrame:
     forms = reliable_checkpoint(forms)
     # Counts grow with every step, so that chains end; each round doubles the steps taken.
     roots = forms.where("form is not null").select("word", F.col("form").alias("root"))
-    while True:
-        onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = reliable_checkpoint(roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
-        roots = moved.select("word", "root")
-        if moved.where("moved").isEmpty():
-            break
+    with stored_rounds(words.sparkSession) as stored:
+        while True:
+            onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
+            moved = stored(roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
+            roots = moved.select("word", "root")
+            if moved.where("moved").isEmpty():
+                roots = reliable_checkpoint(roots)
+                break
     return forms.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

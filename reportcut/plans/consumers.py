@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reportcut.plans import analytics as A
 from reportcut.plans import tables as TB
-from reportcut.session import reliable_checkpoint
+from reportcut.session import reliable_checkpoint, stored_rounds
 
 
 def identity_memberships(screened: DataFrame) -> DataFrame:
@@ -50,24 +50,25 @@ def connected_labels(memberships: DataFrame) -> DataFrame:
     # Written out first, so that the join with a very large group can be split.
     hubs = reliable_checkpoint(keyed.groupBy("grp").agg(F.min("id").alias("other")))
     spokes = keyed.join(hubs, "grp").where(F.col("id") != F.col("other")).select("id", "other")
-    links = reliable_checkpoint(spokes.union(spokes.select("other", "id")).distinct())
-    labels = reliable_checkpoint(members.select("id").distinct().withColumn("label", F.col("id")))
-    while True:
-        around = (
-            links.join(labels.withColumnRenamed("id", "other"), "other").groupBy("id").agg(F.min("label").alias("lowest"))
-        )
-        nearest = labels.join(around, "id", "left").select("id", "label", F.least("label", "lowest").alias("nearest"))
-        jumps = labels.select(F.col("id").alias("nearest"), F.col("label").alias("jump"))
-        new_label = F.least("nearest", "jump")
-        updated = nearest.join(jumps, "nearest").select(
-            "id", new_label.alias("label"), (new_label < F.col("label")).alias("_moved")
-        )
-        # The round's changed labels are counted while its checkpoint is written.
-        moved = Observation(f"moved_{uuid.uuid4().hex[:8]}")
-        updated = reliable_checkpoint(updated.observe(moved, F.count(F.when(F.col("_moved"), 1)).alias("n")))
-        labels = updated.select("id", "label")
-        if (moved.get.get("n") or 0) == 0:
-            return labels
+    with stored_rounds(members.sparkSession) as stored:
+        links = stored(spokes.union(spokes.select("other", "id")).distinct())
+        labels = stored(members.select("id").distinct().withColumn("label", F.col("id")))
+        while True:
+            around = (
+                links.join(labels.withColumnRenamed("id", "other"), "other").groupBy("id").agg(F.min("label").alias("lowest"))
+            )
+            nearest = labels.join(around, "id", "left").select("id", "label", F.least("label", "lowest").alias("nearest"))
+            jumps = labels.select(F.col("id").alias("nearest"), F.col("label").alias("jump"))
+            new_label = F.least("nearest", "jump")
+            updated = nearest.join(jumps, "nearest").select(
+                "id", new_label.alias("label"), (new_label < F.col("label")).alias("_moved")
+            )
+            # The round's changed labels are counted while it is written.
+            moved = Observation(f"moved_{uuid.uuid4().hex[:8]}")
+            updated = stored(updated.observe(moved, F.count(F.when(F.col("_moved"), 1)).alias("n")))
+            labels = updated.select("id", "label")
+            if (moved.get.get("n") or 0) == 0:
+                return reliable_checkpoint(labels)
 
 
 def consumer_identity_clusters(screened: DataFrame) -> DataFrame:
