@@ -9,8 +9,8 @@ Those that only lack the strict sign may be right, so nothing is learnt from the
 kind's threshold is the lowest at which texts left out of the fit show almost no
 wrong span.
 
-All of it is column expressions within a document's row: nothing is shuffled but the
-sample for the fit, and no text leaves the JVM.
+All of it is column expressions within a document's row: nothing is shuffled but how
+often each example of the fit occurs, and no text leaves the JVM.
 """
 
 from __future__ import annotations
@@ -29,8 +29,6 @@ from reportcut.session import reliable_checkpoint
 
 #: In the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone")
-#: The trees are fitted on about so many texts with an ``@`` or a digit.
-SAMPLE_TEXTS = 4000
 #: Share of a kind's added spans that must be right in the texts left out of the fit.
 PRECISION = 0.99
 _LEAST_EXAMPLES = 20
@@ -250,21 +248,19 @@ def _score(trees: list[tuple], features: Column) -> Column:
     return reduce(lambda a, b: a + b, [walk(tree) * weight for weight, tree in trees])
 
 
-def fit(docs: DataFrame, texts: int = SAMPLE_TEXTS, precision: float = PRECISION) -> Trees:
-    """Learn to tell spans by form and context from about ``texts`` of the documents.
+def fit(docs: DataFrame, precision: float = PRECISION) -> Trees:
+    """Learn to tell spans by form and context from all of the documents.
 
     Proposals that are certain spans of their kind are right. Wrong are others that fail
     a check or are certain spans of another kind. The rest lack no more than a strict
-    sign and count neither in the fit nor for the thresholds, which half of the sample
-    sets. With too few examples of either sort, and for a kind
+    sign and count neither in the fit nor for the thresholds. One half of the texts fits
+    the trees, the other sets the thresholds. Examples with the same features are one row
+    with their number as its weight. With too few examples of either sort, and for a kind
     without any right one, no span is added to the certain ones.
     """
     overlaps = lambda s: _overlap(s, F.col("x.span"))
     own = F.exists("certain", lambda s: (s["kind"] == F.col("x.span.kind")) & overlaps(s))
-    able = docs.select(F.coalesce("text", F.lit("")).alias("text")).where(F.col("text").rlike("[0-9@]"))
-    share = texts / max(able.count(), 1)
-    sample = able.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < share * (1 << 40))
-    examples = sample.select(
+    examples = docs.select(F.coalesce("text", F.lit("")).alias("text")).where(F.col("text").rlike("[0-9@]")).select(
         F.pmod(F.xxhash64("text", F.lit("half")), F.lit(2)).alias("half"),
         certain_spans(F.col("text")).alias("certain"),
         proposed_spans(F.col("text")).alias("proposed"),
@@ -274,16 +270,16 @@ def fit(docs: DataFrame, texts: int = SAMPLE_TEXTS, precision: float = PRECISION
         F.col("x.features").alias("features"),
         F.when(own, 1.0).when(F.col("x.fails") | F.exists("certain", overlaps), 0.0).alias("label"),
     ).where("label is not null")
-    examples = reliable_checkpoint(examples)
+    examples = reliable_checkpoint(examples.groupBy("half", "kind", "features", "label").agg(F.count(F.lit(1)).cast("double").alias("n")))
     known = examples.where("half = 0")
-    sizes = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
+    sizes = {row["label"]: row["n"] for row in known.groupBy("label").agg(F.sum("n").alias("n")).collect()}
     if min(sizes.get(0.0, 0), sizes.get(1.0, 0)) < _LEAST_EXAMPLES:
         return Trees([], {})
-    model = GBTClassifier(maxDepth=4, maxIter=8, seed=1).fit(known.select(array_to_vector("features").alias("features"), "label"))
+    model = GBTClassifier(maxDepth=4, maxIter=8, seed=1, weightCol="n").fit(known.select(array_to_vector("features").alias("features"), "label", "n"))
     trees = [(weight, _tree(tree._java_obj.rootNode())) for weight, tree in zip(model.treeWeights, model.trees)]
-    scored = examples.where("half = 1").select("kind", "label", F.round(_score(trees, F.col("features")), 3).alias("score"))
+    scored = examples.where("half = 1").select("kind", "label", "n", F.round(_score(trees, F.col("features")), 3).alias("score"))
     thresholds: dict[str, float] = {}
-    by_score = scored.groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).orderBy("kind", F.desc("score"))
+    by_score = scored.groupBy("kind", "score").agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n")).orderBy("kind", F.desc("score"))
     right, n = dict.fromkeys(KINDS, 0.0), dict.fromkeys(KINDS, 0)
     for row in by_score.collect():
         kind = KINDS[row["kind"]]

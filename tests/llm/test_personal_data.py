@@ -88,6 +88,12 @@ def test_spans_without_the_strict_sign_are_no_wrong_examples(spark):
     assert [(r.text, r.wanted) for r in P.redacted(docs).where("text != wanted").collect()] == []
 
 
+def test_rare_examples_of_a_large_table_are_learnt(spark):
+    phones = [(f"call me: +1 ({200 + i}) 555-{1000 + 7 * i} today",) for i in range(100)]
+    others = [(f"order {10**9 + 7919 * i} of lot {i}",) for i in range(20_000)]
+    assert "phone" in P.fit(spark.createDataFrame(phones + others, "text string").repartition(4)).thresholds
+
+
 def test_redaction(spark, corpus):
     out = P.redacted(corpus)
     assert out.columns == corpus.columns
