@@ -258,17 +258,17 @@ def fit(docs: DataFrame, precision: float = PRECISION) -> Trees:
     with their number as its weight. With too few examples of either sort, and for a kind
     without any right one, no span is added to the certain ones.
     """
-    overlaps = lambda s: _overlap(s, F.col("x.span"))
-    own = F.exists("certain", lambda s: (s["kind"] == F.col("x.span.kind")) & overlaps(s))
+    span = F.col("x.span")
+    own = _overlaps_any(F.col("certain"), span, lambda s: s["kind"] == span["kind"])
     examples = docs.select(F.coalesce("text", F.lit("")).alias("text")).where(F.col("text").rlike("[0-9@]")).select(
         F.pmod(F.xxhash64("text", F.lit("half")), F.lit(2)).alias("half"),
-        certain_spans(F.col("text")).alias("certain"),
+        _with(certain_spans(F.col("text")), _in_blocks).alias("certain"),
         proposed_spans(F.col("text")).alias("proposed"),
     ).select("half", "certain", F.explode("proposed").alias("x")).select(
         "half",
         F.col("x.span.kind").alias("kind"),
         F.col("x.features").alias("features"),
-        F.when(own, 1.0).when(F.col("x.fails") | F.exists("certain", overlaps), 0.0).alias("label"),
+        F.when(own, 1.0).when(F.col("x.fails") | _overlaps_any(F.col("certain"), span), 0.0).alias("label"),
     ).where("label is not null")
     examples = reliable_checkpoint(examples.groupBy("half", "kind", "features", "label").agg(F.count(F.lit(1)).cast("double").alias("n")))
     known = examples.where("half = 0")
@@ -302,9 +302,10 @@ def _in_blocks(spans: Column) -> Column:
     return F.transform(runs, lambda run: F.struct(starts(run).alias("start"), ends(run).alias("end"), run.alias("spans")))
 
 
-def _overlaps_any(blocks: Column, span: Column) -> Column:
-    """Whether a span overlaps one of those in ``blocks``; most blocks needn't be searched."""
-    return F.exists(blocks, lambda b: F.coalesce(_overlap(b, span), F.lit(False)) & F.exists(b["spans"], lambda s: _overlap(s, span)))
+def _overlaps_any(blocks: Column, span: Column, wanted: Callable[[Column], Column] = lambda s: F.lit(True)) -> Column:
+    """Whether a span overlaps a wanted one of those in ``blocks``; most blocks needn't be searched."""
+    inside = lambda b: F.exists(b["spans"], lambda s: wanted(s) & _overlap(s, span))
+    return F.exists(blocks, lambda b: F.coalesce(_overlap(b, span), F.lit(False)) & inside(b))
 
 
 def personal_spans(docs: DataFrame, model: Trees) -> DataFrame:
