@@ -6,11 +6,10 @@ neither side is sorted and no text is moved. Reports are searched once for all t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import functools
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportcut import layouts as L
@@ -20,58 +19,29 @@ from reportcut.plans import tables as TB
 from reportcut.session import reliable_checkpoint
 from reportcut.sources import reports as SR
 
-_DIGEST = ["target_table", LD.MONTH, "digest"]
 
-
-def _digests(rows: DataFrame, target: str, count: Column) -> DataFrame:
-    """A digest of 128 bits for each row, in which nulls have their place."""
+def _digests(rows: DataFrame, target: str, stored: bool) -> DataFrame:
+    """A digest of 128 bits for each row, in which nulls have their place, and its side."""
     names = TB.stored_schema(target).names
     columns = [F.col(c) for c in names] + [F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in names])]
-    digest = F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit("second"), *columns).alias("b")).alias("digest")
-    return rows.select(F.lit(target).alias("target_table"), LD.MONTH, digest, count)
-
-
-def _counted(rows: DataFrame, side: str) -> DataFrame:
-    return reliable_checkpoint(rows.groupBy(*_DIGEST).agg(F.sum(side).alias(side)))
-
-
-def _side(parts: Sequence[Callable[[], DataFrame]], side: str) -> DataFrame:
-    """Digests of several tables with their counts. Each table is a job of its own, as one
-    plan of all would take longer to prepare than to run."""
-    with ThreadPoolExecutor(LD.TABLES_AT_ONCE) as pool:
-        done = list(pool.map(lambda part: _counted(part(), side), parts))
-    out = done[0]
-    for part in done[1:]:
-        out = out.unionAll(part)
-    return out
-
-
-def _expected(reports: DataFrame) -> DataFrame:
-    """Digests of what a full load of ``reports`` would store, each with its count."""
-    once = F.lit(1).cast("long").alias("expected")
-    screened = SR.full_reports(reports)
-    hits = S.find_segments(screened.withColumnRenamed("id", "bus_ptnr"), L.TYPED_TABLES, L.TYPED, ["bus_ptnr", "file_date"])
-    heads = TB.header_typed(screened).withColumn(LD.MONTH, SR.file_month(F.col("file_date")))
-    with LD.staged(hits) as found:
-
-        def segments(table: L.SegmentTable) -> DataFrame:
-            name = table.output_name(L.TYPED)
-            own = found.where((F.col(S.TARGET) == name) & S.keep_condition(table, L.TYPED))
-            return _digests(S.cut_fields(own, table, L.TYPED, [LD.MONTH]), name, once)
+    sides = [F.lit(int(own)).cast("long").alias(side) for side, own in (("stored", stored), ("expected", not stored))]
+    return rows.select(LD.MONTH, F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit("second"), *columns).alias("b"), *sides)
 
-        return _side([lambda: _digests(heads, L.HEADER, once), *[partial(segments, t) for t in L.TYPED_TABLES]], "expected")
 
-
-def _stored(spark: SparkSession, destination: str | LD.Destination) -> DataFrame:
-    """Digests of what a destination holds, each with its count."""
-
-    def digests(target: str) -> DataFrame:
-        table = LD.stored_table(spark, destination, target)
-        if table is None:
-            table = spark.createDataFrame([], TB.stored_schema(target).add(LD.MONTH, "string"))
-        return _digests(table, target, F.lit(1).cast("long").alias("stored"))
-
-    return _side([partial(digests, target) for target in L.target_names(L.TYPED)], "stored")
+def _differences(expected: DataFrame, stored: DataFrame | None, target: str) -> DataFrame:
+    """The months in which one stored table differs from its expected rows."""
+    both = _digests(expected, target, stored=False)
+    if stored is not None:
+        both = both.unionByName(_digests(stored, target, stored=True))
+    rows = both.groupBy(LD.MONTH, "a", "b").agg(F.sum("stored").alias("stored"), F.sum("expected").alias("expected"))
+    more = F.col("stored") - F.col("expected")
+    months = rows.groupBy(F.lit(target).alias("target_table"), LD.MONTH).agg(
+        F.sum("stored").alias("stored_rows"),
+        F.sum("expected").alias("expected_rows"),
+        F.sum(F.greatest(-more, F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(more, F.lit(0))).alias("surplus_rows"),
+    )
+    return months.where("missing_rows > 0 or surplus_rows > 0")
 
 
 def load_reconciliation(reports: DataFrame, destination: str | LD.Destination) -> DataFrame:
@@ -79,17 +49,20 @@ def load_reconciliation(reports: DataFrame, destination: str | LD.Destination) -
     rows that are stored and expected, missing, and stored too often.
 
     An altered row is missing once and too many once. Nothing stored is changed; a table
-    that isn't there has no rows."""
-    both = _expected(reports).unionByName(_stored(reports.sparkSession, destination), allowMissingColumns=True).fillna(0)
-    rows = both.groupBy(*_DIGEST).agg(F.sum("stored").alias("stored"), F.sum("expected").alias("expected"))
-    more = F.col("stored") - F.col("expected")
-    return (
-        rows.groupBy("target_table", LD.MONTH)
-        .agg(
-            F.sum("stored").alias("stored_rows"),
-            F.sum("expected").alias("expected_rows"),
-            F.sum(F.greatest(-more, F.lit(0))).alias("missing_rows"),
-            F.sum(F.greatest(more, F.lit(0))).alias("surplus_rows"),
-        )
-        .where("missing_rows > 0 or surplus_rows > 0")
-    )
+    that isn't there has no rows. Each table is compared by a job of its own, of which only
+    the months that differ are kept."""
+    spark = reports.sparkSession
+    screened = SR.full_reports(reports)
+    hits = S.find_segments(screened.withColumnRenamed("id", "bus_ptnr"), L.TYPED_TABLES, L.TYPED, ["bus_ptnr", "file_date"])
+    with LD.staged(hits) as found, ThreadPoolExecutor(LD.TABLES_AT_ONCE) as pool:
+
+        def compare(target: str) -> DataFrame:
+            if target == L.HEADER:
+                expected = TB.header_typed(screened).withColumn(LD.MONTH, SR.file_month(F.col("file_date")))
+            else:
+                table = L.table(target, L.TYPED)
+                own = found.where((F.col(S.TARGET) == target) & S.keep_condition(table, L.TYPED))
+                expected = S.cut_fields(own, table, L.TYPED, [LD.MONTH])
+            return reliable_checkpoint(_differences(expected, LD.stored_table(spark, destination, target), target))
+
+        return functools.reduce(DataFrame.unionAll, list(pool.map(compare, L.target_names(L.TYPED))))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reportcut import jobs
 from reportcut.plans import loads as LD
+from reportcut.plans import reconciliation
 from reportcut.plans.reconciliation import load_reconciliation
 
 
@@ -52,3 +53,11 @@ def test_missing_tables_and_reports(spark, loaded, scratch):
     assert none_stored.count() > 4 and none_stored.where("stored_rows > 0 or surplus_rows > 0").isEmpty()
     gone = load_reconciliation(reports.where(F.lit(False)), folder)
     assert gone.count() == none_stored.count() and gone.where("missing_rows > 0").isEmpty()
+
+
+def test_only_months_that_differ_are_kept(loaded, monkeypatch):
+    kept = []
+    monkeypatch.setattr(reconciliation, "reliable_checkpoint", lambda rows: kept.append(rows.count()) or rows)
+    reports, folder = loaded
+    load_reconciliation(reports.where("file_date >= '2024-04-01' or file_date < '2024-03-01'"), folder)
+    assert len(kept) == 19 and set(kept) <= {0, 1} and sum(kept)
