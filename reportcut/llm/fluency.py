@@ -4,7 +4,8 @@ Documents are dealt into pieces. A piece asks for the corpus counts of its disti
 n-grams in tables that are partitioned by n-gram hash, each n-gram once however often
 the piece has it, so that no table part has to hold a common n-gram's every use. The
 answers come back in the order of the questions and are joined to the n-grams of the
-piece's documents, whose scores are summed there.
+piece's documents, whose scores are summed there. Both are packed, as they would take
+several times the space of the texts.
 """
 
 from __future__ import annotations
@@ -34,8 +35,24 @@ class Grams(NamedTuple):
     own: np.ndarray
 
 
-def _read(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+def pack(values: np.ndarray, rising: bool = False) -> bytes:
+    """Whole numbers from 0 as compressed bytes; of ``rising`` ones only the steps. The
+    bytes of one rank stand together, so that the high ones, mostly 0, take no space."""
+    values = values.astype(np.uint64)
+    steps = np.diff(values, prepend=np.uint64(0)) if rising else values
+    planes = np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, rising: bool = False) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], size * 8, codec="zstd", asbytes=True), np.uint8)
+    steps = np.ascontiguousarray(planes.reshape(8, size).T).view(np.uint64).reshape(-1)
+    return np.cumsum(steps, dtype=np.uint64) if rising else steps
+
+
+def _read(column: pa.ChunkedArray, rising: bool = False) -> list[np.ndarray]:
+    return [unpack(packed, rising) for packed in column.to_pylist()]
 
 
 def _piece(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, list[Grams]]:
@@ -84,21 +101,22 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
         _, place, grams = _piece(table["text"].combine_chunks(), order)
         piece, rows = table["piece"][0].as_py(), []
         for n, (distinct, at, _) in enumerate(grams, 1):
-            counts = np.bincount(at[place >= n - 1], minlength=len(distinct)).astype(np.int32)
+            counts = np.bincount(at[place >= n - 1], minlength=len(distinct))
             buckets = ((distinct >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)
             bounds = np.searchsorted(buckets, np.arange(n_buckets + 1))
             for b, (low, high) in enumerate(zip(bounds, bounds[1:])):
                 if high > low:
-                    rows.append((piece, n, b, distinct[low:high].tobytes(), counts[low:high].tobytes()))
+                    rows.append((piece, n, b, pack(distinct[low:high], rising=True), pack(counts[low:high])))
         kinds = [pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
         columns = list(zip(*rows)) or [[]] * 5
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["piece", "n", "bucket", "grams", "counts"])
 
     def answer(table: pa.Table) -> pa.Table:
-        distinct, at = _index(_read(table["grams"], np.uint64))
-        totals = np.bincount(at, weights=_read(table["counts"], np.int32)).astype(np.int64)[at]
-        bounds = np.cumsum([0, *[len(x) // 8 for x in table["grams"].to_pylist()]])
-        found = pa.array([totals[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
+        grams = _read(table["grams"], rising=True)
+        _, at = _index(np.concatenate(grams))
+        totals = np.bincount(at, weights=np.concatenate(_read(table["counts"]))).astype(np.int64)[at]
+        bounds = np.cumsum([0, *[len(g) for g in grams]])
+        found = pa.array([pack(totals[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())
         return table.select(["piece", "n", "bucket"]).append_column("totals", found)
 
     asked = pieces.groupBy("piece").applyInArrow(ask, "piece long, n int, bucket int, grams binary, counts binary")
@@ -109,7 +127,8 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
         answers = answers.sort_by([("n", "ascending"), ("bucket", "ascending")])
         value, before = None, None
         for n, (_, at, own) in enumerate(grams, 1):
-            totals = _read(answers.filter(pa.compute.equal(answers["n"], n))["totals"], np.int64)
+            found = _read(answers.filter(pa.compute.equal(answers["n"], n))["totals"])
+            totals = np.concatenate([np.zeros(0, np.uint64), *found]).astype(np.int64)
             others = np.maximum((totals[at] if len(totals) else np.zeros(len(at), np.int64)) - own, 0)
             if n == 1:
                 value = np.where(others > 0, others, backoff) / n_words

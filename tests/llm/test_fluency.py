@@ -3,6 +3,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from reportcut.llm import fluency
@@ -51,3 +52,14 @@ def test_equals_brute_force(spark, order, monkeypatch):
 
 def test_empty_table(spark):
     assert fluency.score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_packed_numbers_are_whole_and_small():
+    rng = np.random.default_rng(1)
+    hashes = np.unique(rng.integers(0, 2**64, 200_000, np.uint64))
+    edges = np.array([0, 1, 2**63, 2**64 - 1], np.uint64)
+    for values in (hashes, edges, edges[:0]):
+        assert (fluency.unpack(fluency.pack(values, rising=True), rising=True) == values).all()
+        assert (fluency.unpack(fluency.pack(values)) == values).all()
+    assert len(fluency.pack(hashes, rising=True)) < 6.5 * len(hashes)
+    assert len(fluency.pack(np.ones(100_000, np.int64))) < 1000
