@@ -5,11 +5,13 @@ n-grams in tables that are partitioned by n-gram hash, each n-gram once however
 the piece has it, so that no table part has to hold a common n-gram's every use. The
 answers come back in the order of the questions and are joined to the n-grams of the
 piece's documents, whose scores are summed there. Both are packed, as they would take
-several times the space of the texts.
+several times the space of the texts. The texts too are compressed before they move, those
+of a piece together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +26,8 @@ ORDER = 3
 BACKOFF = 0.4
 _PIECE_BYTES = 12 << 20
 _BUCKET_BYTES = 24 << 20
+#: A task gathers so much text before it packs it: the more, the less a piece's share takes.
+_GATHERED_BYTES = 64 << 20
 
 
 class Grams(NamedTuple):
@@ -55,6 +59,37 @@ def _read(column: pa.ChunkedArray, rising: bool = False) -> list[np.ndarray]:
     return [unpack(packed, rising) for packed in column.to_pylist()]
 
 
+def pack_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with a ``piece`` as one compressed table for each piece among those gathered."""
+    gathered: list[pa.RecordBatch] = []
+
+    def packed() -> pa.RecordBatch:
+        rows = pa.Table.from_batches(gathered).sort_by("piece")
+        piece = rows["piece"].to_numpy()
+        rows = rows.drop_columns("piece")
+        firsts = np.flatnonzero(np.diff(piece, prepend=-1))
+        tables = []
+        for low, high in zip(firsts, [*firsts[1:], len(piece)]):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_table(rows.slice(low, high - low).combine_chunks())
+            tables.append(sink.getvalue().to_pybytes())
+        return pa.record_batch([pa.array(piece[firsts], pa.int64()), pa.array(tables, pa.binary())], ["piece", "rows"])
+
+    for batch in batches:
+        gathered.append(batch)
+        if sum(b.nbytes for b in gathered) >= _GATHERED_BYTES:
+            yield packed()
+            gathered.clear()
+    if gathered:
+        yield packed()
+
+
+def unpack_piece(packed: pa.ChunkedArray) -> pa.Table:
+    """The rows of one piece from all its packed tables."""
+    return pa.concat_tables([pa.ipc.open_stream(rows).read_all() for rows in packed.to_pylist()]).combine_chunks()
+
+
 def _piece(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, list[Grams]]:
     """Document of each word, the word's place in it, and the n-grams by order that
     end there. Places with fewer words before them have those that fit."""
@@ -95,10 +130,11 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_pieces, n_buckets = n_bytes // _PIECE_BYTES + 1, order * (n_bytes // _BUCKET_BYTES + 1)
-    pieces = docs.withColumn("piece", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pieces)))
+    dealt = docs.withColumn("piece", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pieces)))
+    pieces = dealt.mapInArrow(pack_pieces, "piece long, rows binary")
 
     def ask(table: pa.Table) -> pa.Table:
-        _, place, grams = _piece(table["text"].combine_chunks(), order)
+        _, place, grams = _piece(unpack_piece(table["rows"])["text"].combine_chunks(), order)
         piece, rows = table["piece"][0].as_py(), []
         for n, (distinct, at, _) in enumerate(grams, 1):
             counts = np.bincount(at[place >= n - 1], minlength=len(distinct))
@@ -122,7 +158,8 @@ def score_documents(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
     asked = pieces.groupBy("piece").applyInArrow(ask, "piece long, n int, bucket int, grams binary, counts binary")
     answers = asked.groupBy("n", "bucket").applyInArrow(answer, "piece long, n int, bucket int, totals binary")
 
-    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+    def score(packed: pa.Table, answers: pa.Table) -> pa.Table:
+        table = unpack_piece(packed["rows"])
         document, place, grams = _piece(table["text"].combine_chunks(), order)
         answers = answers.sort_by([("n", "ascending"), ("bucket", "ascending")])
         value, before = None, None

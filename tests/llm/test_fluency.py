@@ -4,6 +4,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 
 from reportcut.llm import fluency
@@ -63,3 +65,19 @@ def test_packed_numbers_are_whole_and_small():
         assert (fluency.unpack(fluency.pack(values)) == values).all()
     assert len(fluency.pack(hashes, rising=True)) < 6.5 * len(hashes)
     assert len(fluency.pack(np.ones(100_000, np.int64))) < 1000
+
+
+def test_packed_pieces_are_whole_and_small(monkeypatch):
+    rng = random.Random(2)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnopqrst", k=7)) for _ in range(500)]
+    rows = [{"doc_id": i, "text": " ".join(rng.choices(vocabulary, k=200)), "piece": i % 3} for i in range(600)]
+    batches = pa.Table.from_pylist(rows).to_batches(max_chunksize=100)
+    for gathered in (1, 64 << 20):
+        monkeypatch.setattr(fluency, "_GATHERED_BYTES", gathered)
+        packed = pa.Table.from_batches(fluency.pack_pieces(batches))
+        for piece in range(3):
+            own = packed.filter(pa.compute.equal(packed["piece"], piece))
+            found = fluency.unpack_piece(own["rows"]).to_pylist()
+            assert sorted(found, key=lambda r: r["doc_id"]) == [{"doc_id": r["doc_id"], "text": r["text"]} for r in rows if r["piece"] == piece]
+    assert packed.num_rows == 3 and packed.nbytes < 0.5 * sum(len(r["text"]) for r in rows)
+    assert not list(fluency.pack_pieces([]))
