@@ -107,3 +107,8 @@ def test_strip_handles_unicode_space(spark):
 
 def test_month_reorder(spark):
     assert _apply(spark, R.month_year_to_yyyymm, ["03/2019", "       ", "03/20", ""]) == ["201903", "      ", "2003", ""]
+
+
+def test_strip_removes_what_python_takes_for_space(spark):
+    edges = [chr(c) for c in range(1, 0xD800)]
+    assert _apply(spark, R.strip, [f"{e}A{e}" for e in edges]) == [f"{e}A{e}".strip() for e in edges]

@@ -6,6 +6,9 @@ import pytest
 
 from reportcut import layouts as L
 from reportcut.operators import segments as S
+from reportcut.plans.tables import raw_table
+from reportcut.sources.reports import full_reports
+from tests.reports_fixture import frame, golden_report, report_row
 
 
 def plain_search(body, code):
@@ -45,3 +48,10 @@ def test_text_is_searched_once_for_all_markers(spark):
     reports = spark.createDataFrame([("1", " CA ")], "id string, mfile string")
     plan = S.find_segments(reports, L.TYPED_TABLES, L.TYPED, ["id"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("regexp_extract_all(") == 1
+
+
+def test_raw_keep_rule_is_tried_once(spark):
+    screened = full_reports(frame(spark, [report_row("1", golden_report())]), keep_loaded_at=True)
+    plan = raw_table(screened, "trade_check")._jdf.queryExecution().optimizedPlan().toString()
+    numbered, searched = plan.split("Window", 1)
+    assert "Filter" not in numbered and "Filter" in searched
