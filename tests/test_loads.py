@@ -159,3 +159,10 @@ def test_failed_load_is_logged(spark, scratch):
         LD.load_typed(broken, scratch, (2024, 2), tables=[])
     events = LD.read_written_ledger(spark, scratch).collect()
     assert {(r["target_table"], r["status"]) for r in events} == {("header", "started"), ("header", "failed")}
+
+
+def test_screened_out_reports_of_a_month_take_one_file(spark, scratch):
+    rows = [report_row(f"R{i}", "no marker of a body", file_date=dt.date(2024, 2 + i % 2, 5)) for i in range(40)]
+    LD.load_typed(frame(spark, rows).repartition(8), scratch, (2024, 2), (2024, 3))
+    stored = LD.stored_table(spark, scratch, LD.SCREENED_OUT)
+    assert stored.count() == 40 and len(stored.inputFiles()) == 2

@@ -3,10 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from reportcut import layouts as L
 from reportcut.operators import segments as S
 from reportcut.plans.tables import raw_table
+from reportcut.session import small_methods
 from reportcut.sources.reports import full_reports
 from tests.reports_fixture import frame, golden_report, report_row
 
@@ -55,3 +57,21 @@ def test_raw_keep_rule_is_tried_once(spark):
     plan = raw_table(screened, "trade_check")._jdf.queryExecution().optimizedPlan().toString()
     numbered, searched = plan.split("Window", 1)
     assert "Filter" not in numbered and "Filter" in searched
+
+
+def test_fields_are_cut_by_characters_whatever_the_text(spark):
+    table = L.table("trade_check", L.RAW)
+    # Made-up segments: ASCII, longer characters before and inside fields, and short ones.
+    texts = ["TC " + "0123456789" * 20, "TC É\U0001F600" + "abcdéfghij" * 20, "TC 1", "TC É", ""]
+    hits = spark.createDataFrame(list(enumerate(texts)), f"id long, {S.SEGMENT_TEXT} string").withColumn("segment_code", F.lit("TC"))
+    cut = hits.select("id", *S.output_fields(table, L.RAW)).collect()
+    fields = table.fields_for(L.RAW)
+    assert {r["id"]: tuple(r)[1:] for r in cut} == {i: tuple(t[f.start : f.end] for f in fields) for i, t in enumerate(texts)}
+
+
+def test_long_rules_are_compiled_into_small_methods(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name, None)
+    with small_methods(spark):
+        assert spark.conf.get(name) == "8000"
+    assert spark.conf.get(name, None) == before
