@@ -8,6 +8,7 @@ stays in half of the tables. No other load may write to the tables in the meanti
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,21 +39,27 @@ def deceased_consumers(spark: SparkSession, destination: str | LD.Destination) -
 
 def _prepare(spark: SparkSession, dest: LD.Destination, ids: DataFrame, folder: str) -> None:
     """Write what stays of each batch that has reports to erase, and last the rows lost."""
-    lost = spark.createDataFrame([], _LOST)
-    for target in L.target_names(L.TYPED):
+
+    def prepare(target: str) -> DataFrame | None:
         stored = LD.stored_table(spark, dest, target, with_batch=True)
         if stored is None:
-            continue
+            return None
         marked = stored.join(ids.withColumn("_erased", F.lit(True)), stored[report_id(target)] == ids["erased_id"], "left").drop("erased_id")
         gone = F.count("_erased")
         batches = marked.groupBy(LD.MONTH, LD.BATCH).agg(gone.alias("rows_removed"), (F.count(F.lit(1)) - gone).alias("rows_left"))
         touched = reliable_checkpoint(batches.where("rows_removed > 0"))
         pairs = touched.select(LD.MONTH, LD.BATCH).collect()  # one row per folder of files
-        if pairs:
-            lost = lost.unionByName(touched.withColumn("target_table", F.lit(target)))
-            # As literals, the months keep the scan to their own folders.
-            own = F.col(LD.MONTH).isin(sorted({m for m, _ in pairs})) & F.concat_ws("/", LD.MONTH, LD.BATCH).isin([f"{m}/{b}" for m, b in pairs])
-            marked.where(own & F.col("_erased").isNull()).drop("_erased").write.parquet(f"{folder}/{target}")
+        if not pairs:
+            return None
+        # As literals, the months keep the scan to their own folders.
+        own = F.col(LD.MONTH).isin(sorted({m for m, _ in pairs})) & F.concat_ws("/", LD.MONTH, LD.BATCH).isin([f"{m}/{b}" for m, b in pairs])
+        marked.where(own & F.col("_erased").isNull()).drop("_erased").write.parquet(f"{folder}/{target}")
+        return touched.withColumn("target_table", F.lit(target))
+
+    lost = spark.createDataFrame([], _LOST)
+    with ThreadPoolExecutor(LD.TABLES_AT_ONCE) as pool:
+        for part in pool.map(prepare, L.target_names(L.TYPED)):
+            lost = lost if part is None else lost.unionByName(part)
     lost.coalesce(1).write.parquet(f"{folder}/lost")
 
 
@@ -62,11 +69,16 @@ def _apply(spark: SparkSession, dest: LD.Destination, folder: str) -> DataFrame:
     batches: dict[str, list] = {}
     for row in lost.collect():  # one row per folder of files
         batches.setdefault(row["target_table"], []).append(row)
-    for target, touched in batches.items():
+
+    def replace(target: str) -> None:
+        touched = batches[target]
         schema = TB.stored_schema(target).add(LD.MONTH, "string").add(LD.BATCH, "string")
         left = spark.read.schema(schema).parquet(f"{folder}/{target}")
         LD.write_batches(left, dest, target, sorted({row[LD.MONTH] for row in touched}))
         LD.empty_batches(left, dest, target, {(row[LD.MONTH], row[LD.BATCH]) for row in touched if not row["rows_left"]})
+
+    with ThreadPoolExecutor(LD.TABLES_AT_ONCE) as pool:
+        list(pool.map(replace, batches))
     LD.write_lines(spark, f"{folder}/done", ["done"])
     return lost
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import pytest
 
@@ -77,3 +78,18 @@ def test_an_interrupted_erasure_is_completed(spark, stored, monkeypatch):
     again = ER.erase_consumers(listed, stored)
     assert {t: dict(c) for t, c in tables(spark, stored).items()} == without(before, "R1")
     assert {(r["target_table"], r["file_month"]) for r in again.collect()} >= {(L.HEADER, "202402"), ("trade_check", "202403")}
+
+
+def test_several_tables_are_replaced_at_a_time(spark, stored, monkeypatch):
+    begun, two, write = [], threading.Event(), LD.write_batches
+
+    def write_with_another(df, destination, target, months):
+        begun.append(target)
+        if len(begun) > 1:
+            two.set()
+        assert two.wait(60), "no second table was begun"
+        return write(df, destination, target, months)
+
+    monkeypatch.setattr(LD, "write_batches", write_with_another)
+    listed = spark.createDataFrame([(SIN,)], "subjects_sin string")
+    assert ER.erase_consumers(listed, stored).count() > 2
